@@ -1,0 +1,14 @@
+"""Small lookups as expressions."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def translate(column: str, values: Mapping, kind: str) -> Column:
+    """The entry of ``values`` for each value of ``column``, as the SQL type ``kind``; null if there is none."""
+    if not values:
+        return F.lit(None).cast(kind)
+    table = F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))
+    return F.try_element_at(table, F.col(column)).cast(kind)

@@ -1,0 +1,30 @@
+"""Scratch lakes that start as a copy of exported tables, for jobs that change what they read."""
+
+from functools import partial
+
+from pyspark.sql import SparkSession
+
+from starwake.session import concurrently
+from starwake.sources.dataset import read_table
+from starwake.sources.lake import Lake
+
+IMPORTABLE = ("repo_events", "repo_days", "training_rows", "prediction_rows", "saved_models")
+
+
+def import_tables(lake: Lake, data_dir: str, *names: str) -> None:
+    """Load exported tables into their places in a lake: silver, gold, training, predictions or networks."""
+    store = {
+        "repo_events": lambda rows: lake.silver.replace(rows),
+        "repo_days": lambda rows: lake.gold.replace(rows),
+        "training_rows": lambda rows: lake.training.publish(rows),
+        "prediction_rows": lambda rows: lake.predictions.publish(rows),
+        "saved_models": lambda rows: lake.networks.publish(rows),
+    }
+    concurrently(lake.spark, (partial(store[name], read_table(lake.spark, data_dir, name)) for name in names))
+
+
+def lake_with(spark: SparkSession, data_dir: str, *names: str) -> Lake:
+    """A new scratch lake that holds the named tables."""
+    lake = Lake.scratch(spark)
+    import_tables(lake, data_dir, *names)
+    return lake
