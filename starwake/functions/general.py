@@ -1,11 +1,18 @@
-"""Small lookups as expressions."""
+"""Expressions built from Python collections."""
 
-from collections.abc import Mapping
+import operator
+from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """True where one of ``conditions`` holds; false if there are none."""
+    return reduce(operator.or_, conditions, F.lit(False))
+
+
 def translate(column: str, values: Mapping, kind: str) -> Column:
     """The entry of ``values`` for each value of ``column``, as the SQL type ``kind``; null if there is none."""
     if not values:

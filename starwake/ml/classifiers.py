@@ -17,6 +17,7 @@ from starwake.ml.scaling import Scaler
 from starwake.operators.sampling import balanced_weight, fixed_weight
 
 TREES = 100
+_MOST_LEAVES = 1_000
 
 # Tells MLlib that there are two classes, even if the examples happen to hold only one.
 _BINARY = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -87,8 +88,13 @@ def train_logistic(examples: Examples, scaler: Scaler) -> MllibClassifier:
 
 
 def train_forest(examples: Examples, scaler: Scaler, trees: int = TREES) -> MllibClassifier:
-    """A random forest, grown as deep as MLlib allows, in which both classes weigh the same."""
-    forest = RandomForestClassifier(numTrees=trees, maxDepth=30, seed=examples.seed)
+    """A random forest in which both classes weigh the same.
+
+    Fully grown trees would grow with the data, and the forest is sent to every task, so the leaves are bounded.
+    """
+    forest = RandomForestClassifier(
+        numTrees=trees, maxDepth=30, minWeightFractionPerNode=1 / _MOST_LEAVES, seed=examples.seed
+    )
     return train_mllib(forest, examples, scaler, _balanced(examples))
 
 

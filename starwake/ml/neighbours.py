@@ -36,6 +36,18 @@ _SAMPLED_PER_CELL = 32
 _FEWEST_ROWS_PER_CELL = 200
 
 
+def _known_points(labelled: DataFrame, scaler: Scaler, carry: Sequence[str], count: int) -> DataFrame:
+    """At most ``count`` labelled rows for each point, drawn at random so that a crowded point votes without bias."""
+    # Spark sorts much faster when a hash leads the key.
+    rows = labelled.withColumns({"point_hash": F.xxhash64(*scaler.features), "draw": ticket("neighbours")})
+    drawn = top_per_group(rows, ["point_hash", *scaler.features], ["draw"], count)
+    return checkpoint(drawn.select(scaler.point().alias("point"), F.struct(*ROW_KEY, *carry).alias("neighbour"), "draw"))
+
+
+def _matches_type(known: DataFrame) -> str:
+    return f"array<struct<distance double, neighbour {known.schema['neighbour'].dataType.simpleString()}>>"
+
+
 def _plan_cells(known: DataFrame, size: int, count: int, block_rows: int) -> Cut | int:
     cores = known.sparkSession.sparkContext.defaultParallelism
     cells = min(max(2 * size // block_rows, min(cores, size // _FEWEST_ROWS_PER_CELL), 2), _MOST_CELLS)
@@ -67,7 +79,7 @@ def _other_cells(tree: Cut | int, bounded: DataFrame) -> DataFrame:
 
 
 def _search(visits: DataFrame, known: DataFrame, count: int, block_rows: int) -> DataFrame:
-    """For each visit of a ``point`` to a ``cell``, what it ``found`` in each block of that cell."""
+    """For each visit of a ``point`` to a ``cell``, its ``neighbours`` within each block of that cell."""
 
     def blocks(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias(f"{name}s"))
@@ -95,18 +107,24 @@ def _search(visits: DataFrame, known: DataFrame, count: int, block_rows: int) ->
         neighbours = residents["neighbour"].combine_chunks().take(indices[filled])
         matches = pa.StructArray.from_arrays([distances[filled], neighbours], ["distance", "neighbour"])
         starts = np.concatenate([[0], filled.sum(axis=1).cumsum()])
-        return pa.table({"point": visitors["point"], "found": pa.ListArray.from_arrays(starts, matches)})
+        return pa.table({"point": visitors["point"], "neighbours": pa.ListArray.from_arrays(starts, matches)})
 
     block = ("cell", "visit_block", "known_block")
-    match = f"struct<distance double, neighbour {known.schema['neighbour'].dataType.simpleString()}>"
     return (
         placed(visits, "point", "visit_block", "known_block")
         .groupBy(*block)
         .cogroup(placed(known, "draw", "known_block", "visit_block").groupBy(*block))
-        .applyInArrow(search_block, f"point array<double>, found array<{match}>")
+        .applyInArrow(search_block, f"point array<double>, neighbours {_matches_type(known)}")
     )
 
 
+def _best(found: DataFrame, count: int) -> DataFrame:
+    """Merge what was found for each point: at most ``count`` neighbours from each block that it visited."""
+    nearest_first = F.sort_array(F.flatten(F.collect_list("neighbours")))
+    points = found.groupBy(F.xxhash64("point").alias("point_hash"), "point")
+    return checkpoint(points.agg(F.slice(nearest_first, 1, count).alias("neighbours")).drop("point_hash"))
+
+
 def with_neighbours(
     rows: DataFrame,
     labelled: DataFrame,
@@ -122,25 +140,21 @@ def with_neighbours(
     columns; null if ``labelled`` is empty. A ``slack`` above 1 skips cells that could bring little gain: every
     distance is then at most ``slack`` times the exact one.
     """
-    point = scaler.point().alias("point")
-    identity = F.struct(*ROW_KEY, *carry).alias("neighbour")
-    known = labelled.select(point, identity, ticket("neighbours").alias("draw"))
-    known = checkpoint(top_per_group(known, ["point"], ["draw"], count).drop("rank"))
+    known = _known_points(labelled, scaler, carry, count)
     size = known.count()
     if not size:
-        kind = known.schema["neighbour"].dataType.simpleString()
-        return rows.withColumn("neighbours", F.lit(None).cast(f"array<struct<distance double, neighbour {kind}>>"))
+        return rows.withColumn("neighbours", F.lit(None).cast(_matches_type(known)))
     tree = _plan_cells(known, size, count, block_rows)
     known = checkpoint(known.withColumn("cell", _cell(tree)))
 
-    at_home = rows.select(point).distinct().withColumns({"radius": F.lit(math.inf), "cell": _cell(tree)})
-    merged = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, count)
-    near = checkpoint(_search(checkpoint(at_home), known, count, block_rows).groupBy("point").agg(merged.alias("found")))
+    points = rows.select(*scaler.features).distinct().select(scaler.point().alias("point"))
+    at_home = checkpoint(points.withColumns({"radius": F.lit(math.inf), "cell": _cell(tree)}))
+    near = _best(_search(at_home, known, count, block_rows), count)
 
-    bounded = near.withColumn("radius", F.element_at("found.distance", -1) / slack).where(F.col("radius") > 0)
+    bounded = near.withColumn("radius", F.element_at("neighbours.distance", -1) / slack).where(F.col("radius") > 0)
     further = _search(checkpoint(_other_cells(tree, bounded)), known, count, block_rows)
-    answers = checkpoint(near.unionByName(further).groupBy("point").agg(merged.alias("neighbours")))
-    return look_up(rows.select("*", point), answers, ["point"], spread_by=ROW_KEY).drop("point")
+    answers = _best(near.unionByName(further), count)
+    return look_up(rows.withColumn("point", scaler.point()), answers, ["point"], spread_by=ROW_KEY).drop("point")
 
 
 @dataclass(frozen=True)

@@ -1,36 +1,41 @@
 """From raw archive lines to events. All but ``type_mix`` work row by row, and so on streams too."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwake.functions.dates import event_time
 from starwake.functions.event_json import event_fields, holds
+from starwake.functions.general import any_of
 from starwake.rules import KEPT_TYPES
 from starwake.session import checkpoint
 
+# The keys that a kept line must have, and the type of each unless it is null.
+_REQUIRED = {"repo.id": "BIGINT", "repo.name": "STRING", "actor.id": "BIGINT", "created_at": "STRING"}
+
+
+def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """``withColumn`` for a costly value. Spark would copy it into every later filter, but cannot pass an explode."""
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
+
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``event``, the fields of ``raw_line``, and ``event_type``, which is null unless the type is a string."""
-    # Exploding one element keeps later filters above the parse. Pushed below it, each would parse the line again.
-    parsed = lines.withColumn("event", F.explode(F.array(event_fields(F.col("raw_line")))))
-    kind = F.col("event.type")
-    return parsed.withColumn("event_type", F.explode(F.array(F.when(holds(kind, "STRING"), kind.cast("string")))))
+    parsed, kind = _computed_once(lines, "event", event_fields(F.col("raw_line"))), F.col("event.type")
+    return _computed_once(parsed, "event_type", F.when(holds(kind, "STRING"), kind.cast("string")))
 
 
-def _with_fault(lines: DataFrame) -> DataFrame:
-    ids = [F.col("event.repo.id"), F.col("event.actor.id")]
-    texts = [F.col("event.repo.name"), F.col("event.created_at")]
+def _with_verdict(lines: DataFrame) -> DataFrame:
+    """The non-empty lines, parsed, with ``kept`` and with the ``reason`` why a line is faulty, if it is."""
+    wanted = F.col("event_type").isin(*KEPT_TYPES)
     reason = (
         F.when(F.col("event").isNull(), "not_object")
         .when(F.col("event_type").isNull(), "no_type")
-        .when(~F.col("event_type").isin(*KEPT_TYPES), None)
+        .when(~wanted, None)
+        .when(any_of(F.isnull(f"event.{path}") for path in _REQUIRED), "missing_key")
+        .when(any_of(~holds(F.col(f"event.{path}"), kind, "VOID") for path, kind in _REQUIRED.items()), "wrong_type")
     )
-    for value in ids + texts:
-        reason = reason.when(value.isNull(), "missing_key")
-    for values, kind in ((ids, "BIGINT"), (texts, "STRING")):
-        for value in values:
-            reason = reason.when(~holds(value, kind, "VOID"), "wrong_type")
-    return parse_lines(lines.where(F.col("raw_line") != "")).withColumn("reason", reason)
+    checked = parse_lines(lines.where(F.col("raw_line") != "")).withColumn("reason", reason)
+    return checked.withColumn("kept", wanted & F.col("reason").isNull())
 
 
 def kept_events(lines: DataFrame) -> DataFrame:
@@ -39,9 +44,8 @@ def kept_events(lines: DataFrame) -> DataFrame:
     An absent key drops its line while a null value stays null. An event keeps the day and hour of its file, whatever
     its own time says, and repeated events all stay.
     """
-    kept = _with_fault(lines).where(F.col("event_type").isin(*KEPT_TYPES) & F.col("reason").isNull())
-    # The time is read from its variant once, not once for each part that event_time looks at.
-    return kept.withColumn("time_text", F.col("event.created_at").try_cast("string")).select(
+    kept = _with_verdict(lines).where("kept").withColumn("time_text", F.col("event.created_at").try_cast("string"))
+    return kept.select(
         "event_type",
         F.col("event.repo.id").try_cast("long").alias("repo_id"),
         F.col("event.repo.name").try_cast("string").alias("repo_name"),
@@ -58,15 +62,14 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
 
     The reasons, in order: 'not_object', 'no_type', 'missing_key', 'wrong_type'. An empty line is no fault.
     """
-    faulty = _with_fault(lines).where(F.col("reason").isNotNull())
+    faulty = _with_verdict(lines).where(F.col("reason").isNotNull())
     return faulty.select("line_id", "archive_date", "archive_hour", "reason", "raw_line")
 
 
 def line_counts(lines: DataFrame) -> DataFrame:
     """Per hour, the number of non-empty lines and the number of events kept from them."""
-    kept = F.col("event_type").isin(*KEPT_TYPES) & F.col("reason").isNull()
-    hours = _with_fault(lines).groupBy("archive_date", "archive_hour")
-    return hours.agg(F.count("*").alias("line_count"), F.count_if(kept).alias("kept_events"))
+    hours = _with_verdict(lines).groupBy("archive_date", "archive_hour")
+    return hours.agg(F.count("*").alias("line_count"), F.count_if("kept").alias("kept_events"))
 
 
 def type_mix(lines: DataFrame) -> DataFrame:

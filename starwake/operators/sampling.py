@@ -6,15 +6,14 @@ ticket is found from histograms of bounded size, so the rows themselves are neve
 """
 
 import math
-import operator
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starwake.functions.general import any_of
 from starwake.operators.ordering import with_position
 from starwake.rules import NEGATIVE_SHARE, POSITIVE_WEIGHT, ROW_KEY, SEED, TEST_SHARE
 
@@ -29,10 +28,6 @@ def ticket(purpose: str, seed: int = SEED, key: Sequence[str] = ROW_KEY) -> Colu
     return F.xxhash64(F.lit(f"{purpose}:{seed}"), *key)
 
 
-def _any(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions, F.lit(False))
-
-
 def _exact(share: float) -> Fraction:
     if not 0 <= share <= 1:
         raise ValueError(f"a share lies from 0 to 1, not at {share}")
@@ -64,10 +59,10 @@ def _winners(rows: DataFrame, tickets: Column, stratum: Column, quotas: Callable
         if hidden_bits == 0:
             break
         prefix = F.shiftright(tickets, hidden_bits)
-        at_edge = rows.where(_any((stratum == group) & (prefix == value) for group, value in edges.items()))
+        at_edge = rows.where(any_of((stratum == group) & (prefix == value) for group, value in edges.items()))
         hidden_bits = 0 if fullest <= 1 << HISTOGRAM_BITS else max(hidden_bits - HISTOGRAM_BITS, 0)
         bins = _histogram(at_edge, stratum, F.shiftright(tickets, hidden_bits))
-    return _any((stratum == group) & (tickets <= value) for group, value in edges.items())
+    return any_of((stratum == group) & (tickets <= value) for group, value in edges.items())
 
 
 def in_sample(rows: DataFrame, label: str, share: float = NEGATIVE_SHARE, seed: int = SEED) -> Column:

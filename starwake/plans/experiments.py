@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starwake.days import days_of, shift
-from starwake.functions.lookup import translate
+from starwake.functions.general import translate
 from starwake.functions.scores import more_likely_than_not, precision_recall_f1
 from starwake.ml.classifiers import TRAINERS, Trainer
 from starwake.ml.examples import Examples

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starwake.days import Calendar, days_of, shift, widen
 from starwake.functions.display import repo_url
-from starwake.functions.lookup import translate
+from starwake.functions.general import translate
 from starwake.functions.scores import flagged
 from starwake.ml.network import chosen_probability
 from starwake.ml.registry import Registry

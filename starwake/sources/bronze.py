@@ -22,8 +22,9 @@ from starwake.session import small_frame
 from starwake.sources.files import Location, OwnFiles
 from starwake.sources.transfer import check_gzip, copy_file
 
-# Lines of a file above this size are spread over several tasks to be parsed, since gzip cannot be split.
-BYTES_PER_TASK = 1 << 30
+# Bounds on the unpacked size from which a file is too large for the task that unpacks it to parse it as well.
+_SMALLEST_SHARE_BYTES = 16 << 20
+_LARGEST_SHARE_BYTES = 1 << 30
 
 
 class HourFile(NamedTuple):
@@ -77,14 +78,19 @@ class Bronze:
         """Find out from the files themselves which hours of ``days`` can be read."""
         return self._visit(days, lambda hour: None)
 
-    def read_lines(self, files: Iterable[HourFile], bytes_per_task: int = BYTES_PER_TASK) -> DataFrame:
-        """The non-empty lines of the readable ``files``. ``line_id`` rises with the line order within an hour."""
+    def read_lines(self, files: Iterable[HourFile]) -> DataFrame:
+        """The non-empty lines of the readable ``files``. ``line_id`` rises with the line order within an hour.
+
+        Gzip cannot be split, so the lines of a file that exceeds one core's share are dealt out to several tasks.
+        """
         readable = [file for file in files if file.state == "ok" and file.unpacked_bytes]
-        usual = [file for file in readable if file.unpacked_bytes <= bytes_per_task]
-        large = [file for file in readable if file.unpacked_bytes > bytes_per_task]
+        share = sum(file.unpacked_bytes for file in readable) / self.spark.sparkContext.defaultParallelism
+        share = min(max(share, _SMALLEST_SHARE_BYTES), _LARGEST_SHARE_BYTES)
+        usual = [file for file in readable if file.unpacked_bytes <= share]
+        large = [file for file in readable if file.unpacked_bytes > share]
         scans = [self._scan(usual)] if usual else []
         if large:
-            tasks = math.ceil(4 * sum(file.unpacked_bytes for file in large) / bytes_per_task)
+            tasks = math.ceil(4 * sum(file.unpacked_bytes for file in large) / share)
             scans.append(self._scan(large).repartition(tasks, "line_id"))
         return reduce(DataFrame.unionByName, scans) if scans else small_frame(self.spark, [], schemas.ARCHIVE_LINES)
 

@@ -1,9 +1,13 @@
 """Helpers that the tests share."""
 
+import gzip
+import itertools
+import json
 import math
 import os
 from datetime import date, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
@@ -47,6 +51,36 @@ def events_of(spark: SparkSession, rows: list[dict]) -> DataFrame:
     return frame(spark, schemas.SILVER, numbered, event_type="WatchEvent", repo_id=1, archive_date=day(1))
 
 
+def event_line(kind="WatchEvent", repo=1, name="owner/name", actor=7, time="2025-12-01T03:00:00Z") -> str:
+    """One made-up archive line."""
+    return json.dumps({"type": kind, "repo": {"id": repo, "name": name}, "actor": {"id": actor}, "created_at": time})
+
+
+def write_hour(folder: Path, on: date, hour: int, lines: list[str], cut: bool = False) -> None:
+    """Write an hour's archive file, if ``cut`` without its last bytes."""
+    folder.mkdir(exist_ok=True)
+    packed = gzip.compress("".join(f"{line}\n" for line in lines).encode())
+    (folder / f"{on}-{hour}.json.gz").write_bytes(packed[:-10] if cut else packed)
+
+
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+def stop_at(owner: type, method: str, call: int = 1, afterwards: bool = False):
+    """A context in which the numbered call of a method raises ``Stopped``, in place of its work or ``afterwards``."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def stopping(*args, **kwargs):
+        if next(calls) != call:
+            return original(*args, **kwargs)
+        if afterwards:
+            original(*args, **kwargs)
+        raise Stopped
+
+    return mock.patch.object(owner, method, stopping)
+
+
 def _sort_key(row: tuple) -> list:
     return [(value is None, 0 if value is None else value) for value in row]
 
