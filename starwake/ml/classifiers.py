@@ -19,9 +19,6 @@ from starwake.operators.sampling import balanced_weight, fixed_weight
 TREES = 100
 _MOST_LEAVES = 1_000
 
-# Tells MLlib that there are two classes, even if the examples happen to hold only one.
-_BINARY = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-
 
 class Classifier(Protocol):
     """A fitted model."""
@@ -43,7 +40,9 @@ class MllibClassifier:
     def score(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the probability of the positive class as ``output``."""
         scored = self.model.transform(rows.withColumn("features", array_to_vector(self.scaler.point())))
-        return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(output))
+        # A forest that has seen no positive row has no entry for that class.
+        positive = F.zeroifnull(F.get(vector_to_array(F.col("probability")), 1))
+        return scored.select(*rows.columns, positive.alias(output))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write model and scaler to a new folder."""
@@ -60,7 +59,7 @@ def mllib_input(rows: DataFrame, label: str, scaler: Scaler, weight: Column) ->
     """The ``features``, ``label`` and ``weight`` columns that MLlib estimators read."""
     return rows.select(
         array_to_vector(scaler.point()).alias("features"),
-        F.col(label).cast("double").alias("label", metadata=_BINARY),
+        F.col(label).cast("double").alias("label"),
         weight.alias("weight"),
     )
 

@@ -35,7 +35,8 @@ class Examples:
         count, cores = sum(sizes.values()), rows.sparkSession.sparkContext.defaultParallelism
         shards = max(2, min(cores, count // _FEWEST_ROWS_PER_TASK), math.ceil(count / _MOST_ROWS_PER_TASK))
         order = ticket("shuffle", seed)
-        return cls(checkpoint(chosen.repartition(shards, order).sortWithinPartitions(order)), label, sizes, shards, seed)
+        dealt = checkpoint(chosen.repartition(shards, order).sortWithinPartitions(order))
+        return cls(dealt, label, sizes, shards, seed)
 
     @property
     def count(self) -> int:

@@ -41,7 +41,8 @@ def _known_points(labelled: DataFrame, scaler: Scaler, carry: Sequence[str], cou
     # Spark sorts much faster when a hash leads the key.
     rows = labelled.withColumns({"point_hash": F.xxhash64(*scaler.features), "draw": ticket("neighbours")})
     drawn = top_per_group(rows, ["point_hash", *scaler.features], ["draw"], count)
-    return checkpoint(drawn.select(scaler.point().alias("point"), F.struct(*ROW_KEY, *carry).alias("neighbour"), "draw"))
+    neighbour = F.struct(*ROW_KEY, *carry)
+    return checkpoint(drawn.select(scaler.point().alias("point"), neighbour.alias("neighbour"), "draw"))
 
 
 def _matches_type(known: DataFrame) -> str:

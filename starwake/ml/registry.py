@@ -16,6 +16,10 @@ from starwake.session import small_frame
 from starwake.sources.tables import Snapshot
 
 
+class NoSuchModel(LookupError):
+    """The model that a job needs has not been saved."""
+
+
 def version_name(label: str, day: date) -> str:
     """The name of the version that is saved on ``day``."""
     return f"{label}_{day:%Y%m%d}"
@@ -36,11 +40,13 @@ class Registry:
         """The newest dated version, if ``on`` is given the newest by that day, or else the unversioned model."""
         versions = [name for name in self.versions(label) if on is None or name <= version_name(label, on)]
         if not versions:
-            raise LookupError(f"no {label} model has been saved" + (f" by {on}" if on else ""))
+            raise NoSuchModel(f"no {label} model has been saved" + (f" by {on}" if on else ""))
         return versions[-1]
 
     def load_all(self, names: Sequence[str]) -> list[Network]:
         """The named networks, each with its own scaler."""
+        if unknown := set(names) - set(self._names):
+            raise NoSuchModel(f"no model has been saved as {', '.join(sorted(unknown))}")
         rows = {row.model_name: row for row in self._saved.where(F.col("model_name").isin(list(names))).collect()}
         return [_network(rows[name]) for name in names]
 

@@ -15,7 +15,7 @@ from starwake.session import small_frame
 _NULL_COUNTS = {"null_repo": "repo_id", "null_name": "repo_name", "null_actor": "actor_id", "null_time": "created_at"}
 
 
-def events_of(events: DataFrame, day: date | None = None, repo_id: int | None = None) -> DataFrame:
+def events_behind(events: DataFrame, day: date | None = None, repo_id: int | None = None) -> DataFrame:
     """The events behind one gold row. The day defaults to the latest, the repository to that day's busiest."""
     if day is None:
         day = events.agg(F.max("archive_date")).first()[0]

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starwake.session import shuffle_partitions
+
 # The most rows that are sent to every executor. Callers pass fixed-width rows of a few hundred bytes at most.
 BROADCAST_ROWS = 250_000
 
@@ -16,8 +18,7 @@ def _join_by_key(
         return rows.join(F.broadcast(table), list(key), how)
     # Too large to send around. Each key is salted, and its one row is copied only to the salts that it occurs with,
     # so a hot key is spread over all partitions while a rare key still has a single copy.
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.lit(shuffle_partitions(rows.sparkSession))))
     copies = salted.select(*key, "salt").distinct().join(table, list(key))
     return salted.join(copies, [*key, "salt"], how).drop("salt")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starwake.functions.momentum import timeline
 from starwake.operators.ordering import top
 from starwake.rules import COUNTED_TYPES, FEATURES, ROW_KEY
-from starwake.session import small_frame
+from starwake.session import shuffle_partitions, small_frame
 
 WEEK_DAYS = 7
 
@@ -21,7 +21,12 @@ _RANK_ERROR = 0.0002
 
 # With this many counters, a frequent id's count is off by at most about 0.02% of all events.
 _TRACKED_IDS = 10_000
-_MERGE_GROUPS = 64
+
+
+def _in_few_tasks(rows: DataFrame) -> DataFrame:
+    """One task merges the sketches of all others, so their number should follow the cluster and not the data."""
+    spark = rows.sparkSession
+    return rows.coalesce(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
 
 
 def _estimate(sketch: Column | str) -> Column:
@@ -81,7 +86,8 @@ def feature_quantiles(
         for name in features
     )
     return (
-        rows.groupBy(label)
+        _in_few_tasks(rows)
+        .groupBy(label)
         .agg(F.count("*").alias("row_count"), F.array(*summaries).alias("summaries"))
         .select(label, "row_count", F.lit(list(percentiles)).alias("percentile"), F.inline("summaries"))
         .select("feature", label, "row_count", F.inline(F.arrays_zip("percentile", "estimate")))
@@ -95,23 +101,12 @@ def busiest(events: DataFrame, ids: Mapping[str, str], length: int = 20) -> Data
     One scan fills a frequent-items sketch per kind. A sketch names only ids that stand out from its own error; if
     too few do, that kind is counted exactly.
     """
-    tracked = F.lit(_TRACKED_IDS)
-    partial = events.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
-        *(
-            F.struct(
-                F.count(column).alias("total"),
-                F.call_function("approx_top_k_accumulate", F.col(column), tracked).alias("sketch"),
-            ).alias(kind)
-            for kind, column in ids.items()
-        )
-    )
 
-    def leaders(kind: str) -> Column:
-        merged = F.call_function("approx_top_k_combine", F.col(kind)["sketch"], tracked)
+    def leaders(column: str) -> Column:
         # One more than is wanted, since the sketch lists null like any id.
-        return F.call_function("approx_top_k_estimate", merged, F.lit(length + 1))
+        return F.call_function("approx_top_k", F.col(column), F.lit(length + 1), F.lit(_TRACKED_IDS))
 
-    found = partial.agg(*(F.struct(F.sum(F.col(kind)["total"]), leaders(kind)) for kind in ids)).first()
+    found = _in_few_tasks(events).agg(*(F.struct(F.count(column), leaders(column)) for column in ids.values())).first()
     lists = []
     for (kind, column), (total, items) in zip(ids.items(), found):
         named = [item for item in items if item[0] is not None]

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwake.days import days_of, shift
@@ -53,9 +53,9 @@ def leaderboard(
     test = checkpoint(split.test)
     scalers = {name: fit(split.examples.rows) for name, fit in SCALINGS.items()}
 
-    def measure(model: str, scaling: str) -> Row:
+    def measure(model: str, scaling: str) -> tuple:
         scored = trainers[model](split.examples, scalers[scaling]).score(test, "score")
-        return confusion(scored, label, {model: more_likely_than_not("score")}).withColumn("scaler", F.lit(scaling)).first()
+        return *confusion(scored, label, {model: more_likely_than_not("score")}).first(), scaling
 
     results = concurrently(spark, (partial(measure, model, scaling) for model in trainers for scaling in scalers))
     counts = small_frame(spark, results, "model string, tp long, fp long, fn long, tn long, scaler string")

@@ -55,7 +55,7 @@ def audit_hours(lake: Lake, first: date, last: date) -> DataFrame:
 def _write_silver(lake: Lake, files: Sequence[HourFile]) -> None:
     skipped = [file for file in files if file.state != "ok"]
     for file in skipped:
-        log.info("skipping %s, which is %s%s", file.source_name, file.state, f": {file.failure}" if file.failure else "")
+        log.info("skipping %s: %s", file.source_name, file.failure or f"its bronze file is {file.state}")
     if skipped:
         log.warning("%d of %d hours are missing or broken and were skipped", len(skipped), len(files))
     events = kept_events(lake.bronze.read_lines(files))
@@ -99,7 +99,7 @@ def quarantine_lines(lake: Lake, lines: DataFrame) -> None:
 
 
 def recount_gold(lake: Lake, silver: DataFrame, first: date | None = None, last: date | None = None) -> list[date]:
-    """Replace the gold of every day in the range that ``silver`` has, and return those days. Others stay as they are."""
+    """Replace the gold of every day in the range that ``silver`` has, and return those days. Others stay."""
     events = silver.where(between_days(first, last))
     days = days_of(events)
     ends = [day for day in (first, last, *days) if day]

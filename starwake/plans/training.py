@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starwake.days import Calendar, NotEnoughData, days_of, shift
 from starwake.functions.dates import between_days
 from starwake.functions.scores import flagged, more_likely_than_not
-from starwake.ml.classifiers import MllibClassifier, train_boosted_weighted
+from starwake.ml.classifiers import Classifier, train_boosted_weighted
 from starwake.ml.examples import Examples
 from starwake.ml.network import Network
 from starwake.ml.network_training import train_network
@@ -76,23 +76,27 @@ def fit_production_network(examples: Examples) -> Network:
     return train_network(examples, fit_minmax(examples.rows))
 
 
-def _outcome(model: Network | MllibClassifier, split: Split, threshold: float) -> Outcome:
-    label = split.examples.label
-    probability = f"{label}_prob"
-    decision = flagged(probability, threshold)
-    scored = model.score(split.rows, probability)
-    scored = checkpoint(scored.select(*ROW_KEY, label, "split", probability, decision.cast("int").alias(f"{label}_pred")))
+def _report(scored: DataFrame, label: str, threshold: float) -> DataFrame:
     populations = F.when(F.col("split") == "test", F.lit(["test", "all"])).otherwise(F.lit(["all"]))
-    counts = confusion(scored.withColumn("population", F.explode(populations)), label, {label: decision}, ["population"])
-    sizes = {"threshold": F.lit(threshold), "predicted": F.col("tp") + F.col("fp"), "actual": F.col("tp") + F.col("fn")}
-    report = checkpoint(class_report(counts.withColumns(sizes)))
+    rows = scored.withColumn("population", F.explode(populations))
+    counts = confusion(rows, label, {label: flagged(f"{label}_prob", threshold)}, by=["population"])
+    context = {"threshold": F.lit(threshold), "predicted": F.expr("tp + fp"), "actual": F.expr("tp + fn")}
+    report = checkpoint(class_report(counts.withColumns(context)))
     for line in report.where(F.col("entry").isin("0", "1")).collect():
         log.info(
             "%(model)s, %(population)s rows, %(predicted)d predicted and %(actual)d actual positives at %(threshold)s. "
             "Class %(entry)s: precision %(precision).3f, recall %(recall).3f, F1 %(f1).3f",
             line.asDict(),
         )
-    return Outcome(scored, report)
+    return report
+
+
+def _outcome(model: Classifier, split: Split, threshold: float) -> Outcome:
+    label = split.examples.label
+    probability = f"{label}_prob"
+    decision = flagged(probability, threshold).cast("int").alias(f"{label}_pred")
+    scored = checkpoint(model.score(split.rows, probability).select(*ROW_KEY, label, "split", probability, decision))
+    return Outcome(scored, _report(scored, label, threshold))
 
 
 def train_and_save_network(lake: Lake, labelled: DataFrame, label: str, seed: int = SEED) -> Outcome:

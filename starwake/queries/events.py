@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starwake.operators import sketches
-from starwake.operators.audit import event_quality, events_of
+from starwake.operators.audit import event_quality, events_behind
 from starwake.operators.counts import daily_counts
 from starwake.operators.runs import name_runs
 from starwake.queries import common_sql
@@ -21,7 +21,7 @@ DAILY_METRICS_SQL = common_sql.daily_counts("repo_events")
 
 def repo_day_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events of the busiest repository on the latest day."""
-    events = events_of(read_table(spark, data_dir, "repo_events"))
+    events = events_behind(read_table(spark, data_dir, "repo_events"))
     return events.select("event_seq", *events.drop("event_seq").columns)
 
 

@@ -9,9 +9,9 @@ from starwake.operators.features import entity_trends, fastest_risers
 from starwake.operators.profiling import label_rule_grid
 from starwake.plans.features import build_features, build_training, refresh_days
 from starwake.plans.ingest import recount_gold
+from starwake.plans.loading import import_tables
 from starwake.queries import common_sql
 from starwake.queries.gold import REBUILD_GOLD_SQL
-from starwake.queries.workspace import import_tables
 from starwake.session import concurrently
 from starwake.sources.dataset import read_table
 from starwake.sources.lake import Lake

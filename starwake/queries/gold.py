@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starwake.days import day_after
 from starwake.operators.audit import calendar_report, reconcile
 from starwake.plans.ingest import expire_gold_with_report, finish_gold, recount_gold
+from starwake.plans.loading import lake_with
 from starwake.queries import common_sql
-from starwake.queries.workspace import lake_with
 from starwake.sources.dataset import read_table
 
 

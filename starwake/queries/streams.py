@@ -50,8 +50,8 @@ def stream_star_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_STAR_WINDOWS_SQL = """
 SELECT repo_id, window_start, window_start + INTERVAL 48 HOUR AS window_end, count(*) AS stars
 FROM (
-    SELECT repo_id,
-           time_bucket(INTERVAL 12 HOUR, timezone('UTC', created_at)) - to_hours(unnest([0, 12, 24, 36])) AS window_start
+    SELECT repo_id, time_bucket(INTERVAL 12 HOUR, timezone('UTC', created_at))
+                    - to_hours(unnest([0, 12, 24, 36])) AS window_start
     FROM repo_events WHERE event_type = 'WatchEvent' AND repo_id IS NOT NULL AND created_at IS NOT NULL)
 GROUP BY 1, 2 HAVING count(*) >= 20
 """

@@ -8,7 +8,7 @@ from starwake.ml.explain import logistic_terms
 from starwake.ml.neighbours import with_neighbours
 from starwake.ml.scaling import fit_minmax
 from starwake.plans import experiments, training
-from starwake.queries.workspace import lake_with
+from starwake.plans.loading import lake_with
 from starwake.sources.dataset import read_table
 from starwake.sources.lake import Lake
 

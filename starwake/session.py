@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from starwake.sources.files import Location
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _checkpoint_lock = threading.Lock()
 
 
@@ -26,10 +27,16 @@ def build_session(name: str = "starwake") -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
         .getOrCreate()
     )
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle starts with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 

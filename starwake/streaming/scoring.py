@@ -15,9 +15,13 @@ from starwake.streaming.feeds import exactly_once
 
 
 def alert_stream(
-    features: DataFrame, lake: Lake, network: Network, threshold: float = FLAG_THRESHOLD
+    features: DataFrame, lake: Lake, network: Network | None = None, threshold: float = FLAG_THRESHOLD
 ) -> DataStreamWriter:
-    """Keep one row in ``lake.alerts`` for each repository that ``network`` has flagged, in whatever order rows come."""
+    """Keep one row in ``lake.alerts`` for each repository that has been flagged, in whatever order rows come.
+
+    ``network`` defaults to the lake's latest viral model at the start of the stream.
+    """
+    network = network or Registry(lake.networks.read()).load_latest("viral")
     sightings = (
         network.score(features, "viral_prob")
         .where(flagged("viral_prob", threshold))

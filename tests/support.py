@@ -16,6 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from starwake import schemas
+from starwake.ml.network import Layers, Network
+from starwake.ml.scaling import Scaler
+from starwake.rules import FEATURES
 from starwake.session import small_frame
 
 
@@ -51,6 +54,28 @@ def events_of(spark: SparkSession, rows: list[dict]) -> DataFrame:
     return frame(spark, schemas.SILVER, numbered, event_type="WatchEvent", repo_id=1, archive_date=day(1))
 
 
+def rows_from_matrix(spark: SparkSession, matrix: np.ndarray, labels=None) -> DataFrame:
+    """Training rows with these features and viral labels, by default 0. A row's index is its ``repo_id``."""
+    rows = [
+        dict(zip(FEATURES, features), repo_id=index, archive_date=day(1), viral=0 if labels is None else labels[index])
+        for index, features in enumerate(matrix.astype(float).tolist())
+    ]
+    return spark.createDataFrame(pa.Table.from_pylist(rows))
+
+
+def random_network(seed: int) -> Network:
+    """An untrained network, one of whose features had no spread."""
+    chance, inputs = np.random.default_rng(seed), len(FEATURES)
+    scaler = Scaler(FEATURES, (1.0,) * inputs, (*(20.0,) * (inputs - 1), 0.0))
+    return Network(scaler, Layers(chance.normal(0, 0.3, (inputs, 100)), *chance.normal(0, 0.3, (2, 100)), 0.5))
+
+
+def constant_network(probability: float) -> Network:
+    """A network that gives every row the same probability."""
+    network, margin = random_network(0), math.log(probability / (1 - probability))
+    return Network(network.scaler, network.layers._replace(output_weights=np.zeros(100), output_bias=margin))
+
+
 def event_line(kind="WatchEvent", repo=1, name="owner/name", actor=7, time="2025-12-01T03:00:00Z") -> str:
     """One made-up archive line."""
     return json.dumps({"type": kind, "repo": {"id": repo, "name": name}, "actor": {"id": actor}, "created_at": time})
