@@ -13,7 +13,7 @@ from starwake.ml.registry import NoSuchModel, Registry
 from starwake.operators import serving
 from starwake.operators.audit import calendar_report, events_behind
 from starwake.plans import experiments, features, ingest, scoring, training
-from starwake.plans.loading import IMPORTABLE, import_tables
+from starwake.plans.loading import IMPORTABLE, import_gold_folders, import_tables
 from starwake.rules import FLAG_THRESHOLD, LABELS, RETENTION_DAYS, SEED
 from starwake.session import build_session
 from starwake.sources.lake import Lake
@@ -159,6 +159,12 @@ def _import(lake: Lake, args: _Arguments) -> None:
     import_tables(lake, args.input, *args.tables)
 
 
+@_command("import-gold", "--input")
+def _import_gold(lake: Lake, args: _Arguments) -> None:
+    """Load daily counts from year=/month=/day= folders into gold."""
+    import_gold_folders(lake, args.input)
+
+
 @_command("features", "--first", "--last")
 def _features(lake: Lake, args: _Arguments) -> None:
     """Overwrite the features table from gold."""

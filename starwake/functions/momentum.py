@@ -24,6 +24,11 @@ def forward_sum(column: str, window: WindowSpec, days: int) -> Column:
     return F.coalesce(F.sum(column).over(window.rangeBetween(1, days)), F.lit(0))
 
 
+def preceding_days(count: int, day: str = "archive_date") -> Column:
+    """The ``count`` days before a row's own: those towards whose labels its stars count."""
+    return F.array(*(F.date_sub(day, back) for back in range(1, count + 1)))
+
+
 def damped_ratio(count: str, base: str) -> Column:
     """``count / (base + 1)``, which stays finite for an entity that starts from nothing."""
     return F.col(count) / (F.col(base) + 1.0)

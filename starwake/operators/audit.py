@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from starwake.days import Calendar, day_range, days_of, rows_per_day
 from starwake.functions.dates import day_key, on_days, utc_day
+from starwake.functions.momentum import preceding_days
 from starwake.operators.counts import daily_counts
-from starwake.rules import COUNTS, FEATURES, ROW_KEY
+from starwake.rules import COUNTED_TYPES, COUNTS, FEATURES, ROW_KEY, LabelRule
 from starwake.session import small_frame
 
 _NULL_COUNTS = {"null_repo": "repo_id", "null_name": "repo_name", "null_actor": "actor_id", "null_time": "created_at"}
@@ -47,6 +48,27 @@ def event_quality(events: DataFrame) -> DataFrame:
     return daily.join(first_seen, "archive_date", "left").select(*daily.columns, repeats.alias("repeated_events"))
 
 
+def viral_label_support(events: DataFrame, rule: LabelRule = LabelRule()) -> DataFrame:
+    """Every repository and day that the events label viral, and whether it still is if each actor counts once.
+
+    Stars without an actor cannot be told apart, so each counts as a stargazer of its own.
+    """
+    known = events.where(F.col("repo_id").isNotNull())
+    per_actor = (
+        known.where(F.col("event_type") == COUNTED_TYPES["stars"])
+        .select("repo_id", "actor_id", F.explode(preceding_days(rule.horizon_days)).alias("archive_date"))
+        .groupBy(*ROW_KEY, "actor_id")
+        .count()
+    )
+    support = per_actor.groupBy(*ROW_KEY).agg(
+        F.sum("count").alias("future_stars"),
+        F.sum(F.when(F.isnull("actor_id"), F.col("count")).otherwise(1)).alias("future_stargazers"),
+    )
+    viral = support.where(F.col("future_stars") >= rule.viral_minimum)
+    labelled = viral.join(known.select(*ROW_KEY).distinct(), list(ROW_KEY))
+    return labelled.withColumn("still_viral", F.col("future_stargazers") >= rule.viral_minimum)
+
+
 def calendar_report(gold: DataFrame) -> DataFrame:
     """Every day from gold's first to its last: its rows, its present neighbours and whether training can use it."""
     sizes = rows_per_day(gold)

@@ -82,10 +82,9 @@ def star_labels(stars: DataFrame, days: Sequence[date], rule: LabelRule = LabelR
 
 def label_features(features: DataFrame, gold: DataFrame, rule: LabelRule = LabelRule()) -> DataFrame:
     """Add both labels to stored feature rows, keeping their values. Only gold rows with stars take part."""
-    earlier_days = F.array(*(F.date_sub("archive_date", back) for back in range(1, rule.horizon_days + 1)))
     future = (
         gold.where(F.col("stars") > 0)
-        .select("repo_id", F.explode(earlier_days).alias("archive_date"), "stars")
+        .select("repo_id", F.explode(momentum.preceding_days(rule.horizon_days)).alias("archive_date"), "stars")
         .groupBy(*ROW_KEY)
         .agg(F.sum("stars").alias("future_stars"))
     )

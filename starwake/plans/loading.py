@@ -1,9 +1,13 @@
 """Starting a lake from exported tables."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from starwake import schemas
 from starwake.session import concurrently
 from starwake.sources.dataset import read_table
 from starwake.sources.lake import Lake
@@ -24,6 +28,13 @@ def import_tables(lake: Lake, data_dir: str, *names: str) -> None:
     concurrently(lake.spark, copies)
 
 
+def import_gold_folders(lake: Lake, folder: str) -> list[date]:
+    """Copy daily counts that are kept as Parquet in ``year=/month=/day=`` folders into gold, and return their days."""
+    stored = [field for field in schemas.GOLD if field.name != "archive_date"]
+    counts = lake.spark.read.schema(StructType(stored)).parquet(folder)
+    return lake.gold.replace(counts.withColumn("archive_date", F.make_date("year", "month", "day")), regroup=False)
+
+
 def lake_with(spark: SparkSession, data_dir: str, *names: str) -> Lake:
     """A new scratch lake that holds the named tables, for a job that changes what it reads."""
     lake = Lake.scratch(spark)

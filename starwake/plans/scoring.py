@@ -15,6 +15,7 @@ from starwake.ml.network import chosen_probability
 from starwake.ml.registry import Registry
 from starwake.operators import evaluation
 from starwake.operators.features import labelled_rows
+from starwake.operators.ranking import ranking_metrics
 from starwake.plans.features import features_between
 from starwake.plans.ingest import ingest_yesterday
 from starwake.rules import FLAG_THRESHOLD, LOOKBACK_DAYS, TRENDING_NETWORK_THRESHOLD
@@ -107,6 +108,28 @@ def summarise_versions(rows: DataFrame, registry: Registry, label: str = "viral"
     return evaluation.score_summary(scored, scores, against=registry.latest(label))
 
 
+def quality_by_popularity(labelled: DataFrame, registry: Registry) -> DataFrame:
+    """The latest viral model's hits and misses among quiet, noticed and popular repositories.
+
+    A repository that already gets ten stars a day meets the viral rule by carrying on. Such rows can hide, in an
+    overall recall, that the model misses the breakouts that it is meant to find.
+    """
+    baseline = F.col("avg_stars_7d")
+    band = F.when(baseline < 1, "quiet").when(baseline < 10, "noticed").otherwise("popular")
+    scored = registry.load_latest("viral").score(labelled.withColumn("popularity", band), "viral_prob")
+    metrics = evaluation.binary_metrics(scored, "viral", {"latest": flagged("viral_prob")}, by=["popularity"])
+    return metrics.select("popularity", "tp", "fp", "fn", "tn", "precision", "recall", "f1")
+
+
+def against_plain_rankings(
+    labelled: DataFrame, registry: Registry, plain: Sequence[str] = ("stars", "avg_stars_7d", "star_velocity")
+) -> DataFrame:
+    """ROC area and average precision of the latest viral model, beside those of simply sorting by one feature."""
+    model = registry.latest("viral")
+    scored = registry.load(model).score(labelled, "viral_prob")
+    return ranking_metrics(scored, "viral", {model: "viral_prob"} | {name: name for name in plain})
+
+
 def backtest(gold: DataFrame, registry: Registry) -> DataFrame:
     """Score each eligible day with the viral model that was in service on it, and compare with what then happened."""
     days = Calendar(days_of(gold)).eligible()

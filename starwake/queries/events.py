@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starwake.operators import sketches
-from starwake.operators.audit import event_quality, events_behind
+from starwake.operators.audit import event_quality, events_behind, viral_label_support
 from starwake.operators.counts import daily_counts
 from starwake.operators.runs import name_runs
 from starwake.queries import common_sql
@@ -51,6 +51,20 @@ GROUP BY archive_date
 """
 
 
+def viral_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which viral labels rest on repeated stars from the same actors, and would fall if each counted once."""
+    return viral_label_support(read_table(spark, data_dir, "repo_events"))
+
+
+VIRAL_LABEL_AUDIT_SQL = """
+SELECT d.*, count(*) AS future_stars, count(DISTINCT actor_id) + count(*) - count(actor_id) AS future_stargazers,
+       future_stargazers >= 20 AS still_viral
+FROM (SELECT DISTINCT repo_id, archive_date FROM repo_events) d
+JOIN repo_events s ON s.repo_id = d.repo_id AND s.archive_date - d.archive_date BETWEEN 1 AND 2
+WHERE s.event_type = 'WatchEvent' GROUP BY d.repo_id, d.archive_date HAVING count(*) >= 20
+"""
+
+
 def repo_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names that each repository has borne, in order, so that stale names and links can be resolved."""
     return name_runs(read_table(spark, data_dir, "repo_events"))

@@ -1,5 +1,7 @@
 """Queries that rebuild, check and expire gold."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starwake.days import day_after
@@ -43,7 +45,8 @@ FROM (SELECT * FROM gold FULL JOIN staged USING (archive_date)) GROUP BY archive
 def expire_gold_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the retention rule as of the day after gold's latest, and report what went and what stayed."""
     lake = lake_with(spark, data_dir, "repo_days")
-    return expire_gold_with_report(lake, day_after(lake.gold.days()))
+    days = lake.gold.days()
+    return expire_gold_with_report(lake, as_of=day_after(days) if days else date.max)
 
 
 EXPIRE_GOLD_DAYS_SQL = """

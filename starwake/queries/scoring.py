@@ -113,6 +113,23 @@ FROM scores s JOIN (FROM scores WHERE {_LATEST_VIRAL}) newest USING (repo_id) GR
 """
 
 
+def breakout_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest viral model's precision and recall by prior popularity: does it find more than the already known?"""
+    return scoring.quality_by_popularity(read_table(spark, data_dir, "training_rows"), _registry(spark, data_dir))
+
+
+BREAKOUT_RECALL_SQL = f"""
+SELECT CASE WHEN avg_stars_7d < 1 THEN 'quiet' WHEN avg_stars_7d < 10 THEN 'noticed' ELSE 'popular' END AS popularity,
+       {common_sql.CONFUSION}, {common_sql.MEASURES}
+FROM ({common_sql.scored("training_rows", _LATEST_VIRAL)}) GROUP BY 1
+"""
+
+
+def model_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the newest viral model ranks the training rows any better than one of its inputs does alone."""
+    return scoring.against_plain_rankings(read_table(spark, data_dir, "training_rows"), _registry(spark, data_dir))
+
+
 def backtest_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily scoring replayed over gold with the version in service on each day, against what happened next."""
     return scoring.backtest(read_table(spark, data_dir, "repo_days"), _registry(spark, data_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starwake.days import day_after, days_of
 from starwake.ml.explain import logistic_terms
 from starwake.ml.neighbours import with_neighbours
-from starwake.ml.scaling import fit_minmax
+from starwake.ml.scaling import UNSCALED, fit_minmax
 from starwake.plans import experiments, training
 from starwake.plans.loading import lake_with
 from starwake.sources.dataset import read_table
@@ -92,7 +92,8 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five similar labelled rows for every scored repository, none more than 10% farther off than the exact ones."""
     labelled, scored = _labelled(spark, data_dir), read_table(spark, data_dir, "prediction_rows")
-    found = with_neighbours(scored, labelled, fit_minmax(labelled), carry=["viral"], slack=1.1)
+    scaler = UNSCALED if labelled.isEmpty() else fit_minmax(labelled)
+    found = with_neighbours(scored, labelled, scaler, carry=["viral"], slack=1.1)
     return found.select("repo_id", F.posexplode("neighbours").alias("index", "match")).selectExpr(
         "repo_id",
         "index + 1 as rank",

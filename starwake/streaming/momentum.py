@@ -4,6 +4,8 @@ The last few stored days serve as the state. That keeps the work in the same JVM
 repository that never shows up again needs no timer.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,21 +13,26 @@ from starwake import schemas
 from starwake.days import days_of, shift, widen
 from starwake.operators.features import feature_rows, star_labels
 from starwake.rules import LOOKBACK_DAYS, LabelRule
-from starwake.session import cached
 from starwake.sources.lake import Lake
-from starwake.sources.tables import Batch
+from starwake.sources.tables import Batch, DayTable
 from starwake.streaming.feeds import exactly_once
 
 
+def _next_days(arrived: DataFrame, table: DayTable) -> list[date]:
+    """The days of a micro-batch. One that comes late or in parts would silently spoil what is stored, so it fails."""
+    days, stored = days_of(arrived), table.days()
+    if days and stored and days[0] <= stored[-1]:
+        raise ValueError(f"{days[0]} arrived after {stored[-1]}, but days must come whole and in date order")
+    return days
+
+
 def feature_stream(gold: DataFrame, lake: Lake) -> DataStreamWriter:
     """Add each arriving day's features to ``lake.features``, whose last seven days supply the baselines."""
 
     def add(arrived: DataFrame, batch: Batch) -> None:
-        with cached(arrived) as fresh:
-            days = days_of(fresh)
-            history = lake.features.read(set(widen(days, before=LOOKBACK_DAYS)) - set(days))
-            known = history.select(*schemas.GOLD.names).unionByName(fresh)
-            lake.features.replace(feature_rows(known, days), batch=batch)
+        days = _next_days(arrived, lake.features)
+        history = lake.features.read(widen(days, before=LOOKBACK_DAYS)).select(*schemas.GOLD.names)
+        lake.features.replace(feature_rows(history.unionByName(arrived), days), batch=batch, regroup=len(days) > 1)
 
     return exactly_once(gold.select(*schemas.GOLD.names), lake, "features", lake.features, add)
 
@@ -35,12 +42,15 @@ def label_stream(gold: DataFrame, lake: Lake, rule: LabelRule = LabelRule()) ->
     waiting = lake.waiting_days
 
     def settle(arrived: DataFrame, batch: Batch) -> None:
-        if not waiting.replace(arrived):
-            return
+        if not waiting.holds(batch):
+            days = _next_days(arrived, waiting)
+            if not days:
+                return
+            waiting.replace(arrived, batch=batch, regroup=len(days) > 1)
         held, settled = waiting.days(), set(lake.labels.days())
         last_due = shift(held[-1], -rule.horizon_days)
         due = [day for day in held if day <= last_due and day not in settled]
-        lake.labels.replace(star_labels(waiting.read(), due, rule), batch=batch)
+        lake.labels.replace(star_labels(waiting.read(), due, rule), batch=batch, regroup=len(due) > 1)
         waiting.drop(day for day in held if day <= shift(last_due, -LOOKBACK_DAYS))
 
     return exactly_once(gold.select(*schemas.DAILY_STARS.names), lake, "labels", lake.labels, settle)

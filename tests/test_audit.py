@@ -6,7 +6,7 @@ import pytest
 
 from starwake import schemas
 from starwake.operators import joins
-from starwake.operators.audit import calendar_report, event_quality, events_behind, reconcile
+from starwake.operators.audit import calendar_report, event_quality, events_behind, reconcile, viral_label_support
 from starwake.operators.runs import name_runs, viral_runs
 from tests.support import day, events_of, frame, gold_of, tuples
 
@@ -35,6 +35,13 @@ def test_quality_counts_repeats_across_days_and_lateness_in_utc(spark):
     ]
 
 
+def test_a_viral_label_falls_if_one_actor_gave_the_stars(spark):
+    stars = [{"repo_id": 1, "actor_id": 5}, {"repo_id": 2, "actor_id": None}, {"repo_id": 3, "actor_id": None}]
+    events = [{"repo_id": 1}, {"repo_id": 2}] + [star | {"archive_date": day(3)} for star in stars * 20]
+    support = viral_label_support(events_of(spark, events))
+    assert tuples(support) == [(1, day(1), 20, 1, False), (2, day(1), 20, 20, True)]
+
+
 def test_the_calendar_lists_gaps(spark):
     assert tuples(calendar_report(gold_of(spark, {1: {1: 0, 3: 0}, 2: {3: 0}}))) == [
         (day(1), 1, "year=2025/month=12/day=01", 1, 0, 1, False),

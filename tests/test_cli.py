@@ -5,7 +5,7 @@ import logging
 import pytest
 
 from starwake.cli import main
-from tests.support import data_dir, day, event_line, tuples, write_hour
+from tests.support import data_dir, day, event_line, gold_of, tuples, write_hour
 
 
 @pytest.fixture
@@ -55,6 +55,13 @@ def test_an_ingest_taken_step_by_step(run, lake, source):
     assert "true" in run("expire --as-of 2026-02-01")
 
 
+def test_gold_can_be_taken_over_from_dated_folders(spark, run, lake, tmp_path):
+    counts = gold_of(spark, {1: {3: 7}})
+    counts.drop("archive_date").write.parquet(f"{tmp_path}/counts/year=2025/month=12/day=03")
+    run(f"import-gold --input {tmp_path}/counts")
+    assert tuples(lake.gold.read()) == tuples(counts)
+
+
 def test_a_stream_catches_up_and_stops(run, lake):
     run(f"stream features --input {data_dir('sf0.001')}/repo_days*")
     assert lake.features.days()[0] == day(1)

@@ -4,14 +4,18 @@ from starwake.days import NotEnoughData
 from starwake.ml.registry import Registry, save_network
 from starwake.operators.features import feature_rows
 from starwake.plans import scoring
+from starwake.queries.scoring import model_lift, score_training_rows
+from starwake.sources.dataset import read_table
 from starwake.sources.tables import Snapshot
 from tests.support import (
     Stopped,
     constant_network,
+    data_dir,
     day,
     event_line,
     gold_of,
     random_network,
+    roc_auc,
     stop_at,
     tuples,
     write_hour,
@@ -69,6 +73,14 @@ def test_the_backtest_switches_version_on_the_day_it_was_saved(spark, lake):
     assert scoring.backtest(gold.limit(3), registry).count() == 0
 
 
+def test_the_model_and_plain_rankings_are_measured_alike(spark):
+    folder = data_dir("sf0.01")
+    rows = score_training_rows(spark, folder).toPandas().merge(read_table(spark, folder, "training_rows").toPandas())
+    columns = {rows.model_name[0]: "viral_prob"} | {name: name for name in ("stars", "avg_stars_7d", "star_velocity")}
+    expected = {name: roc_auc(rows.viral, rows[column]) for name, column in columns.items()}
+    assert dict(tuples(model_lift(spark, folder), "model", "roc_auc")) == pytest.approx(expected, rel=1e-12)
+
+
 def test_a_lone_model_never_disagrees_with_itself(spark, lake):
     save_network(lake.networks, constant_network(0.9), "viral")
     registry, rows = Registry(lake.networks.read()), feature_rows(gold_of(spark, {1: {1: 1}}), [day(1)])
