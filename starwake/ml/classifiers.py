@@ -122,3 +122,6 @@ TRAINERS: dict[str, Trainer] = {
     "mlp": train_network,
     "knn": train_neighbours,
 }
+
+# Trees see only the order of a feature's values, which no scaler changes, so they come out the same under each.
+SCALE_FREE = frozenset({"boosted_weighted", "boosted_balanced", "random_forest"})

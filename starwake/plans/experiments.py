@@ -3,13 +3,13 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starwake.days import days_of, shift
 from starwake.functions.general import translate
 from starwake.functions.scores import more_likely_than_not, precision_recall_f1
-from starwake.ml.classifiers import TRAINERS, Trainer
+from starwake.ml.classifiers import SCALE_FREE, TRAINERS, Trainer
 from starwake.ml.examples import Examples
 from starwake.ml.network import Network, chosen_probability
 from starwake.ml.scaling import SCALINGS
@@ -45,19 +45,27 @@ def try_neighbour_vote(labelled: DataFrame, label: str, scaling: str = "none", s
 def leaderboard(
     labelled: DataFrame, label: str, trainers: Mapping[str, Trainer] = TRAINERS, seed: int = SEED
 ) -> DataFrame:
-    """Fit every trainer under every scaling on one split, and rank them by held-out F1.
+    """Measure every trainer under every scaling on one split, and rank the pairs by held-out F1.
 
-    The fits run side by side, since each alone spends most of its time between short jobs.
+    The fits run side by side, since each alone spends most of its time between short jobs. A ``SCALE_FREE`` model,
+    by far the costliest kind, is fitted once and entered under all scalings.
     """
     spark, split = labelled.sparkSession, Split.of(labelled, label, seed)
     test = checkpoint(split.test)
     scalers = {name: fit(split.examples.rows) for name, fit in SCALINGS.items()}
 
-    def measure(model: str, scaling: str) -> tuple:
+    def measure(model: str, scaling: str) -> Row:
         scored = trainers[model](split.examples, scalers[scaling]).score(test, "score")
-        return *confusion(scored, label, {model: more_likely_than_not("score")}).first(), scaling
-
-    results = concurrently(spark, (partial(measure, model, scaling) for model in trainers for scaling in scalers))
+        return confusion(scored, label, {model: more_likely_than_not("score")}).first()
+
+    fit_for = {
+        (model, scaling): (model, "none" if model in SCALE_FREE else scaling)
+        for model in trainers
+        for scaling in scalers
+    }
+    fits = list(dict.fromkeys(fit_for.values()))
+    measured = dict(zip(fits, concurrently(spark, (partial(measure, *fit) for fit in fits))))
+    results = [(*measured[fit], scaling) for (_, scaling), fit in fit_for.items()]
     counts = small_frame(spark, results, "model string, tp long, fp long, fn long, tn long, scaler string")
     board = counts.selectExpr("model", "scaler", "tp + fp + fn + tn as test_rows", "tp", "fp", "fn", "tn")
     return top(board.withColumns(precision_recall_f1()), [F.desc("f1"), "model", "scaler"], len(results))
