@@ -12,10 +12,13 @@ from starwake.days import NotEnoughData, day_range
 from starwake.ml.registry import NoSuchModel, Registry
 from starwake.operators import serving
 from starwake.operators.audit import calendar_report, events_behind
+from starwake.operators.profiling import label_profile
+from starwake.operators.sketches import reach
 from starwake.plans import experiments, features, ingest, scoring, training
 from starwake.plans.loading import IMPORTABLE, import_gold_folders, import_tables
 from starwake.rules import FLAG_THRESHOLD, LABELS, RETENTION_DAYS, SEED
 from starwake.session import build_session
+from starwake.sources.bronze import SourceUnreachable
 from starwake.sources.lake import Lake
 from starwake.streaming.feeds import drain
 from starwake.streaming.ingest import gold_stream, star_window_stream
@@ -80,10 +83,10 @@ def _command(name: str, *options: str) -> Callable[[_Command], _Command]:
     return register
 
 
-@_command("daily", "--source", "--as-of", "--trending")
+@_command("daily", "--source", "--as-of", "--trending", "--keep-evidence")
 def _daily(lake: Lake, args: _Arguments) -> None:
     """Ingest yesterday and publish its predictions."""
-    scoring.run_daily(lake, args.source, args.as_of, args.trending)
+    scoring.run_daily(lake, args.source, args.as_of, args.trending, args.keep_evidence)
 
 
 @_command("ingest", "--source", "--as-of", "--keep-evidence")
@@ -134,6 +137,12 @@ def _resume(lake: Lake, args: _Arguments) -> DataFrame:
     return ingest.finish_gold(lake).orderBy("archive_date")
 
 
+@_command("reach")
+def _reach(lake: Lake, args: _Arguments) -> DataFrame:
+    """Show distinct repositories and actors per day and week, for days ingested with --keep-evidence."""
+    return reach(lake.reach.read()).orderBy("archive_date")
+
+
 @_command("calendar")
 def _calendar(lake: Lake, args: _Arguments) -> DataFrame:
     """Show gold's days, gaps and days fit for training."""
@@ -184,6 +193,12 @@ def _label(lake: Lake, args: _Arguments) -> None:
     features.build_training(lake, lake.gold.read(), lake.features.read() if args.stored_features else None)
 
 
+@_command("profile")
+def _profile(lake: Lake, args: _Arguments) -> DataFrame:
+    """Show the training table's size and how rare its labels are."""
+    return label_profile(lake.training.read())
+
+
 @_command("train", "label", "--seed")
 def _train(lake: Lake, args: _Arguments) -> DataFrame:
     """Train a network on the training table and save it as the label's unversioned model."""
@@ -253,6 +268,7 @@ def _stream(lake: Lake, args: _Arguments) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starwake", description="Find the repositories that are about to take off.")
     parser.add_argument("--lake", required=True, help="the storage folder, on any file system that Spark can reach")
+    parser.set_defaults(first=None, last=None)
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (run, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -264,12 +280,15 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, print its report if it has one, and return the exit status."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.first and args.last and args.last < args.first:
+        parser.error("the last day comes before the first")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
         report = args.run(Lake(build_session(), args.lake), args)
-    except (NotEnoughData, NoSuchModel, FileNotFoundError) as problem:
+    except (NotEnoughData, NoSuchModel, SourceUnreachable, FileNotFoundError) as problem:
         log.error("%s", problem)
         return 1
     if report is not None:

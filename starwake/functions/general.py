@@ -13,9 +13,9 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
-def translate(column: str, values: Mapping, kind: str) -> Column:
+def translate(column: Column | str, values: Mapping, kind: str) -> Column:
     """The entry of ``values`` for each value of ``column``, as the SQL type ``kind``; null if there is none."""
     if not values:
         return F.lit(None).cast(kind)
     table = F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))
-    return F.try_element_at(table, F.col(column)).cast(kind)
+    return F.try_element_at(table, column).cast(kind)

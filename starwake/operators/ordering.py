@@ -1,11 +1,12 @@
 """Top lists, positions and running totals that never sort a whole table, or a whole group, in one task."""
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starwake.session import checkpoint
+from starwake.session import checkpoint, small_frame
 
 Order = Sequence[Column | str]
 
@@ -44,10 +45,11 @@ def with_position(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Number all rows from 1 along ``order``, with one shuffle."""
     # Within a slice these ids are consecutive, so a row's position is its id plus a constant of its slice.
     numbered = checkpoint(_sliced(rows, order).withColumn(name, F.monotonically_increasing_id()))
-    slices = numbered.groupBy(SLICE).agg(F.count("*").alias("size"), F.max(name).alias("last_id"))
-    shifts = slices.select(SLICE, (F.sum("size").over(Window.orderBy(SLICE)) - F.col("last_id")).alias("id_shift"))
-    # One row per shuffle partition.
-    shifted = numbered.join(F.broadcast(shifts), SLICE)
+    # One row per shuffle partition is collected and sent back.
+    slices = sorted(numbered.groupBy(SLICE).agg(F.count("*").alias("size"), F.max(name).alias("last_id")).collect())
+    last_positions = accumulate(row.size for row in slices)
+    shifts = [(row[SLICE], last - row.last_id) for row, last in zip(slices, last_positions)]
+    shifted = numbered.join(F.broadcast(small_frame(rows.sparkSession, shifts, f"{SLICE} int, id_shift long")), SLICE)
     return shifted.select(*rows.columns, (F.col(name) + F.col("id_shift")).alias(name))
 
 

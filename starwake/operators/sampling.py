@@ -13,7 +13,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwake.functions.general import any_of
+from starwake.functions.general import translate
 from starwake.operators.ordering import with_position
 from starwake.rules import NEGATIVE_SHARE, POSITIVE_WEIGHT, ROW_KEY, SEED, TEST_SHARE
 
@@ -34,35 +34,37 @@ def _exact(share: float) -> Fraction:
     return Fraction(str(share))
 
 
-def _histogram(rows: DataFrame, stratum: Column, prefix: Column) -> dict[int, list[tuple[int, int]]]:
+def _histogram(draws: DataFrame, hidden_bits: int) -> dict[int, list[tuple[int, int]]]:
+    """For each stratum, the rising ticket prefixes that occur, each with its number of rows."""
     bins = defaultdict(list)
-    for group, value, count in sorted(rows.groupBy(stratum.alias("stratum"), prefix.alias("bin")).count().collect()):
-        bins[group].append((value, count))
+    counts = draws.groupBy("stratum", F.shiftright("ticket", hidden_bits)).count()
+    for group, prefix, count in sorted(counts.collect()):
+        bins[group].append((prefix, count))
     return bins
 
 
 def _winners(rows: DataFrame, tickets: Column, stratum: Column, quotas: Callable[[_Sizes], _Sizes]) -> Column:
     """A condition that holds for the lowest tickets of each stratum. ``quotas`` says how many, given the sizes."""
-    hidden_bits = 64 - HISTOGRAM_BITS
-    bins = _histogram(rows, stratum, F.shiftright(tickets, hidden_bits))
+    draws, hidden_bits = rows.select(stratum.alias("stratum"), tickets.alias("ticket")), 64 - HISTOGRAM_BITS
+    bins = _histogram(draws, hidden_bits)
     sizes = defaultdict(int, {group: sum(count for _, count in found) for group, found in bins.items()})
     lacking = {group: quota for group, quota in quotas(sizes).items() if quota > 0}
+    # The bin in which each quota fills up. It is split further until it is a single ticket.
     edges = {}
     while lacking:
         fullest = 0
         for group in lacking:
-            for value, count in bins[group]:
+            for prefix, count in bins[group]:
                 if count >= lacking[group]:
-                    edges[group], fullest = value, max(fullest, count)
+                    edges[group], fullest = prefix, max(fullest, count)
                     break
                 lacking[group] -= count
         if hidden_bits == 0:
             break
-        prefix = F.shiftright(tickets, hidden_bits)
-        at_edge = rows.where(any_of((stratum == group) & (prefix == value) for group, value in edges.items()))
+        at_edge = draws.where(F.shiftright("ticket", hidden_bits) == translate("stratum", edges, "long"))
         hidden_bits = 0 if fullest <= 1 << HISTOGRAM_BITS else max(hidden_bits - HISTOGRAM_BITS, 0)
-        bins = _histogram(at_edge, stratum, F.shiftright(tickets, hidden_bits))
-    return any_of((stratum == group) & (tickets <= value) for group, value in edges.items())
+        bins = _histogram(at_edge, hidden_bits)
+    return F.coalesce(tickets <= translate(stratum, edges, "long"), F.lit(False))
 
 
 def in_sample(rows: DataFrame, label: str, share: float = NEGATIVE_SHARE, seed: int = SEED) -> Column:

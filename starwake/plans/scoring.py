@@ -68,9 +68,11 @@ def predict_yesterday(lake: Lake, as_of: date, trending: bool = False) -> dict[s
     return publish_predictions(lake, gold, Registry(lake.networks.read()), as_of, trending=trending)
 
 
-def run_daily(lake: Lake, source: str, as_of: date, trending: bool = False) -> dict[str, int]:
+def run_daily(
+    lake: Lake, source: str, as_of: date, trending: bool = False, keep_evidence: bool = False
+) -> dict[str, int]:
     """The whole daily job: yesterday's archive files go in, and its predictions come out."""
-    ingest_yesterday(lake, source, as_of)
+    ingest_yesterday(lake, source, as_of, keep_evidence)
     return predict_yesterday(lake, as_of, trending)
 
 

@@ -20,13 +20,17 @@ from starwake import schemas
 from starwake.functions.dates import day_key
 from starwake.session import small_frame
 from starwake.sources.files import Location, OwnFiles
-from starwake.sources.transfer import check_gzip, copy_file
+from starwake.sources.transfer import NO_SUCH_FILE, check_gzip, copy_file
 
 # Bounds on the unpacked size from which a file is too large for the task that unpacks it to parse it as well.
 _SMALLEST_SHARE_BYTES = 16 << 20
 _LARGEST_SHARE_BYTES = 1 << 30
 
 
+class SourceUnreachable(OSError):
+    """The source as a whole cannot be read, which must not pass for a day on which nothing happened."""
+
+
 class HourFile(NamedTuple):
     """One hour's file. ``state`` is 'ok', 'missing' or 'broken'; ``failure`` is why the source did not deliver it."""
 
@@ -38,6 +42,11 @@ class HourFile(NamedTuple):
     unpacked_bytes: int | None
     failure: str | None
 
+    @property
+    def day_folder(self) -> str:
+        """The folder of the file's day, relative like ``bronze_path``."""
+        return self.bronze_path.rsplit("/", 2)[0]
+
 
 _HOUR_FILE = (
     "archive_date date, archive_hour int, source_name string, bronze_path string, "
@@ -61,17 +70,25 @@ class Bronze:
     def land(self, source: str, days: Sequence[date]) -> list[HourFile]:
         """Copy the 24 files of each day from a folder or an HTTP address, and check what bronze then holds.
 
-        An hour that fails does not stop the others, and keeps the copy that an earlier run may have landed.
+        An hour that fails does not stop the others, and keeps the copy that an earlier run may have landed. It is an
+        error, though, if the folder does not exist or the address gives no usable answer at all.
         """
-        source, root = str(source).rstrip("/"), self._root.uri
+        source, root, earlier_days = str(source).rstrip("/"), self._root.uri, set(self.days())
         if not source.startswith(("http://", "https://")):
-            source = Location(self.spark, source).uri
+            folder = Location(self.spark, source)
+            if not folder.exists():
+                raise SourceUnreachable(f"the source folder {folder.uri} does not exist")
+            source = folder.uri
 
         def fetch(hour: dict) -> str | None:
             return copy_file(f"{source}/{hour['source_name']}", f"{root}/{hour['bronze_path']}")
 
         files = self._visit(days, fetch)
-        self._own.paths.update(file.bronze_path for file in files if file.failure is None)
+        if files and all(file.failure not in (None, NO_SUCH_FILE) for file in files):
+            raise SourceUnreachable(f"nothing could be fetched from {source}: {files[0].failure}")
+        landed = [file for file in files if file.failure is None]
+        self._own.paths.update(file.bronze_path for file in landed)
+        self._own.paths.update(file.day_folder for file in landed if file.archive_date not in earlier_days)
         return files
 
     def check(self, days: Sequence[date]) -> list[HourFile]:
@@ -98,9 +115,9 @@ class Bronze:
         """``files`` as a DataFrame."""
         return small_frame(self.spark, files, _HOUR_FILE)
 
-    def clear(self, files: Iterable[HourFile]) -> None:
-        """Remove those of ``files`` that this run landed."""
-        self._own.remove({file.bronze_path for file in files})
+    def clear(self, files: Sequence[HourFile]) -> None:
+        """Remove what this run made for the days of ``files``: a day's whole folder, or else the files it landed."""
+        self._own.remove({file.day_folder for file in files} | {file.bronze_path for file in files})
 
     def _visit(self, days: Sequence[date], fetch: Callable[[dict], str | None]) -> list[HourFile]:
         root, outcome = self._root.uri, to_arrow_schema(StructType.fromDDL(_HOUR_FILE))
@@ -134,7 +151,7 @@ class Bronze:
         )
 
     def _scan(self, files: Sequence[HourFile]) -> DataFrame:
-        day_folders = sorted({f"{self._root.uri}/{file.bronze_path.rsplit('/', 2)[0]}" for file in files})
+        day_folders = sorted({f"{self._root.uri}/{file.day_folder}" for file in files})
         reader = self.spark.read.schema("value string, year int, month int, day int, hour int")
         text = reader.options(basePath=f"{self._root.uri}/bronze", lineSep="\n", pathGlobFilter="events.json.gz")
         # A filter on folder names alone, so the files of other hours are never opened.

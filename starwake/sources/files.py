@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from pathlib import PurePosixPath
 
 from pyspark.sql import SparkSession
 
@@ -26,11 +27,15 @@ class Location:
 
     def find(self, pattern: str) -> list[str]:
         """The sorted relative paths below this folder that match a glob."""
-        literal = "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in self.uri)
-        matches = self._system.globStatus(Location(self._spark, f"{literal}/{pattern}")._path) or ()
+        matches = self._system.globStatus((self / pattern)._path) or ()
         depth = pattern.count("/") + 1
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
+    def last(self, pattern: str) -> Location | None:
+        """The match of a glob whose name sorts last, without fetching the names of the others."""
+        matches = self._system.globStatus((self / pattern)._path)
+        return Location(self._spark, matches[-1].getPath().toString()) if matches else None
+
     def read_text(self) -> str:
         """The whole file as text."""
         stream = self._system.open(self._path)
@@ -65,7 +70,9 @@ class OwnFiles:
 
     def remove(self, paths: set[str]) -> None:
         """Remove those of the relative ``paths`` that this run made, and leave all others alone."""
-        for path in sorted(self.paths & paths):
-            made = self._root / path
-            made._system.delete(made._path, True)
-            self.paths.remove(path)
+        unwanted = self.paths & paths
+        for path in unwanted:
+            if not any(str(folder) in unwanted for folder in PurePosixPath(path).parents):
+                made = self._root / path
+                made._system.delete(made._path, True)
+        self.paths -= unwanted

@@ -41,7 +41,7 @@ class _State:
         return f"{self.version:012d}.json"
 
     def live_folders(self) -> set[str]:
-        return {folder for folders in self.folders.values() for folder in folders}
+        return _with_loads(folder for folders in self.folders.values() for folder in folders)
 
 
 class Table:
@@ -82,8 +82,8 @@ class Table:
         return f"load=w{uuid.uuid4().hex}"
 
     def _state(self) -> _State:
-        commits = self._root.find("_commits/*.json")
-        return _State(**json.loads((self._root / commits[-1]).read_text())) if commits else _State()
+        commit = self._root.last("_commits/*.json")
+        return _State(**json.loads(commit.read_text())) if commit else _State()
 
     def _commit(self, base: _State, folders: dict[str, list[str]], batch: Batch | None = None) -> None:
         if self.version != base.version:
@@ -136,7 +136,7 @@ class DayTable(Table):
         return self.replace(rows, self.days())
 
     def append(self, rows: DataFrame, *, batch: Batch | None = None) -> None:
-        """Add ``rows`` to their days."""
+        """Add ``rows`` to their days. Replacing a day with itself merges the pieces that many appends leave."""
         base = self._state()
         grown = {day: base.folders.get(day, []) + added for day, added in self._write(rows, regroup=True).items()}
         self._commit(base, base.folders | grown, batch)
@@ -147,16 +147,18 @@ class DayTable(Table):
         dropped = _keys(days) & base.folders.keys()
         if dropped:
             self._commit(base, {day: kept for day, kept in base.folders.items() if day not in dropped})
-            self._own.remove({folder for day in dropped for folder in base.folders[day]})
+            retired = _with_loads(folder for day in dropped for folder in base.folders[day])
+            self._own.remove(retired - self._state().live_folders())
 
     def _write(self, rows: DataFrame, regroup: bool) -> dict[str, list[str]]:
         load = self._new_load()
         rows = rows.select(*self.schema.names)
-        if regroup:
+        # Only adaptive execution splits a large day. Without it, regrouping would send each day through one task.
+        if regroup and rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
             rows = rows.hint("rebalance", self.day_column)
         rows.write.partitionBy(self.day_column).parquet(self._uri(load))
         folders = self._root.find(f"{load}/{self.day_column}=*")
-        self._own.paths.update(folders)
+        self._own.paths.update([load, *folders])
         return {date.fromisoformat(folder.rpartition("=")[2]).isoformat(): [folder] for folder in folders}
 
 
@@ -194,5 +196,9 @@ class Snapshot(Table):
         self._commit(base, {"current": [load]}, batch)
 
 
+def _with_loads(folders: Iterable[str]) -> set[str]:
+    return {path for folder in folders for path in (folder, folder.partition("/")[0])}
+
+
 def _keys(days: Iterable[date]) -> set[str]:
     return {day.isoformat() for day in days}

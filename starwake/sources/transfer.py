@@ -12,6 +12,8 @@ from collections.abc import Iterator
 
 from pyarrow import fs
 
+NO_SUCH_FILE = "the source has no such file"
+
 _CHUNK_BYTES = 1 << 16
 _ATTEMPTS = 3
 _RETRY_SECONDS = 1.0
@@ -82,8 +84,8 @@ def copy_file(source: str, target: str) -> str | None:
         try:
             _copy_once(source, target)
             return None
-        except SourceLacksFile as failure:
-            return str(failure)
+        except SourceLacksFile:
+            return NO_SUCH_FILE
         except SourceFailure as failure:
             reason = str(failure)
     return reason

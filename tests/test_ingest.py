@@ -131,13 +131,38 @@ def test_a_rerun_after_a_stop_gives_the_same_gold(spark, lake, source, commit):
     assert not list(Path(lake.root).glob("bronze/**/*.gz"))
 
 
-def test_a_rerun_uses_what_was_landed_if_the_source_has_gone(spark, lake, source, tmp_path):
+def test_a_rerun_uses_what_was_landed_if_the_source_no_longer_has_it(spark, lake, source, tmp_path):
     lake.bronze.land(source, [day(1)])
     landed = staged_files(lake)
-    ingest.ingest_yesterday(Lake(spark, lake.root), str(tmp_path / "nowhere"), as_of=day(2))
+    (tmp_path / "emptied").mkdir()
+    ingest.ingest_yesterday(Lake(spark, lake.root), str(tmp_path / "emptied"), as_of=day(2))
     assert (tuples(lake.gold.read()), staged_files(lake)) == (DAY_ONE, landed)
 
 
+def test_a_mistyped_source_does_not_empty_the_day(lake, source):
+    ingest.ingest_yesterday(lake, source, as_of=day(2))
+    with pytest.raises(bronze.SourceUnreachable, match="does not exist"):
+        ingest.ingest_yesterday(lake, f"{source}-typo", as_of=day(2))
+    assert tuples(lake.gold.read()) == DAY_ONE
+
+
+def test_an_outage_of_the_source_does_not_empty_the_day(lake, source, monkeypatch):
+    ingest.ingest_yesterday(lake, source, as_of=day(2))
+    monkeypatch.setattr(bronze, "copy_file", lambda origin, target: "timed out")
+    with pytest.raises(bronze.SourceUnreachable, match="timed out"):
+        ingest.ingest_yesterday(lake, source, as_of=day(2))
+    assert tuples(lake.gold.read()) == DAY_ONE
+
+
+def test_clearing_staging_spares_what_was_in_bronze_before(lake, source):
+    note = Path(lake.root, "bronze/year=2025/month=12/day=01/_note.txt")
+    note.parent.mkdir(parents=True)
+    note.write_text("not ours")
+    ingest.ingest_days(lake, source, day(1), day(3))
+    assert note.exists() and lake.bronze.days() == [day(1)]
+    assert staged_files(lake) == list(Path(lake.root).glob("silver/load=*")) == []
+
+
 def test_quarantine_forgets_the_faults_of_a_day_that_is_now_clean(spark, lake):
     def lines(*rows):
         return small_frame(spark, [(n, day(number), 0, text) for n, (number, text) in enumerate(rows)], schema)

@@ -65,7 +65,7 @@ def test_a_download_is_retried_until_it_is_whole(tmp_path, answers):
 
 def test_an_absent_file_is_not_asked_for_twice(tmp_path, answers):
     answers += [404, Response(PACKED)]
-    assert "404" in transfer.copy_file(URL, str(tmp_path / "new" / "hour.gz"))
+    assert transfer.copy_file(URL, str(tmp_path / "new" / "hour.gz")) == transfer.NO_SUCH_FILE
     assert list(tmp_path.iterdir()) == []
 
 
