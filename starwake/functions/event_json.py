@@ -1,7 +1,9 @@
-"""Strict reading of one JSON event.
+"""Strict reading of one JSON event: its ``type``, ``repo.id``, ``repo.name``, ``actor.id`` and ``created_at``.
 
-Left to itself, ``from_json`` cannot tell an absent key from a null, turns numbers into strings and ignores text
-after the object. Reading the leaves as variants settles the first two, and an envelope around the line the third.
+Left to itself, ``from_json`` ignores text after the object, cannot tell an absent key from a null, and turns numbers
+into strings. An envelope around the line settles the first. Reading the values as variants settles the other two, but
+at twice the cost, so that is left for the few lines on which a plain read is in doubt. Either way, the last of a
+repeated key counts, and payloads are checked for syntax but never built.
 """
 
 import secrets
@@ -9,18 +11,24 @@ import secrets
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starwake.functions.general import any_of
+
 # A key that no line can know, so that none can close the envelope early and pass for a whole object.
 _SEAL = f"seal_{secrets.token_hex(8)}"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
+# Text that a plain read may have made from an array, an object, a number or a Boolean.
+_MAYBE_NO_STRING = r"\A([\[{]|([-+.\deE]+|true|false)\z)"
+
 
-def _event_schema(repo: str, actor: str) -> str:
-    return f"struct<type variant, repo {repo}, actor {actor}, created_at variant, {_SEAL} boolean>"
+def _event_schema(text: str, repo: str, actor: str) -> str:
+    return f"struct<type {text}, repo {repo}, actor {actor}, created_at {text}, {_SEAL} boolean>"
 
 
-_NESTED = _event_schema("struct<id variant, name variant>", "struct<id variant>")
-_ANY_SHAPE = _event_schema("variant", "variant")
+_PLAIN = _event_schema("string", "struct<id long, name string>", "struct<id long>")
+_VARIANT_VALUES = _event_schema("variant", "struct<id variant, name variant>", "struct<id variant>")
+_ANY_SHAPE = _event_schema("variant", "variant", "variant")
 
 
 def _sole_object(line: Column, schema: str) -> Column:
@@ -30,14 +38,24 @@ def _sole_object(line: Column, schema: str) -> Column:
     return F.when(parsed["corrupt"].isNull() & F.get(items, 1)[_SEAL], F.get(items, 0))
 
 
-def event_fields(line: Column) -> Column:
-    """A struct of ``type``, ``repo.id``, ``repo.name``, ``actor.id`` and ``created_at``, each a variant.
+def plain_fields(line: Column) -> Column:
+    """The fields as a struct of longs and strings; null if the line does not fit that form."""
+    return _sole_object(line, _PLAIN)
+
+
+def in_doubt(plain: Column) -> Column:
+    """Whether ``plain_fields`` leaves open that a key was absent or a value of another type."""
+    ids = [plain["repo"]["id"], plain["actor"]["id"]]
+    texts = [plain["type"], plain["repo"]["name"], plain["created_at"]]
+    return any_of(value.isNull() for value in ids + texts) | any_of(text.rlike(_MAYBE_NO_STRING) for text in texts)
+
+
+def variant_fields(line: Column) -> Column:
+    """The fields as a struct of variants, each null if its key is absent; null unless the line is one JSON object.
 
-    The struct is null unless the line is exactly one standard JSON object, and a field is null if its key is absent.
-    Of a repeated key the last counts. Payloads are checked for syntax but never built. Only a line that fails the
-    nested schema is read again, to tell a ``repo`` or ``actor`` of the wrong shape from broken JSON.
+    The second read tells a ``repo`` or ``actor`` of the wrong shape from broken JSON.
     """
-    return F.coalesce(_sole_object(line, _NESTED), _sole_object(line, _ANY_SHAPE).try_cast(_NESTED))
+    return F.coalesce(_sole_object(line, _VARIANT_VALUES), _sole_object(line, _ANY_SHAPE).try_cast(_VARIANT_VALUES))
 
 
 def holds(value: Column, *kinds: str) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwake.functions.dates import event_time
-from starwake.functions.event_json import event_fields, holds
+from starwake.functions.event_json import holds, in_doubt, plain_fields, variant_fields
 from starwake.functions.general import any_of
 from starwake.rules import KEPT_TYPES
 from starwake.session import checkpoint
@@ -18,39 +18,48 @@ def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add ``event``, the fields of ``raw_line``, and ``event_type``, which is null unless the type is a string."""
-    parsed, kind = _computed_once(lines, "event", event_fields(F.col("raw_line"))), F.col("event.type")
-    return _computed_once(parsed, "event_type", F.when(holds(kind, "STRING"), kind.cast("string")))
+def _parsed(lines: DataFrame) -> DataFrame:
+    """Add the fields, as ``plain`` or else as ``variants``, and ``event_type``, null unless the type is a string."""
+    line, kind = F.col("raw_line"), F.col("variants.type")
+    read = lines.withColumn("plain", plain_fields(line))
+    read = _computed_once(read, "plain", F.when(~in_doubt(F.col("plain")), F.col("plain")))
+    read = _computed_once(read, "variants", F.when(F.isnull("plain"), variant_fields(line)))
+    return read.withColumn("event_type", F.coalesce("plain.type", F.when(holds(kind, "STRING"), kind.cast("string"))))
 
 
 def _with_verdict(lines: DataFrame) -> DataFrame:
     """The non-empty lines, parsed, with ``kept`` and with the ``reason`` why a line is faulty, if it is."""
     wanted = F.col("event_type").isin(*KEPT_TYPES)
+    values = [(F.col(f"variants.{path}"), kind) for path, kind in _REQUIRED.items()]
     reason = (
-        F.when(F.col("event").isNull(), "not_object")
-        .when(F.col("event_type").isNull(), "no_type")
+        F.when(F.isnotnull("plain"), None)
+        .when(F.isnull("variants"), "not_object")
+        .when(F.isnull("event_type"), "no_type")
         .when(~wanted, None)
-        .when(any_of(F.isnull(f"event.{path}") for path in _REQUIRED), "missing_key")
-        .when(any_of(~holds(F.col(f"event.{path}"), kind, "VOID") for path, kind in _REQUIRED.items()), "wrong_type")
+        .when(any_of(value.isNull() for value, _ in values), "missing_key")
+        .when(any_of(~holds(value, kind, "VOID") for value, kind in values), "wrong_type")
     )
-    checked = parse_lines(lines.where(F.col("raw_line") != "")).withColumn("reason", reason)
+    checked = _parsed(lines.where(F.col("raw_line") != "")).withColumn("reason", reason)
     return checked.withColumn("kept", wanted & F.col("reason").isNull())
 
 
+def _value(path: str) -> Column:
+    return F.coalesce(f"plain.{path}", F.col(f"variants.{path}").try_cast(_REQUIRED[path]))
+
+
 def kept_events(lines: DataFrame) -> DataFrame:
     """Silver rows: the well-formed lines of a kept type, flattened, with ``line_id`` as ``event_seq``.
 
     An absent key drops its line while a null value stays null. An event keeps the day and hour of its file, whatever
     its own time says, and repeated events all stay.
     """
-    kept = _with_verdict(lines).where("kept").withColumn("time_text", F.col("event.created_at").try_cast("string"))
+    kept = _with_verdict(lines).where("kept")
     return kept.select(
         "event_type",
-        F.col("event.repo.id").try_cast("long").alias("repo_id"),
-        F.col("event.repo.name").try_cast("string").alias("repo_name"),
-        F.col("event.actor.id").try_cast("long").alias("actor_id"),
-        event_time(F.col("time_text")).alias("created_at"),
+        _value("repo.id").alias("repo_id"),
+        _value("repo.name").alias("repo_name"),
+        _value("actor.id").alias("actor_id"),
+        event_time(_value("created_at")).alias("created_at"),
         "archive_date",
         "archive_hour",
         F.col("line_id").alias("event_seq"),
@@ -74,7 +83,7 @@ def line_counts(lines: DataFrame) -> DataFrame:
 
 def type_mix(lines: DataFrame) -> DataFrame:
     """Per day and event type: lines, bytes, the share of the day's lines, and whether ingest keeps the type."""
-    typed = parse_lines(lines).where(F.col("event_type").isNotNull())
+    typed = _parsed(lines).where(F.col("event_type").isNotNull())
     mix = typed.groupBy("archive_date", "event_type").agg(
         F.count("*").alias("line_count"), F.sum(F.octet_length("raw_line")).alias("line_bytes")
     )

@@ -27,7 +27,9 @@ def repo_day_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REPO_DAY_EVENTS_SQL = """
 WITH latest AS (SELECT * FROM repo_events WHERE archive_date = (SELECT max(archive_date) FROM repo_events))
-SELECT * REPLACE (timezone('UTC', created_at) AS created_at) FROM latest
+SELECT event_seq, event_type, repo_id, repo_name, actor_id, timezone('UTC', created_at) AS created_at,
+       archive_date, archive_hour
+FROM latest
 WHERE repo_id = (SELECT repo_id FROM latest WHERE repo_id IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)
 """
 

@@ -2,8 +2,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from starwake.sources.lake import Lake
-
-pytest.register_assert_rewrite("tests.support")
+from tests.odd_tables import write_odd_tables
+from tests.support import data_dir
 
 
 @pytest.fixture(scope="session")
@@ -22,6 +22,12 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session", params=["exported", "odd"])
+def tables(request, tmp_path_factory):
+    """Two folders of tables in turn: exported ones, and small ones built from odd rows."""
+    return data_dir("sf0.01") if request.param == "exported" else write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"))

@@ -23,6 +23,8 @@ VERDICTS = {
     event_line(repo=None, name=None, actor=None, time=None): "kept",
     event_line(repo=2**63 - 1, actor=-(2**63)): "kept",
     event_line(time="unknown"): "kept",
+    event_line(name="1e5", time="true"): "kept",
+    event_line(name='{"full": "a/b"}', time=""): "kept",
     '{"type":"DeleteEvent",' + GOOD[1:]: "kept",
     '{"repo":5,' + GOOD[1:]: "kept",
     GOOD.replace('"repo": {', '"repo": {"id": "text", '): "kept",
@@ -64,7 +66,11 @@ VERDICTS = {
     event_line(repo=1.0): "wrong_type",
     event_line(actor=2**63): "wrong_type",
     event_line(actor=True): "wrong_type",
+    event_line(repo=""): "wrong_type",
     event_line(name=5): "wrong_type",
+    event_line(name=-1.5e-30): "wrong_type",
+    event_line(name=False): "wrong_type",
+    event_line(name=[]): "wrong_type",
     event_line(name={"full": "a/b"}): "wrong_type",
     event_line(time=1767225600): "wrong_type",
 }
@@ -159,7 +165,9 @@ def test_type_mix_counts_any_object_with_a_string_type(spark):
 
 
 @pytest.mark.parametrize("operator", [kept_events, faulty_lines, line_counts])
-def test_lines_are_parsed_in_one_step_and_without_python(spark, operator):
+def test_parsing_is_not_copied_into_filters_and_needs_no_python(spark, operator):
     plan = plan_of(operator(lines_of(spark, [GOOD]).repartition(2).checkpoint()))
-    assert sum("from_json" in step for step in plan.splitlines()) == 1
+    in_doubt, every_line = (step.lstrip(" +-") for step in plan.splitlines() if "from_json" in step)
+    assert every_line.startswith("Project") and "Variant" not in every_line
+    assert in_doubt.startswith("Project") and "CASE WHEN isnull(plain" in in_doubt
     assert "Python" not in plan

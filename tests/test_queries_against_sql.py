@@ -6,7 +6,7 @@ import pkgutil
 import pytest
 
 import starwake.queries
-from tests.support import assert_matches_sql, data_dir
+from tests.support import assert_matches_sql
 
 
 def _queries_with_sql():
@@ -19,6 +19,5 @@ def _queries_with_sql():
 
 
 @pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
-def test_query_matches_its_sql(spark, query, sql):
-    folder = data_dir("sf0.01")
-    assert_matches_sql(query(spark, folder), folder, sql)
+def test_query_matches_its_sql(spark, tables, query, sql):
+    assert_matches_sql(query(spark, tables), tables, sql)
