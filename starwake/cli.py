@@ -20,7 +20,7 @@ from starwake.rules import FLAG_THRESHOLD, LABELS, RETENTION_DAYS, SEED
 from starwake.session import build_session
 from starwake.sources.bronze import SourceUnreachable
 from starwake.sources.lake import Lake
-from starwake.streaming.feeds import drain
+from starwake.streaming.feeds import Inbox, drain
 from starwake.streaming.ingest import gold_stream, star_window_stream
 from starwake.streaming.momentum import feature_stream, label_stream
 from starwake.streaming.scoring import alert_stream, score_stream
@@ -58,6 +58,7 @@ _OPTIONS = {
     "--as-of": _DAY | {"help": "the day on which the job runs; default: today in UTC"},
     "--source": {"required": True, "help": "the folder or HTTP address that serves the hourly files"},
     "--input": {"required": True, "help": "the folder to read"},
+    "--output": {"required": True, "help": "the folder to write to"},
     "--keep-days": {"type": int, "default": RETENTION_DAYS},
     "--seed": {"type": int, "default": SEED},
     "--keep-evidence": _FLAG | {"help": "store faulty lines and reach summaries before staging is cleared"},
@@ -247,13 +248,21 @@ def _predict(lake: Lake, args: _Arguments) -> None:
 @_command("show", "--view", "--sort-by", "--stars", "--forks", "--threshold")
 def _show(lake: Lake, args: _Arguments) -> DataFrame:
     """Show the headline counts or a top list from the published predictions."""
-    predictions, filters = lake.predictions.read(), serving.Filters(*args.stars, *args.forks, args.threshold)
+    predictions = lake.predictions.read()
+    filters = serving.Filters(*args.stars, *args.forks, args.threshold)
     if args.view == "viral":
         return serving.viral_list(predictions, filters, args.sort_by)
     views = {"counts": serving.headline_counts, "trending": serving.trending_list, "hot": serving.hot_list}
     return views[args.view](predictions, filters)
 
 
+@_command("deliver", "first", "last", "--output")
+def _deliver(lake: Lake, args: _Arguments) -> None:
+    """Hand whole gold days to the features and labels streams, which read them with --input 'OUTPUT/from-*'."""
+    days = day_range(args.first, args.last)
+    Inbox(lake.spark, args.output).deliver(lake.gold.read(days), days)
+
+
 @_command("stream", "stream", "--input", "--follow")
 def _stream(lake: Lake, args: _Arguments) -> None:
     """Keep a table current from a folder in which Parquet files arrive."""

@@ -15,6 +15,7 @@ from starwake.ml.neighbours import NeighbourVote
 from starwake.ml.network_training import train_network
 from starwake.ml.scaling import Scaler
 from starwake.operators.sampling import balanced_weight, fixed_weight
+from starwake.session import checkpoint
 
 TREES = 100
 _MOST_LEAVES = 1_000
@@ -67,7 +68,7 @@ def mllib_input(rows: DataFrame, label: str, scaler: Scaler, weight: Column) ->
 def train_mllib(estimator: Estimator, examples: Examples, scaler: Scaler, weight: Column) -> MllibClassifier:
     """Fit any MLlib classifier that gives probabilities and accepts row weights."""
     examples.require_rows()
-    rows = mllib_input(examples.rows, examples.label, scaler, weight)
+    rows = checkpoint(mllib_input(examples.rows, examples.label, scaler, weight))
     return MllibClassifier(scaler, estimator.fit(rows, {estimator.weightCol: "weight"}))
 
 
@@ -92,7 +93,7 @@ def train_forest(examples: Examples, scaler: Scaler, trees: int = TREES) -> Mlli
     Fully grown trees would grow with the data, and the forest is sent to every task, so the leaves are bounded.
     """
     forest = RandomForestClassifier(
-        numTrees=trees, maxDepth=30, minWeightFractionPerNode=1 / _MOST_LEAVES, seed=examples.seed
+        numTrees=trees, maxDepth=30, minWeightFractionPerNode=1 / _MOST_LEAVES, cacheNodeIds=True, seed=examples.seed
     )
     return train_mllib(forest, examples, scaler, _balanced(examples))
 

@@ -32,7 +32,8 @@ class Examples:
         """Shuffle ``rows`` into an order that depends only on their keys and the seed, so that fits repeat."""
         chosen = checkpoint(rows.select(*ROW_KEY, *FEATURES, label))
         sizes = class_sizes(chosen, label)
-        count, cores = sum(sizes.values()), rows.sparkSession.sparkContext.defaultParallelism
+        count = sum(sizes.values())
+        cores = rows.sparkSession.sparkContext.defaultParallelism
         shards = max(2, min(cores, count // _FEWEST_ROWS_PER_TASK), math.ceil(count / _MOST_ROWS_PER_TASK))
         order = ticket("shuffle", seed)
         dealt = checkpoint(chosen.repartition(shards, order).sortWithinPartitions(order))

@@ -89,8 +89,10 @@ def nearest(points: np.ndarray, queries: np.ndarray, count: int, radii: np.ndarr
     Points beyond a query's radius need not be found. Places that stay unfilled have an infinite distance.
     """
     tree = grow(points, _POINTS_PER_LEAF, count)
-    members, home = dict(by_leaf(tree, points)), leaf_of(tree, queries)
-    distances, found = np.full((len(queries), count), np.inf), np.zeros((len(queries), count), int)
+    members = dict(by_leaf(tree, points))
+    home = leaf_of(tree, queries)
+    distances = np.full((len(queries), count), np.inf)
+    found = np.zeros((len(queries), count), int)
 
     def compare(leaf: int, visitors: np.ndarray) -> None:
         for start in range(0, len(visitors), _QUERIES_PER_STEP):
@@ -99,7 +101,8 @@ def nearest(points: np.ndarray, queries: np.ndarray, count: int, radii: np.ndarr
             lengths = np.hstack([distances[rows], np.sqrt(np.einsum("qpi,qpi->qp", offsets, offsets))])
             indices = np.hstack([found[rows], np.tile(members[leaf], (len(rows), 1))])
             best = np.argsort(lengths, axis=1, kind="stable")[:, :count]
-            distances[rows], found[rows] = np.take_along_axis(lengths, best, 1), np.take_along_axis(indices, best, 1)
+            distances[rows] = np.take_along_axis(lengths, best, 1)
+            found[rows] = np.take_along_axis(indices, best, 1)
             reach[rows] = np.minimum(reach[rows], distances[rows, -1])
 
     reach = radii.copy()

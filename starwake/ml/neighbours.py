@@ -1,4 +1,4 @@
-"""An exact nearest-neighbour join in which neither table is broadcast and no row meets all others.
+"""An exact nearest-neighbour join in which no row is compared with all others.
 
 1. Most rows share their features with others, so each distinct point is searched once, and of the labelled rows at
    one point only as many take part as a search can return.
@@ -50,6 +50,7 @@ def _matches_type(known: DataFrame) -> str:
 
 
 def _plan_cells(known: DataFrame, size: int, count: int, block_rows: int) -> Cut | int:
+    """Cells of about half a block each. The sample only places their borders; every point is searched."""
     cores = known.sparkSession.sparkContext.defaultParallelism
     cells = min(max(2 * size // block_rows, min(cores, size // _FEWEST_ROWS_PER_CELL), 2), _MOST_CELLS)
     wanted = cells * _SAMPLED_PER_CELL

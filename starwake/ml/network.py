@@ -71,7 +71,8 @@ def chosen_probability(networks: Sequence[Network], choice: Column) -> Column:
     @F.arrow_udf("double")
     def network_probability(*columns: pa.Array) -> pa.Array:
         chosen, *features = (column.to_numpy(zero_copy_only=False) for column in columns)
-        matrix, scores = np.column_stack(features), np.full(len(chosen), np.nan)
+        matrix = np.column_stack(features)
+        scores = np.full(len(chosen), np.nan)
         for index, network in enumerate(weights):
             own = chosen == index
             scores[own] = _forward(matrix[own], *network)

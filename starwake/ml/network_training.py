@@ -2,14 +2,15 @@
 
 MLlib's perceptron has sigmoid units, so it cannot produce the rectified networks that the registry stores. Here every
 shard of the examples runs mini-batch Adam (Kingma and Ba, 2015) from the same weights for a stretch of epochs, and
-Spark then averages the shards' weights (local SGD; Stich, 2019). The examples stay on the executors, and a fit takes
-about ten jobs instead of one for each iteration.
+Spark then averages the shards' weights (local SGD; Stich, 2019). The examples stay on the executors, and a job
+stands for hundreds of gradient steps instead of one.
 """
 
 import logging
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,11 @@ from starwake.session import cached
 
 log = logging.getLogger(__name__)
 
+# Adam's usual constants: how fast its two running moments forget, and a guard against dividing by zero.
+_MEAN_DECAY = 0.9
+_SQUARE_DECAY = 0.999
+_EPSILON = 1e-8
+
 
 @dataclass(frozen=True)
 class NetworkSettings:
@@ -42,6 +48,36 @@ class NetworkSettings:
     patience: int = 2
 
 
+class _Adam(NamedTuple):
+    """All weights as one vector, with the running mean and mean square of their gradients."""
+
+    weights: np.ndarray
+    mean: np.ndarray
+    square: np.ndarray
+    steps: float
+
+    @classmethod
+    def start(cls, inputs: int, units: int, seed: int) -> "_Adam":
+        """Glorot-uniform weights that have taken no step yet."""
+        bounds = np.sqrt(6 / np.repeat([inputs + units, units + 1], [(inputs + 1) * units, units + 1]))
+        weights = np.random.default_rng(seed).uniform(-bounds, bounds)
+        return cls(weights, np.zeros_like(weights), np.zeros_like(weights), 0)
+
+    @classmethod
+    def from_vector(cls, vector: np.ndarray) -> "_Adam":
+        return cls(*np.split(vector[:-1], 3), vector[-1])
+
+    def to_vector(self) -> np.ndarray:
+        return np.hstack(self)
+
+    def step(self, gradient: np.ndarray, rate: float) -> "_Adam":
+        steps = self.steps + 1
+        mean = _MEAN_DECAY * self.mean + (1 - _MEAN_DECAY) * gradient
+        square = _SQUARE_DECAY * self.square + (1 - _SQUARE_DECAY) * gradient**2
+        direction = (mean / (1 - _MEAN_DECAY**steps)) / (np.sqrt(square / (1 - _SQUARE_DECAY**steps)) + _EPSILON)
+        return _Adam(self.weights - rate * direction, mean, square, steps)
+
+
 def _layers(weights: np.ndarray, inputs: int) -> Layers:
     rows = weights[:-1].reshape(inputs + 2, -1)
     return Layers(rows[:inputs], rows[inputs], rows[inputs + 1], float(weights[-1]))
@@ -68,38 +104,54 @@ def _gradient(weights: np.ndarray, points: np.ndarray, labels: np.ndarray) -> np
 
 
 def _run_stretch(
-    shards: DataFrame, state: np.ndarray, epochs: int, rate: float, settings: NetworkSettings, seed: list[int]
-) -> tuple[float, np.ndarray]:
-    """The loss at ``state``, and the shards' average state ``epochs`` later.
+    shards: DataFrame, start: _Adam, epochs: int, settings: NetworkSettings, seed: list[int]
+) -> tuple[float, _Adam]:
+    """The loss of all examples at ``start``, and the shards' average state ``epochs`` later."""
 
-    A state is the number of steps taken so far, then the weights and Adam's two running moments.
-    """
-
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = list(batches)
         if not batches:
             return
         shard = pa.Table.from_batches(batches)
-        points, labels = as_matrix(shard["point"]), shard["label"].to_numpy()
+        points = as_matrix(shard["point"])
+        labels = shard["label"].to_numpy()
         random = np.random.default_rng([*seed, TaskContext.get().partitionId()])
-        steps, (weights, mean, square) = state[0], np.split(state[1:].copy(), 3)
-        loss = _mean_loss(weights, points, labels)
+        state = start
         for _ in range(epochs):
-            for batch in np.array_split(random.permutation(len(labels)), math.ceil(len(labels) / settings.batch_rows)):
-                gradient = _gradient(weights, points[batch], labels[batch]) + settings.weight_decay * weights
-                steps += 1
-                mean += 0.1 * (gradient - mean)
-                square += 0.001 * (gradient**2 - square)
-                weights -= rate * (mean / (1 - 0.9**steps)) / (np.sqrt(square / (1 - 0.999**steps)) + 1e-8)
-        values = np.concatenate([[loss, steps], weights, mean, square])
-        yield pa.record_batch(
-            {"slot": np.arange(len(values)), "value": values, "share": np.full(len(values), len(labels))}
-        )
-
-    trained = shards.mapInArrow(train, "slot long, value double, share long")
-    averages = trained.groupBy("slot").agg(F.sum(F.col("value") * F.col("share")) / F.sum("share")).collect()
-    loss, *averaged = (value for _, value in sorted(averages))
-    return loss, np.array(averaged)
+            for batch in np.array_split(random.permutation(len(shard)), math.ceil(len(shard) / settings.batch_rows)):
+                gradient = _gradient(state.weights, points[batch], labels[batch])
+                state = state.step(gradient + settings.weight_decay * state.weights, settings.learning_rate)
+        values = np.append(state.to_vector(), _mean_loss(start.weights, points, labels))
+        slots = np.arange(len(values))
+        yield pa.record_batch({"slot": slots, "value": values, "row_count": np.full_like(slots, len(shard))})
+
+    trained = shards.mapInArrow(train_shard, "slot long, value double, row_count long")
+    averages = trained.groupBy("slot").agg(F.sum(F.col("value") * F.col("row_count")) / F.sum("row_count"))
+    *vector, loss = (value for _, value in sorted(averages.collect()))
+    return loss, _Adam.from_vector(np.array(vector))
+
+
+def _optimise(shards: DataFrame, examples: Examples, inputs: int, settings: NetworkSettings) -> Layers:
+    """Run stretches until the loss stalls or the iterations are used up, and return the best weights seen."""
+    steps_per_epoch = math.ceil(examples.count / examples.shards / settings.batch_rows)
+    stretch = min(max(settings.steps_per_stretch // steps_per_epoch, 1), settings.longest_stretch)
+    state = best = _Adam.start(inputs, settings.hidden_units, examples.seed)
+    best_loss = math.inf
+    stalls = 0
+    # The last stretch has no epochs: it only measures the loss of the final weights.
+    for done in [*range(0, settings.max_iterations, stretch), settings.max_iterations]:
+        epochs = min(stretch, settings.max_iterations - done)
+        loss, advanced = _run_stretch(shards, state, epochs, settings, [examples.seed, done])
+        if loss > best_loss - settings.tolerance:
+            stalls += 1
+            settings = replace(settings, learning_rate=settings.learning_rate / 2)
+        if loss < best_loss:
+            best, best_loss = state, loss
+        if stalls >= settings.patience:
+            break
+        state = advanced
+    log.info("%s network: loss %.4f on %d rows after %d iterations", examples.label, best_loss, examples.count, done)
+    return _layers(best.weights, inputs)
 
 
 def _magnifier(examples: Examples, scaler: Scaler) -> tuple[np.ndarray, np.ndarray]:
@@ -115,34 +167,13 @@ def _magnifier(examples: Examples, scaler: Scaler) -> tuple[np.ndarray, np.ndarr
     return middle, 1 / np.where(high > low, np.minimum(high - low, 1), 1)
 
 
-def _initial_state(inputs: int, units: int, seed: int) -> np.ndarray:
-    """No steps yet, Glorot-uniform weights and empty moments."""
-    bounds = np.sqrt(6 / np.repeat([inputs + units, units + 1], [(inputs + 1) * units, units + 1]))
-    return np.concatenate([[0], np.random.default_rng(seed).uniform(-bounds, bounds), np.zeros(2 * len(bounds))])
-
-
 def train_network(examples: Examples, scaler: Scaler, settings: NetworkSettings = NetworkSettings()) -> Network:
-    """Fit a network on the scaled examples by log loss, and keep the weights with the lowest loss."""
+    """Fit a network on the scaled examples by log loss."""
     examples.require_rows()
     centres, gains = _magnifier(examples, scaler)
-    magnified = zip(scaler.columns().values(), centres.tolist(), gains.tolist())
-    point = F.array(*((x - centre) * gain for x, centre, gain in magnified))
-    state = best = _initial_state(len(centres), settings.hidden_units, examples.seed)
-    steps_per_epoch = math.ceil(examples.count / examples.shards / settings.batch_rows)
-    stretch = min(max(settings.steps_per_stretch // steps_per_epoch, 1), settings.longest_stretch)
-    best_loss, stalls = math.inf, 0
-    with cached(examples.rows.select(point.alias("point"), F.col(examples.label).alias("label"))) as shards:
-        # The last stretch has no epochs: it only measures the loss of the final weights.
-        for done in [*range(0, settings.max_iterations, stretch), settings.max_iterations]:
-            epochs, rate = min(stretch, settings.max_iterations - done), settings.learning_rate / 2**stalls
-            loss, advanced = _run_stretch(shards, state, epochs, rate, settings, [examples.seed, done])
-            stalls += loss > best_loss - settings.tolerance
-            if loss < best_loss:
-                best, best_loss = state, loss
-            if stalls >= settings.patience:
-                break
-            state = advanced
-    log.info("%s network: loss %.4f on %d rows after %d iterations", examples.label, best_loss, examples.count, done)
-    layers = _layers(np.split(best[1:], 3)[0], len(centres))
+    terms = zip(scaler.columns().values(), centres.tolist(), gains.tolist())
+    magnified = F.array(*((x - centre) * gain for x, centre, gain in terms))
+    with cached(examples.rows.select(magnified.alias("point"), F.col(examples.label).alias("label"))) as shards:
+        layers = _optimise(shards, examples, len(scaler.features), settings)
     weights = gains[:, None] * layers.hidden_weights
     return Network(scaler, layers._replace(hidden_weights=weights, hidden_bias=layers.hidden_bias - centres @ weights))

@@ -73,7 +73,8 @@ def calendar_report(gold: DataFrame) -> DataFrame:
     """Every day from gold's first to its last: its rows, its present neighbours and whether training can use it."""
     sizes = rows_per_day(gold)
     calendar = Calendar(sizes)
-    numbers, eligible = {day: number for number, day in enumerate(calendar.days, 1)}, set(calendar.eligible())
+    numbers = {day: number for number, day in enumerate(calendar.days, 1)}
+    eligible = set(calendar.eligible())
     span = day_range(calendar.days[0], calendar.days[-1]) if sizes else []
     report = small_frame(
         gold.sparkSession,

@@ -72,7 +72,8 @@ def variance_inflation(rows: DataFrame, features: Sequence[str] = FEATURES, cent
     def inflation(index: int) -> float | None:
         if not lengths[index]:
             return None
-        target, others = unit[:, index], np.delete(unit, index, axis=1)
+        target = unit[:, index]
+        others = np.delete(unit, index, axis=1)
         left_over = np.sum((target - others @ np.linalg.lstsq(others, target, rcond=1e-12)[0]) ** 2)
         return math.inf if left_over < _FULLY_EXPLAINED else max(float(1 / left_over), 1.0)
 

@@ -44,7 +44,8 @@ def class_report(counts: DataFrame) -> DataFrame:
     tp, fp, fn, tn = map(F.col, ("tp", "fp", "fn", "tn"))
     negatives, positives = tn + fp, tp + fn
     everyone = negatives + positives
-    zero, one = precision_recall_f1("tn", "fn", "fp"), precision_recall_f1()
+    zero = precision_recall_f1("tn", "fn", "fp")
+    one = precision_recall_f1()
     nothing = F.lit(None).cast("double")
     entries = {
         "0": (zero, negatives),
@@ -74,7 +75,8 @@ def metrics_by_threshold(
 
     Rows are counted once, under the highest percent that they reach, and the thresholds are summed from those counts.
     """
-    score, actual = F.col("score"), F.col(label) == 1
+    score = F.col("score")
+    actual = F.col(label) == 1
     # The product can land just beside a whole number (0.57 * 100 < 57), so check it against the thresholds themselves.
     near = F.floor(score * 100)
     reached = near + (score >= (near + 1) / 100).cast("int") - (score < near / 100).cast("int")

@@ -20,7 +20,8 @@ def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 def _parsed(lines: DataFrame) -> DataFrame:
     """Add the fields, as ``plain`` or else as ``variants``, and ``event_type``, null unless the type is a string."""
-    line, kind = F.col("raw_line"), F.col("variants.type")
+    line = F.col("raw_line")
+    kind = F.col("variants.type")
     read = lines.withColumn("plain", plain_fields(line))
     read = _computed_once(read, "plain", F.when(~in_doubt(F.col("plain")), F.col("plain")))
     read = _computed_once(read, "variants", F.when(F.isnull("plain"), variant_fields(line)))

@@ -16,7 +16,8 @@ from starwake.session import small_frame
 
 def label_profile(rows: DataFrame) -> DataFrame:
     """One row: how large the table is, how rare each label is, and how many rows show no stars or no activity."""
-    viral, trending = F.col("viral") == 1, F.col("trending") == 1
+    viral = F.col("viral") == 1
+    trending = F.col("trending") == 1
     return rows.agg(
         F.count("*").alias("row_count"),
         F.count_if(viral).alias("viral_rows"),

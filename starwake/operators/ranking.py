@@ -25,7 +25,8 @@ def ranking_metrics(rows: DataFrame, label: str, scores: Mapping[str, str]) -> D
     steps = _per_score(rows, label, scores)
     running = {"rows_so_far": "row_count", "positives_so_far": "positives"}
     curve = with_running_totals(steps, ["model"], [F.desc("score")], running)
-    positives, negatives = F.col("positives"), F.col("row_count") - F.col("positives")
+    positives = F.col("positives")
+    negatives = F.col("row_count") - F.col("positives")
     terms = curve.select(
         "model",
         positives,

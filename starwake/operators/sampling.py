@@ -45,7 +45,8 @@ def _histogram(draws: DataFrame, hidden_bits: int) -> dict[int, list[tuple[int,
 
 def _winners(rows: DataFrame, tickets: Column, stratum: Column, quotas: Callable[[_Sizes], _Sizes]) -> Column:
     """A condition that holds for the lowest tickets of each stratum. ``quotas`` says how many, given the sizes."""
-    draws, hidden_bits = rows.select(stratum.alias("stratum"), tickets.alias("ticket")), 64 - HISTOGRAM_BITS
+    draws = rows.select(stratum.alias("stratum"), tickets.alias("ticket"))
+    hidden_bits = 64 - HISTOGRAM_BITS
     bins = _histogram(draws, hidden_bits)
     sizes = defaultdict(int, {group: sum(count for _, count in found) for group, found in bins.items()})
     lacking = {group: quota for group, quota in quotas(sizes).items() if quota > 0}
@@ -56,7 +57,8 @@ def _winners(rows: DataFrame, tickets: Column, stratum: Column, quotas: Callable
         for group in lacking:
             for prefix, count in bins[group]:
                 if count >= lacking[group]:
-                    edges[group], fullest = prefix, max(fullest, count)
+                    edges[group] = prefix
+                    fullest = max(fullest, count)
                     break
                 lacking[group] -= count
         if hidden_bits == 0:

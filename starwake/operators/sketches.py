@@ -77,7 +77,8 @@ def feature_quantiles(
     features: Sequence[str] = FEATURES,
 ) -> DataFrame:
     """Estimated percentiles of each feature within each class. Every estimate is a value that really occurs."""
-    fractions, accuracy = F.lit([percentile / 100 for percentile in percentiles]), round(1 / _RANK_ERROR)
+    fractions = F.lit([percentile / 100 for percentile in percentiles])
+    accuracy = round(1 / _RANK_ERROR)
     summaries = (
         F.struct(
             F.lit(name).alias("feature"),

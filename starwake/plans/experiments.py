@@ -50,7 +50,8 @@ def leaderboard(
     The fits run side by side, since each alone spends most of its time between short jobs. A ``SCALE_FREE`` model,
     by far the costliest kind, is fitted once and entered under all scalings.
     """
-    spark, split = labelled.sparkSession, Split.of(labelled, label, seed)
+    spark = labelled.sparkSession
+    split = Split.of(labelled, label, seed)
     test = checkpoint(split.test)
     scalers = {name: fit(split.examples.rows) for name, fit in SCALINGS.items()}
 

@@ -116,7 +116,8 @@ def finish_gold(lake: Lake) -> DataFrame:
 
     A day that gold has is 'kept' as it is: it can only have got there whole. Other silver days are 'built'.
     """
-    staged, finished = rows_per_day(lake.silver.read()), set(lake.gold.days())
+    staged = rows_per_day(lake.silver.read())
+    finished = set(lake.gold.days())
     unfinished = staged.keys() - finished
     if unfinished:
         lake.gold.replace(daily_counts(lake.silver.read(unfinished)))

@@ -40,7 +40,8 @@ def publish_predictions(
     input. Returns how many rows were scored and flagged. The previous snapshot stays if the day is absent or has no
     history, which is an error, or if the job stops.
     """
-    day, model = shift(as_of, -1), registry.latest("viral")
+    day = shift(as_of, -1)
+    model = registry.latest("viral")
     rows = registry.load(model).score(features_between(gold, day, day).drop("activity_score"), "viral_prob")
     if trending:
         rows = registry.load_latest("trending").score(rows, "trending_prob")
@@ -100,7 +101,8 @@ def compare_versions(labelled: DataFrame, registry: Registry, names: Sequence[st
 def version_disagreements(rows: DataFrame, registry: Registry, first: str, second: str) -> DataFrame:
     """The rows on which two models decide differently, with both probabilities and the name of the one that flags."""
     scored, _ = _score_with_each(rows, registry, [first, second])
-    by_first, by_second = flagged("prob_model1"), flagged("prob_model2")
+    by_first = flagged("prob_model1")
+    by_second = flagged("prob_model2")
     return scored.where(by_first != by_second).withColumn("flagged_by", F.when(by_first, first).otherwise(second))
 
 

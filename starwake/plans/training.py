@@ -136,7 +136,8 @@ def retrain(lake: Lake, as_of: date, seed: int = SEED) -> DataFrame:
     The network is saved as the version of ``as_of`` and as the unversioned model. Returns every labelled row with
     its split, its score and the held-out F1.
     """
-    split, name = _viral_split(lake.gold.read(), Calendar(lake.gold.days()), seed), version_name("viral", as_of)
+    split = _viral_split(lake.gold.read(), Calendar(lake.gold.days()), seed)
+    name = version_name("viral", as_of)
     save_network(lake.networks, fit_production_network(split.examples), name, "viral")
     saved = Registry(lake.networks.read()).load(name)
     f1 = _held_out_metrics(split, {name: saved}).first().f1

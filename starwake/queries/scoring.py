@@ -18,7 +18,8 @@ def _registry(spark: SparkSession, data_dir: str) -> Registry:
 
 
 def _publish_latest_day(spark: SparkSession, data_dir: str, trending: bool) -> DataFrame:
-    lake, gold = Lake.scratch(spark), read_table(spark, data_dir, "repo_days")
+    lake = Lake.scratch(spark)
+    gold = read_table(spark, data_dir, "repo_days")
     scoring.publish_predictions(lake, gold, _registry(spark, data_dir), day_after(days_of(gold)), trending=trending)
     return lake.predictions.read()
 
@@ -74,7 +75,8 @@ FROM ({common_sql.scored("training_rows", _LATEST_VIRAL)})
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classification reports of the unversioned and the newest viral model on the training table."""
-    rows, registry = read_table(spark, data_dir, "training_rows"), _registry(spark, data_dir)
+    rows = read_table(spark, data_dir, "training_rows")
+    registry = _registry(spark, data_dir)
     return scoring.compare_versions(rows, registry, ["viral", registry.latest("viral")])
 
 
@@ -84,7 +86,8 @@ MODEL_COMPARISON_SQL = common_sql.class_report(f"({common_sql.scored('training_r
 
 def model_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published repositories on which the unversioned and the newest viral model decide differently."""
-    rows, registry = read_table(spark, data_dir, "prediction_rows"), _registry(spark, data_dir)
+    rows = read_table(spark, data_dir, "prediction_rows")
+    registry = _registry(spark, data_dir)
     split = scoring.version_disagreements(rows, registry, "viral", registry.latest("viral"))
     return split.select("repo_id", "repo_name", "prob_model1", "prob_model2", "flagged_by")
 

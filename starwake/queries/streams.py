@@ -11,9 +11,10 @@ from starwake.ml.registry import Registry, save_network
 from starwake.queries import common_sql
 from starwake.queries.scoring import SCORE_TRAINING_ROWS_SQL
 from starwake.rules import FEATURES, ROW_KEY
+from starwake.session import scratch_folder
 from starwake.sources.dataset import read_table, stream_table
 from starwake.sources.lake import Lake
-from starwake.streaming.feeds import Replay, drain
+from starwake.streaming.feeds import Inbox, drain
 from starwake.streaming.ingest import gold_stream, silver_stream, star_window_stream
 from starwake.streaming.momentum import feature_stream, label_stream
 from starwake.streaming.scoring import alert_stream, score_stream
@@ -21,7 +22,8 @@ from starwake.streaming.scoring import alert_stream, score_stream
 
 def stream_silver_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse and filter the raw lines as a stream, and return the silver that it wrote."""
-    lake, lines = Lake.scratch(spark), stream_table(spark, data_dir, "archive_lines")
+    lake = Lake.scratch(spark)
+    lines = stream_table(spark, data_dir, "archive_lines")
     drain(silver_stream(lines, read_table(spark, data_dir, "archive_hours"), lake))
     silver = spark.read.schema(schemas.SILVER).parquet(lake.streamed_silver)
     return silver.select(F.col("event_seq").alias("line_id"), *schemas.SILVER.names).drop("event_seq")
@@ -58,9 +60,10 @@ GROUP BY 1, 2 HAVING count(*) >= 20
 
 
 def _replay_gold(spark: SparkSession, data_dir: str, stream: Callable[[DataFrame, Lake], DataStreamWriter]) -> Lake:
-    lake, replay = Lake.scratch(spark), Replay(read_table(spark, data_dir, "repo_days"))
-    for _ in replay.deliveries():
-        drain(stream(replay.stream, lake))
+    lake = Lake.scratch(spark)
+    inbox = Inbox(spark, scratch_folder(spark))
+    for _ in inbox.replay(read_table(spark, data_dir, "repo_days")):
+        drain(stream(inbox.stream(schemas.GOLD), lake))
     return lake
 
 
@@ -85,7 +88,8 @@ WHERE archive_date + 2 <= (SELECT max(archive_date) FROM repo_days)
 
 def stream_viral_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the feature rows as a stream with the newest viral model, and return one alert per flagged repository."""
-    lake, network = Lake.scratch(spark), Registry(read_table(spark, data_dir, "saved_models")).load_latest("viral")
+    lake = Lake.scratch(spark)
+    network = Registry(read_table(spark, data_dir, "saved_models")).load_latest("viral")
     drain(alert_stream(stream_table(spark, data_dir, "training_rows"), lake, network))
     return lake.alerts.read()
 
@@ -102,11 +106,13 @@ def stream_model_swap(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The days are shared evenly among the versions. Every row comes back once, with the version that scored it.
     """
-    lake, saved = Lake.scratch(spark), Registry(read_table(spark, data_dir, "saved_models"))
-    replay = Replay(read_table(spark, data_dir, "training_rows").select(*ROW_KEY, *FEATURES))
+    lake = Lake.scratch(spark)
+    saved = Registry(read_table(spark, data_dir, "saved_models"))
+    rows = read_table(spark, data_dir, "training_rows").select(*ROW_KEY, *FEATURES)
+    inbox = Inbox(spark, scratch_folder(spark))
     versions = saved.versions("viral")
-    deliveries = replay.deliveries(len(versions))
-    running = score_stream(replay.stream, lake).start()
+    deliveries = inbox.replay(rows, parts=len(versions))
+    running = score_stream(inbox.stream(rows.schema), lake).start()
     try:
         for name, network in zip(versions, saved.load_all(versions)):
             save_network(lake.networks, network, name)

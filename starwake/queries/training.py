@@ -91,7 +91,8 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five similar labelled rows for every scored repository, none more than 10% farther off than the exact ones."""
-    labelled, scored = _labelled(spark, data_dir), read_table(spark, data_dir, "prediction_rows")
+    labelled = _labelled(spark, data_dir)
+    scored = read_table(spark, data_dir, "prediction_rows")
     scaler = UNSCALED if labelled.isEmpty() else fit_minmax(labelled)
     found = with_neighbours(scored, labelled, scaler, carry=["viral"], slack=1.1)
     return found.select("repo_id", F.posexplode("neighbours").alias("index", "match")).selectExpr(

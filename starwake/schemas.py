@@ -17,8 +17,13 @@ from pyspark.sql.types import (
 
 from starwake.rules import BASELINES, COUNTS
 
-_DATE, _TIME, _TEXT = DateType(), TimestampType(), StringType()
-_INT, _LONG, _DOUBLE, _DOUBLES = IntegerType(), LongType(), DoubleType(), ArrayType(DoubleType())
+_DATE = DateType()
+_TIME = TimestampType()
+_TEXT = StringType()
+_INT = IntegerType()
+_LONG = LongType()
+_DOUBLE = DoubleType()
+_DOUBLES = ArrayType(DoubleType())
 
 
 def _schema(*inherited: StructField, **columns: DataType) -> StructType:

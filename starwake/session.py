@@ -44,7 +44,8 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _checkpoint_lock:
-        configured, current = spark.conf.get(_CHECKPOINT_SETTING, None), context.getCheckpointDir()
+        configured = spark.conf.get(_CHECKPOINT_SETTING, None)
+        current = context.getCheckpointDir()
         if configured:
             if not (current and current.startswith(Location(spark, configured).uri)):
                 context.setCheckpointDir(configured)

@@ -25,6 +25,7 @@ from starwake.sources.transfer import NO_SUCH_FILE, check_gzip, copy_file
 # Bounds on the unpacked size from which a file is too large for the task that unpacks it to parse it as well.
 _SMALLEST_SHARE_BYTES = 16 << 20
 _LARGEST_SHARE_BYTES = 1 << 30
+_TASKS_PER_SHARE = 4
 
 
 class SourceUnreachable(OSError):
@@ -73,7 +74,9 @@ class Bronze:
         An hour that fails does not stop the others, and keeps the copy that an earlier run may have landed. It is an
         error, though, if the folder does not exist or the address gives no usable answer at all.
         """
-        source, root, earlier_days = str(source).rstrip("/"), self._root.uri, set(self.days())
+        source = str(source).rstrip("/")
+        root = self._root.uri
+        earlier_days = set(self.days())
         if not source.startswith(("http://", "https://")):
             folder = Location(self.spark, source)
             if not folder.exists():
@@ -107,7 +110,7 @@ class Bronze:
         large = [file for file in readable if file.unpacked_bytes > share]
         scans = [self._scan(usual)] if usual else []
         if large:
-            tasks = math.ceil(4 * sum(file.unpacked_bytes for file in large) / share)
+            tasks = math.ceil(_TASKS_PER_SHARE * sum(file.unpacked_bytes for file in large) / share)
             scans.append(self._scan(large).repartition(tasks, "line_id"))
         return reduce(DataFrame.unionByName, scans) if scans else small_frame(self.spark, [], schemas.ARCHIVE_LINES)
 
@@ -120,7 +123,8 @@ class Bronze:
         self._own.remove({file.day_folder for file in files} | {file.bronze_path for file in files})
 
     def _visit(self, days: Sequence[date], fetch: Callable[[dict], str | None]) -> list[HourFile]:
-        root, outcome = self._root.uri, to_arrow_schema(StructType.fromDDL(_HOUR_FILE))
+        root = self._root.uri
+        outcome = to_arrow_schema(StructType.fromDDL(_HOUR_FILE))
 
         def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -142,7 +146,8 @@ class Bronze:
             F.lit(list(days))[F.floor(F.col("id") / 24).cast("int")].alias("archive_date"),
             (F.col("id") % 24).cast("int").alias("archive_hour"),
         )
-        day, hour = F.col("archive_date"), F.col("archive_hour")
+        day = F.col("archive_date")
+        hour = F.col("archive_hour")
         return hours.withColumns(
             {
                 "source_name": F.format_string("%s-%d.json.gz", day.cast("string"), hour),

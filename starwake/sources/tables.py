@@ -127,7 +127,8 @@ class DayTable(Table):
         a sliver of every day. Turn it off for rows that already come day by day.
         """
         base = self._state()
-        written, emptied = self._write(rows, regroup), _keys(days)
+        written = self._write(rows, regroup)
+        emptied = _keys(days)
         self._commit(base, {day: kept for day, kept in base.folders.items() if day not in emptied} | written, batch)
         return [date.fromisoformat(day) for day in written]
 

@@ -1,16 +1,17 @@
 """Feeding and running streams."""
 
 import math
-from collections.abc import Callable, Iterator
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 from datetime import date
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from starwake.days import days_of
 from starwake.functions.dates import on_days
-from starwake.session import scratch_folder
 from starwake.sources.files import Location
 from starwake.sources.lake import Lake
 from starwake.sources.tables import Batch, Table
@@ -42,20 +43,29 @@ def drain(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-class Replay:
-    """Plays a stored table into ``stream`` as whole days in date order, to bring a new stream up to the present."""
+class Inbox:
+    """A folder through which whole days reach a stream, even when each day consists of many files."""
 
-    def __init__(self, rows: DataFrame):
-        self._rows = rows
-        self._folder = Location(rows.sparkSession, scratch_folder(rows.sparkSession))
-        self.stream = rows.sparkSession.readStream.schema(rows.schema).parquet(f"{self._folder.uri}/delivered-*")
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._folder = Location(spark, path)
 
-    def deliveries(self, count: int = 3) -> Iterator[list[date]]:
-        """Deliver the table in up to ``count`` even parts, yielding the days of each once it can be read."""
-        days = days_of(self._rows)
-        bounds = [math.ceil(len(days) * part / count) for part in range(count + 1)]
+    def stream(self, schema: StructType) -> DataFrame:
+        """The delivered rows as a stream."""
+        return self._spark.readStream.schema(schema).parquet(f"{self._folder.uri}/from-*")
+
+    def deliver(self, rows: DataFrame, days: Sequence[date]) -> None:
+        """Let the rows of ``days`` appear all at once. Repeating a delivery does nothing."""
+        name = f"from-{min(days)}-to-{max(days)}"
+        draft = f"draft-{uuid.uuid4().hex}"
+        if not (self._folder / name).exists():
+            rows.where(on_days(days)).write.parquet((self._folder / draft).uri)
+            self._folder.rename_child(draft, name)
+
+    def replay(self, rows: DataFrame, parts: int = 3) -> Iterator[list[date]]:
+        """Deliver a table in date order, in up to ``parts`` even parts, and pause after each to yield its days."""
+        days = days_of(rows)
+        bounds = [math.ceil(len(days) * part / parts) for part in range(parts + 1)]
         for part in filter(None, (days[start:end] for start, end in pairwise(bounds))):
-            # Written under another name first, so that a running stream never lists a part of a day.
-            self._rows.where(on_days(part)).write.parquet(f"{self._folder.uri}/draft-{part[0]}")
-            self._folder.rename_child(f"draft-{part[0]}", f"delivered-{part[0]}")
+            self.deliver(rows, part)
             yield part

@@ -47,10 +47,12 @@ def label_stream(gold: DataFrame, lake: Lake, rule: LabelRule = LabelRule()) ->
             if not days:
                 return
             waiting.replace(arrived, batch=batch, regroup=len(days) > 1)
-        held, settled = waiting.days(), set(lake.labels.days())
+        held = waiting.days()
+        settled = set(lake.labels.days())
         last_due = shift(held[-1], -rule.horizon_days)
         due = [day for day in held if day <= last_due and day not in settled]
         lake.labels.replace(star_labels(waiting.read(), due, rule), batch=batch, regroup=len(due) > 1)
         waiting.drop(day for day in held if day <= shift(last_due, -LOOKBACK_DAYS))
+        waiting.sweep()
 
     return exactly_once(gold.select(*schemas.DAILY_STARS.names), lake, "labels", lake.labels, settle)

@@ -62,9 +62,12 @@ def test_gold_can_be_taken_over_from_dated_folders(spark, run, lake, tmp_path):
     assert tuples(lake.gold.read()) == tuples(counts)
 
 
-def test_a_stream_catches_up_and_stops(run, lake):
-    run(f"stream features --input {data_dir('sf0.001')}/repo_days*")
-    assert lake.features.days()[0] == day(1)
+def test_delivered_gold_days_reach_a_stream_once(spark, run, lake, tmp_path):
+    lake.gold.replace(gold_of(spark, {1: {1: 4, 2: 10}}))
+    for number in (1, 2, 2):
+        run(f"deliver {day(number)} {day(number)} --output {tmp_path}/inbox")
+        run(f"stream features --input {tmp_path}/inbox/from-*")
+    assert tuples(lake.features.read(), "archive_date", "star_velocity") == [(day(1), 4.0), (day(2), 2.0)]
 
 
 @pytest.mark.parametrize(

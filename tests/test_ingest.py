@@ -13,7 +13,7 @@ from starwake.session import small_frame
 from starwake.sources import bronze
 from starwake.sources.lake import Lake
 from starwake.sources.tables import Table
-from tests.support import Stopped, day, event_line, events_of, gold_of, stop_at, tuples, write_hour
+from tests.support import Stopped, day, event_line, events_of, gold_of, plan_of, stop_at, tuples, write_hour
 
 DAY_ONE = [(1, day(1), "owner/early", 3, 1, 0, 0, 0), (2, day(1), None, 0, 0, 0, 0, 0)]
 
@@ -58,6 +58,11 @@ def test_daily_counts_take_the_first_name_by_hour_and_then_sequence(spark, many_
     ]
 
 
+def test_events_are_reduced_before_the_only_shuffle(spark):
+    plan = plan_of(daily_counts(events_of(spark, [{}, {}])))
+    assert plan.count("Exchange") == 1 and "partial_count" in plan[plan.index("Exchange") :]
+
+
 def test_landing_copies_bytes_and_landing_again_adds_no_files(lake, source):
     ingest.land_hours(lake, source, day(1), day(1))
     write_hour(Path(source), day(1), 3, ["ü"])

@@ -5,7 +5,8 @@ from starwake.functions.display import one_decimal
 from starwake.operators import serving
 from starwake.operators.serving import Filters
 from starwake.session import small_frame
-from tests.support import tuples
+from starwake.sources.dataset import read_table
+from tests.support import data_dir, plan_of, tuples
 
 CHOICE = Filters(max_stars=50, max_forks=10, threshold=0.8)
 
@@ -51,6 +52,12 @@ def test_lists_apply_ranges_and_threshold_and_break_ties_by_id(predictions):
         serving.viral_list(predictions, sort_by="forks")
 
 
+def test_a_top_list_filters_in_the_scan_and_needs_no_shuffle(spark):
+    plan = plan_of(serving.viral_list(read_table(spark, data_dir("sf0.001"), "prediction_rows"), CHOICE))
+    assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
+    assert "PushedFilters: [IsNotNull" in plan and "avg_stars_7d" not in plan
+
+
 def test_a_snapshot_without_trending_scores(predictions):
     viral_only = predictions.drop("trending_prob")
     assert tuples(serving.headline_counts(viral_only), "viral_count", "trending_count", "hot_count") == [(4, 0, 0)]

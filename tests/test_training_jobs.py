@@ -1,6 +1,7 @@
 """The training jobs with their real settings, measured on rows that they did not train on."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pytest
@@ -13,9 +14,12 @@ from starwake.plans import experiments, training
 from starwake.queries import training as queries
 from starwake.rules import FEATURES, ROW_KEY
 from starwake.sources.dataset import read_table
+from starwake.sources.lake import Lake
 from starwake.sources.tables import Snapshot
 from tests.support import Stopped, constant_network, data_dir, day, gold_of, roc_auc, stop_at, tuples
 
+SINGLE_FITS = ("fit_logistic", "fit_random_forest", "fit_boosted_weighted", "fit_boosted_balanced")
+
 
 @pytest.fixture(scope="module")
 def labelled(spark):
@@ -54,20 +58,29 @@ def test_a_trained_network_is_saved_and_reported_on(lake, labelled, label, thres
     ]
 
 
-def test_saved_trending_trees_score_like_the_fitted_ones(spark, lake, labelled):
-    scored = training.train_and_save_trending_trees(lake, labelled).scored
+@pytest.fixture(scope="module")
+def full_fits(spark, labelled):
+    """The slow fits, started together because each mostly waits between short jobs, and the lake of the one saved."""
+    lake = Lake.scratch(spark)
+    with ThreadPoolExecutor() as pool:
+        fits = {name: pool.submit(getattr(queries, name), spark, data_dir("sf0.1")) for name in SINGLE_FITS}
+        fits["trending_trees"] = pool.submit(training.train_and_save_trending_trees, lake, labelled)
+    return fits, lake
+
+
+def test_saved_trending_trees_score_like_the_fitted_ones(spark, labelled, full_fits):
+    fits, lake = full_fits
+    scored = fits["trending_trees"].result().scored
     assert_sound(scored, labelled, "trending")
     reloaded = MllibClassifier.load(spark, lake.trending_trees.folder())
     assert reloaded.model.getNumTrees == 100
     assert tuples(reloaded.score(labelled, "again"), *ROW_KEY, "again") == tuples(scored, *ROW_KEY, "trending_prob")
 
 
-@pytest.mark.parametrize(
-    "query",
-    [queries.fit_logistic, queries.fit_random_forest, queries.fit_boosted_weighted, queries.fit_boosted_balanced],
-)
-def test_single_fits(spark, labelled, query):
-    rows = assert_sound(query(spark, data_dir("sf0.1")), labelled, "viral")
+@pytest.mark.parametrize("name", SINGLE_FITS)
+def test_single_fits(labelled, full_fits, name):
+    fits, _ = full_fits
+    rows = assert_sound(fits[name].result(), labelled, "viral")
     assert (rows.viral_pred == (rows.viral_prob > 0.5)).all()
 
 
