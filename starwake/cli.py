@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -65,6 +66,7 @@ _OPTIONS = {
     "--trending": _FLAG | {"help": "score with the trending model too"},
     "--stored-features": _FLAG | {"help": "label the features table instead of computing features from gold"},
     "--if-better": _FLAG | {"help": "save the new model only if it beats the current one, and expire nothing"},
+    "--cards": _FLAG | {"help": "show links and formatted figures instead of raw values"},
     "--follow": _FLAG | {"help": "keep running instead of stopping once caught up"},
     "--view": {"choices": ("counts", "viral", "trending", "hot"), "default": "viral"},
     "--sort-by": {"choices": serving.VIRAL_SORT_COLUMNS, "default": "viral_prob"},
@@ -245,15 +247,20 @@ def _predict(lake: Lake, args: _Arguments) -> None:
     scoring.predict_yesterday(lake, args.as_of, args.trending)
 
 
-@_command("show", "--view", "--sort-by", "--stars", "--forks", "--threshold")
+@_command("show", "--view", "--sort-by", "--stars", "--forks", "--threshold", "--cards")
 def _show(lake: Lake, args: _Arguments) -> DataFrame:
     """Show the headline counts or a top list from the published predictions."""
     predictions = lake.predictions.read()
     filters = serving.Filters(*args.stars, *args.forks, args.threshold)
-    if args.view == "viral":
-        return serving.viral_list(predictions, filters, args.sort_by)
-    views = {"counts": serving.headline_counts, "trending": serving.trending_list, "hot": serving.hot_list}
-    return views[args.view](predictions, filters)
+    if args.view == "counts":
+        return serving.headline_counts(predictions, filters)
+    lists = {
+        "viral": partial(serving.viral_list, sort_by=args.sort_by),
+        "trending": serving.trending_list,
+        "hot": serving.hot_list,
+    }
+    listed = lists[args.view](predictions, filters)
+    return serving.cards(listed, "rank") if args.cards else listed
 
 
 @_command("deliver", "first", "last", "--output")

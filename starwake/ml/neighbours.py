@@ -35,10 +35,16 @@ _MOST_CELLS = 8_192
 _SAMPLED_PER_CELL = 32
 _FEWEST_ROWS_PER_CELL = 200
 
+# Spark sorts points much faster when a hash leads the key.
+_POINT_KEY = ("point_hash", "point")
+
+
+def _keyed(points: DataFrame) -> DataFrame:
+    return points.withColumn("point_hash", F.xxhash64("point"))
+
 
 def _known_points(labelled: DataFrame, scaler: Scaler, carry: Sequence[str], count: int) -> DataFrame:
     """At most ``count`` labelled rows for each point, drawn at random so that a crowded point votes without bias."""
-    # Spark sorts much faster when a hash leads the key.
     rows = labelled.withColumns({"point_hash": F.xxhash64(*scaler.features), "draw": ticket("neighbours")})
     drawn = top_per_group(rows, ["point_hash", *scaler.features], ["draw"], count)
     neighbour = F.struct(*ROW_KEY, *carry)
@@ -123,8 +129,7 @@ def _search(visits: DataFrame, known: DataFrame, count: int, block_rows: int) ->
 def _best(found: DataFrame, count: int) -> DataFrame:
     """Merge what was found for each point: at most ``count`` neighbours from each block that it visited."""
     nearest_first = F.sort_array(F.flatten(F.collect_list("neighbours")))
-    points = found.groupBy(F.xxhash64("point").alias("point_hash"), "point")
-    return checkpoint(points.agg(F.slice(nearest_first, 1, count).alias("neighbours")).drop("point_hash"))
+    return checkpoint(_keyed(found).groupBy(*_POINT_KEY).agg(F.slice(nearest_first, 1, count).alias("neighbours")))
 
 
 def with_neighbours(
@@ -155,8 +160,9 @@ def with_neighbours(
 
     bounded = near.withColumn("radius", F.element_at("neighbours.distance", -1) / slack).where(F.col("radius") > 0)
     further = _search(checkpoint(_other_cells(tree, bounded)), known, count, block_rows)
-    answers = _best(near.unionByName(further), count)
-    return look_up(rows.withColumn("point", scaler.point()), answers, ["point"], spread_by=ROW_KEY).drop("point")
+    answers = _best(near.select(*further.columns).unionByName(further), count)
+    asking = _keyed(rows.withColumn("point", scaler.point()))
+    return look_up(asking, answers, _POINT_KEY, spread_by=ROW_KEY).drop(*_POINT_KEY)
 
 
 @dataclass(frozen=True)

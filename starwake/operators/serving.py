@@ -95,10 +95,14 @@ def full_ranking(predictions: DataFrame, threshold: float = FLAG_THRESHOLD) -> D
     return ranked.select("repo_id", "rank", "repo_name", "viral_prob", decision.alias("viral_pred"))
 
 
-def cards(predictions: DataFrame) -> DataFrame:
-    """Each repository's link and figures, ready to show. A missing trending score, velocity or fork count reads 0."""
+def cards(predictions: DataFrame, *keep: str) -> DataFrame:
+    """Each repository's link and figures, ready to show, after the columns to ``keep``, such as a list's rank.
+
+    A missing trending score, velocity or fork count reads 0.
+    """
     velocity = F.zeroifnull("star_velocity")
     return _with_optional(predictions, trending_prob="double", star_velocity="double", forks="long").select(
+        *keep,
         "repo_id",
         display.repo_url("repo_name").alias("github_url"),
         display.whole_percent(F.col("viral_prob")).alias("viral_pct"),

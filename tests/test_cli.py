@@ -32,6 +32,7 @@ def test_from_imported_gold_through_training_to_a_top_list(run, lake, source):
     run(f"import repo_days --input {data_dir('sf0.001')}")
     run("features")
     run("label --stored-features")
+    assert "viral_pct" in run("profile")
     assert "accuracy" in run("train trending")
     run("retrain --as-of 2026-01-01")
     assert lake.gold.days()[0] == day(24) and "archive_date=2025-12-01" in run("retired")
@@ -39,6 +40,7 @@ def test_from_imported_gold_through_training_to_a_top_list(run, lake, source):
 
     run(f"daily --as-of 2026-01-02 --source {source} --trending")
     assert "owner/rocket" in run("show --sort-by stars")
+    assert "github.com/owner/rocket" in run("show --cards")
     assert "owner/rocket" not in run("show --stars 0 50")
     assert "|2 " in run("show --view counts")
     assert "|2026-01-01  |insert|2 " in run("refresh 2026-01-01 2026-01-01")
@@ -55,6 +57,13 @@ def test_an_ingest_taken_step_by_step(run, lake, source):
     assert "true" in run("expire --as-of 2026-02-01")
 
 
+def test_a_backfill_can_keep_what_reach_needs(run, source):
+    run(f"backfill 2026-01-01 2026-01-02 --source {source} --keep-evidence")
+    assert "|2026-01-01  |301        |2    |1 " in run("reach")
+    with pytest.raises(SystemExit):
+        run(f"backfill 2026-01-02 2026-01-01 --source {source}")
+
+
 def test_gold_can_be_taken_over_from_dated_folders(spark, run, lake, tmp_path):
     counts = gold_of(spark, {1: {3: 7}})
     counts.drop("archive_date").write.parquet(f"{tmp_path}/counts/year=2025/month=12/day=03")
