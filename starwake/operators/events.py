@@ -1,4 +1,4 @@
-"""From raw archive lines to events. All but ``type_mix`` work row by row, and so on streams too."""
+"""From raw archive lines to events. ``kept_events`` and ``faulty_lines`` go row by row, so they suit streams too."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

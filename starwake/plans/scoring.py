@@ -138,8 +138,10 @@ def backtest(gold: DataFrame, registry: Registry) -> DataFrame:
     """Score each eligible day with the viral model that was in service on it, and compare with what then happened."""
     days = Calendar(days_of(gold)).eligible()
     in_service = {day: registry.latest("viral", on=day) for day in days}
-    names = sorted(set(in_service.values()))
-    choice = translate("archive_date", {day: names.index(name) for day, name in in_service.items()}, "int")
+    last_days = {name: day for day, name in in_service.items()}
+    names = list(last_days)
+    # Versions serve one after the other, so a row's choice is the number of them that had retired by its day.
+    choice = sum(((F.col("archive_date") > day).cast("int") for day in last_days.values()), F.lit(0))
     scored = labelled_rows(gold, days).withColumn("viral_prob", chosen_probability(registry.load_all(names), choice))
     metrics = evaluation.binary_metrics(scored, "viral", {"in_service": flagged("viral_prob")}, by=["archive_date"])
     model = translate("archive_date", in_service, "string").alias("model_name")

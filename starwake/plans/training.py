@@ -103,7 +103,10 @@ def train_and_save_network(lake: Lake, labelled: DataFrame, label: str, seed: in
     """Train a label's network, save it as the unversioned model, and score every row with the saved copy."""
     split = Split.of(labelled, label, seed)
     save_network(lake.networks, fit_production_network(split.examples), label)
-    return _outcome(Registry(lake.networks.read()).load(label), split, _NETWORK_THRESHOLDS[label])
+    registry = Registry(lake.networks.read())
+    if registry.latest(label) != label:
+        log.warning("saved %s, but the dated version %s stays in service", label, registry.latest(label))
+    return _outcome(registry.load(label), split, _NETWORK_THRESHOLDS[label])
 
 
 def train_and_save_trending_trees(lake: Lake, labelled: DataFrame, seed: int = SEED) -> Outcome:

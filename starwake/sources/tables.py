@@ -32,6 +32,8 @@ class Batch(NamedTuple):
 
 @dataclass
 class _State:
+    """What a commit file holds: the folders of each day or of the snapshot, and each stream's last batch."""
+
     version: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
@@ -153,7 +155,7 @@ class DayTable(Table):
 
     def _write(self, rows: DataFrame, regroup: bool) -> dict[str, list[str]]:
         load = self._new_load()
-        rows = rows.select(*self.schema.names)
+        rows = _conforming(rows, self.schema)
         # Only adaptive execution splits a large day. Without it, regrouping would send each day through one task.
         if regroup and rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
             rows = rows.hint("rebalance", self.day_column)
@@ -187,7 +189,9 @@ class Snapshot(Table):
 
     def publish(self, rows: DataFrame, *, batch: Batch | None = None) -> None:
         """Replace the snapshot. Readers see the previous one until the new one is complete."""
-        self.publish_with((rows if self.schema is None else rows.select(*self.schema.names)).write.parquet, batch=batch)
+        if self.schema is not None:
+            rows = _conforming(rows, self.schema)
+        self.publish_with(rows.write.parquet, batch=batch)
 
     def publish_with(self, write: Callable[[str], None], *, batch: Batch | None = None) -> None:
         """Replace the snapshot with whatever ``write`` puts into the new folder that it is given."""
@@ -197,6 +201,11 @@ class Snapshot(Table):
         self._commit(base, {"current": [load]}, batch)
 
 
+def _conforming(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The declared columns with the declared types, since a file of any other type would make the table unreadable."""
+    return rows.select(*schema.names).to(schema)
+
+
 def _with_loads(folders: Iterable[str]) -> set[str]:
     return {path for folder in folders for path in (folder, folder.partition("/")[0])}
 

@@ -31,6 +31,7 @@ def gold_stream(events: DataFrame, lake: Lake) -> DataStreamWriter:
     """Merge a stream of silver events into gold, rewriting only the days that a micro-batch touches.
 
     The stored counts are the only state, so an event can be any number of days late without a state store growing.
+    An event for an expired day brings that day back with only its late events, until the next expiry.
     """
     gold = lake.mergeable_gold
 

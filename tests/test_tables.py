@@ -43,6 +43,15 @@ def test_a_table_can_be_rewritten_from_itself(spark, lake):
     assert stars(lake.gold) == [(1, day(2), 7), (2, day(2), 1)]
 
 
+def test_rows_are_stored_with_the_declared_types_or_not_at_all(spark, lake):
+    rows = gold_of(spark, {1: {1: 1}})
+    lake.gold.replace(rows.withColumn("stars", F.lit(3.0)))
+    for misfit in (rows.drop("forks"), rows.withColumn("stars", F.lit("many"))):
+        with pytest.raises(PySparkException):
+            lake.gold.replace(misfit)
+    assert stars(lake.gold) == [(1, day(1), 3)]
+
+
 def test_a_failed_write_changes_nothing(spark, lake):
     rows = gold_of(spark, {1: {1: 1}})
     lake.gold.replace(rows)
