@@ -53,7 +53,8 @@ def in_doubt(plain: Column) -> Column:
 def variant_fields(line: Column) -> Column:
     """The fields as a struct of variants, each null if its key is absent; null unless the line is one JSON object.
 
-    The second read tells a ``repo`` or ``actor`` of the wrong shape from broken JSON.
+    The second read tells a ``repo`` or ``actor`` of the wrong shape from broken JSON. If such a line also repeats a
+    key inside one of the fields, it too counts as broken unless ``spark.sql.variant.allowDuplicateKeys`` is on.
     """
     return F.coalesce(_sole_object(line, _VARIANT_VALUES), _sole_object(line, _ANY_SHAPE).try_cast(_VARIANT_VALUES))
 

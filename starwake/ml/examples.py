@@ -29,8 +29,11 @@ class Examples:
 
     @classmethod
     def of(cls, rows: DataFrame, label: str, seed: int = SEED) -> "Examples":
-        """Shuffle ``rows`` into an order that depends only on their keys and the seed, so that fits repeat."""
-        chosen = checkpoint(rows.select(*ROW_KEY, *FEATURES, label))
+        """Shuffle ``rows`` into an order that depends only on their keys and the seed, so that fits repeat.
+
+        They are read twice, so pass a stored or checkpointed sample.
+        """
+        chosen = rows.select(*ROW_KEY, *FEATURES, label)
         sizes = class_sizes(chosen, label)
         count = sum(sizes.values())
         cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -9,6 +9,7 @@ import math
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from starwake.functions.general import translate
 from starwake.operators.ordering import with_position
 from starwake.rules import NEGATIVE_SHARE, POSITIVE_WEIGHT, ROW_KEY, SEED, TEST_SHARE
+from starwake.session import checkpoint
 
 # Each scan narrows the search by this many leading bits: two scans serve 16 million rows, three 68 billion.
 HISTOGRAM_BITS = 12
@@ -102,7 +104,14 @@ def with_split(rows: DataFrame, share: float = TEST_SHARE, seed: int = SEED, str
     return rows.withColumn("split", F.when(held_out(rows, share, seed, stratify), "test").otherwise("train"))
 
 
-def with_sampled_split(
+class SampledSplit(NamedTuple):
+    """All ``rows`` with their ``split``, and the ``sample`` alone, checkpointed so that using it rescans nothing."""
+
+    rows: DataFrame
+    sample: DataFrame
+
+
+def sample_and_split(
     rows: DataFrame,
     label: str,
     *,
@@ -110,11 +119,13 @@ def with_sampled_split(
     negative_share: float = NEGATIVE_SHARE,
     test_share: float = TEST_SHARE,
     seed: int = SEED,
-) -> DataFrame:
+) -> SampledSplit:
     """Add ``split`` as training uses it: 'unused' outside the sample, and 'train' or 'test' within."""
     sampled = in_sample(rows, label, negative_share, seed)
-    test = held_out(rows.where(sampled), test_share, seed, label if stratified else None)
-    return rows.withColumn("split", F.when(~sampled, "unused").when(test, "test").otherwise("train"))
+    sample = checkpoint(rows.where(sampled))
+    test = held_out(sample, test_share, seed, label if stratified else None)
+    split = F.when(~sampled, "unused").when(test, "test").otherwise("train")
+    return SampledSplit(rows.withColumn("split", split), sample.withColumn("split", split))
 
 
 def shuffled(rows: DataFrame, seed: int = SEED) -> DataFrame:

@@ -52,11 +52,10 @@ def leaderboard(
     """
     spark = labelled.sparkSession
     split = Split.of(labelled, label, seed)
-    test = checkpoint(split.test)
     scalers = {name: fit(split.examples.rows) for name, fit in SCALINGS.items()}
 
     def measure(model: str, scaling: str) -> Row:
-        scored = trainers[model](split.examples, scalers[scaling]).score(test, "score")
+        scored = trainers[model](split.examples, scalers[scaling]).score(split.test, "score")
         return confusion(scored, label, {model: more_likely_than_not("score")}).first()
 
     fit_for = {
@@ -83,7 +82,7 @@ def walk_forward(labelled: DataFrame, fold_days: int = 7, seed: int = SEED) -> D
 
     def train(fold: int) -> tuple[int, Network | None]:
         pool = labelled.where(F.col("archive_date") <= shift(days[0], fold * fold_days - HORIZON_DAYS))
-        examples = Examples.of(downsample(pool, "viral", seed=seed), "viral", seed)
+        examples = Examples.of(checkpoint(downsample(pool, "viral", seed=seed)), "viral", seed)
         return examples.count, fit_production_network(examples) if all(examples.class_sizes.values()) else None
 
     trained = dict(zip(folds, concurrently(labelled.sparkSession, (partial(train, fold) for fold in folds))))

@@ -19,7 +19,7 @@ from starwake.ml.registry import Registry, save_network, version_name
 from starwake.ml.scaling import UNSCALED, fit_minmax
 from starwake.operators.evaluation import binary_metrics, class_report, confusion
 from starwake.operators.features import labelled_rows
-from starwake.operators.sampling import with_sampled_split
+from starwake.operators.sampling import sample_and_split
 from starwake.plans.ingest import expire_gold
 from starwake.rules import (
     FEATURES,
@@ -42,22 +42,18 @@ _NETWORK_THRESHOLDS = {"viral": FLAG_THRESHOLD, "trending": TRENDING_NETWORK_THR
 
 @dataclass(frozen=True)
 class Split:
-    """All labelled ``rows`` with their ``split``, and the train rows among them as ``examples``."""
+    """All labelled ``rows`` with their ``split``, the train rows as ``examples``, and the held-out ``test`` rows."""
 
     rows: DataFrame
     examples: Examples
+    test: DataFrame
 
     @classmethod
     def of(cls, labelled: DataFrame, label: str, seed: int = SEED) -> "Split":
         """Keep all positives and 2% of the rest, and hold out a fifth of those, stratified for the trending label."""
-        rows = labelled.select(*ROW_KEY, label, *FEATURES)
-        rows = with_sampled_split(rows, label, stratified=label == "trending", seed=seed)
-        return cls(rows, Examples.of(rows.where(F.col("split") == "train"), label, seed))
-
-    @property
-    def test(self) -> DataFrame:
-        """The held-out rows."""
-        return self.rows.where(F.col("split") == "test")
+        needed = labelled.select(*ROW_KEY, label, *FEATURES)
+        rows, sample = sample_and_split(needed, label, stratified=label == "trending", seed=seed)
+        return cls(rows, Examples.of(sample.where("split = 'train'"), label, seed), sample.where("split = 'test'"))
 
 
 @dataclass(frozen=True)

@@ -14,7 +14,11 @@ def run(spark, lake, capsys):
         assert main(["--lake", lake.root, *line.split()]) == status
         return capsys.readouterr().out
 
-    settings = ("spark.sql.session.timeZone", "spark.sql.streaming.stateStore.providerClass")
+    settings = (
+        "spark.sql.session.timeZone",
+        "spark.sql.streaming.stateStore.providerClass",
+        "spark.sql.variant.allowDuplicateKeys",
+    )
     before = {name: spark.conf.get(name) for name in settings}
     yield run_command
     logging.getLogger("starwake").setLevel(logging.NOTSET)

@@ -116,6 +116,19 @@ def test_each_kind_of_line_gets_its_verdict(spark):
     assert verdicts(spark, list(VERDICTS)) == VERDICTS
 
 
+def test_a_wrong_shape_together_with_a_repeated_key_where_variants_allow_those(spark):
+    expected = {
+        '{"actor":5,' + GOOD[1:].replace('"repo": {', '"repo": {"id": 9, '): "kept",
+        '{"type":"PushEvent","repo":{"id":1,"id":2},"actor":5}': "missing_key",
+        GOOD.replace('"owner/name"', '{"a":1,"a":2}'): "wrong_type",
+    }
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    try:
+        assert verdicts(spark, list(expected | VERDICTS)) == expected | VERDICTS
+    finally:
+        spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+
+
 def test_randomly_damaged_lines_get_the_same_verdict_as_from_pythons_parser(spark):
     chance, texts = random.Random(5), set()
     originals = [text for text in VERDICTS if 20 < len(text) < 1000]

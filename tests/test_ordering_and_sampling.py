@@ -76,10 +76,11 @@ def test_splits_have_exact_sizes(spark, negatives, positives, test):
 
 def test_draws_depend_on_the_seed_but_not_on_storage(spark):
     rows = labelled(spark, 5000, 101)
-    split = tuples(sampling.with_sampled_split(rows, "viral"))
+    split, sample = map(tuples, sampling.sample_and_split(rows, "viral"))
     assert Counter(row[-1] for row in split) == {"unused": 4900, "train": 160, "test": 41}
-    assert tuples(sampling.with_sampled_split(rows.repartition(7).orderBy(F.desc("repo_id")), "viral")) == split
-    assert tuples(sampling.with_sampled_split(rows, "viral", seed=1)) != split
+    assert sample == [row for row in split if row[-1] != "unused"]
+    assert tuples(sampling.sample_and_split(rows.repartition(7).orderBy(F.desc("repo_id")), "viral").rows) == split
+    assert tuples(sampling.sample_and_split(rows, "viral", seed=1).rows) != split
 
 
 def test_draws_favour_no_day_and_do_not_keep_a_repository_together(spark):
