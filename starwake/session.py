@@ -1,5 +1,6 @@
 """The Spark session and the few services that jobs ask of it."""
 
+import itertools
 import re
 import tempfile
 import threading
@@ -13,12 +14,16 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starwake.sources.files import Location
+from starwake.sources.files import Location, OwnFiles
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _checkpoint_lock = threading.Lock()
 
+# Writes rows to the shared folder and returns them as read from there.
+Store = Callable[[DataFrame], DataFrame]
+
 
 def build_session(name: str = "starwake") -> SparkSession:
     """A session for the command line. Master, memory and partition counts come from ``spark-submit``."""
@@ -68,13 +73,36 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet: better for wide rows of which later steps read a few columns."""
-    path = scratch_folder(rows.sparkSession)
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: better for wide rows of which later steps read a few columns."""
+    return _written(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Store]:
+    """Gives a function like ``scratch_table`` whose tables are removed when the ``with`` block ends.
+
+    Whatever leaves the block must not read them. Inside it, shuffle files go as soon as their step is stored, so a
+    job of many steps needs the disk of its largest step, not of all together.
+    """
+    folder, names = scratch_folder(spark), itertools.count()
+    parent, _, name = folder.rpartition("/")
+    own = OwnFiles(Location(spark, parent))
+    own.paths.add(name)
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield lambda rows: _written(rows, f"{folder}/{next(names)}")
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        own.remove({name})
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a ``with`` block."""
