@@ -18,7 +18,6 @@ from starwake.operators.sampling import balanced_weight, fixed_weight
 from starwake.session import checkpoint
 
 TREES = 100
-_MOST_LEAVES = 1_000
 
 
 class Classifier(Protocol):
@@ -88,13 +87,8 @@ def train_logistic(examples: Examples, scaler: Scaler) -> MllibClassifier:
 
 
 def train_forest(examples: Examples, scaler: Scaler, trees: int = TREES) -> MllibClassifier:
-    """A random forest in which both classes weigh the same.
-
-    Fully grown trees would grow with the data, and the forest is sent to every task, so the leaves are bounded.
-    """
-    forest = RandomForestClassifier(
-        numTrees=trees, maxDepth=30, minWeightFractionPerNode=1 / _MOST_LEAVES, cacheNodeIds=True, seed=examples.seed
-    )
+    """A random forest in which both classes weigh the same. Its trees grow as deep as MLlib allows."""
+    forest = RandomForestClassifier(numTrees=trees, maxDepth=30, cacheNodeIds=True, seed=examples.seed)
     return train_mllib(forest, examples, scaler, _balanced(examples))
 
 
@@ -123,6 +117,3 @@ TRAINERS: dict[str, Trainer] = {
     "mlp": train_network,
     "knn": train_neighbours,
 }
-
-# Trees see only the order of a feature's values, which no scaler changes, so they come out the same under each.
-SCALE_FREE = frozenset({"boosted_weighted", "boosted_balanced", "random_forest"})

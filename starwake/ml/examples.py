@@ -2,19 +2,22 @@
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starwake.days import NotEnoughData
+from starwake.ml.scaling import Scaler
 from starwake.operators.sampling import class_sizes, ticket
 from starwake.rules import FEATURES, ROW_KEY, SEED
 from starwake.session import checkpoint
 
-# Every pass is a Spark job. Below the first size a task costs more to launch than to run; the second bounds memory.
-_FEWEST_ROWS_PER_TASK = 2_500
-_MOST_ROWS_PER_TASK = 1_000_000
+# Rows per shard. Shards train apart between averagings, so like the seed this is part of what defines a model. Fewer
+# rows use more cores, and more rows spend less time on launching tasks.
+SHARD_ROWS = 25_000
 
 
 @dataclass(frozen=True)
@@ -28,16 +31,14 @@ class Examples:
     seed: int
 
     @classmethod
-    def of(cls, rows: DataFrame, label: str, seed: int = SEED) -> "Examples":
-        """Shuffle ``rows`` into an order that depends only on their keys and the seed, so that fits repeat.
+    def of(cls, rows: DataFrame, label: str, seed: int = SEED, shard_rows: int = SHARD_ROWS) -> "Examples":
+        """Deal out ``rows`` by their keys, the seed and ``shard_rows`` alone, so that fits repeat on any cluster.
 
         They are read twice, so pass a stored or checkpointed sample.
         """
         chosen = rows.select(*ROW_KEY, *FEATURES, label)
         sizes = class_sizes(chosen, label)
-        count = sum(sizes.values())
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        shards = max(2, min(cores, count // _FEWEST_ROWS_PER_TASK), math.ceil(count / _MOST_ROWS_PER_TASK))
+        shards = math.ceil(sum(sizes.values()) / shard_rows) or 1
         order = ticket("shuffle", seed)
         dealt = checkpoint(chosen.repartition(shards, order).sortWithinPartitions(order))
         return cls(dealt, label, sizes, shards, seed)
@@ -47,6 +48,24 @@ class Examples:
         """The number of examples."""
         return sum(self.class_sizes.values())
 
+    @cached_property
+    def quantiles(self) -> np.ndarray:
+        """A column per feature of its minimum, its rough 5%, 50% and 95% quantiles, and its maximum, from one pass.
+
+        Each shard estimates the quantiles alone, since merged estimates would depend on which task finishes first.
+        """
+        self.require_rows()
+        values = self.rows.select(F.spark_partition_id().alias("shard"), F.posexplode(F.array(*FEATURES)))
+        inner = F.percentile_approx("col", [0.05, 0.5, 0.95]).alias("inner")
+        shards = values.groupBy("shard", "pos").agg(F.min("col").alias("low"), inner, F.max("col").alias("high"))
+        medians = (F.median(F.col("inner")[index]) for index in range(3))
+        return np.array(sorted(shards.groupBy("pos").agg(F.min("low"), *medians, F.max("high")).collect())).T[1:]
+
+    def minmax(self) -> Scaler:
+        """The scaler that maps each feature's range among the examples onto 0 to 1."""
+        low, *_, high = self.quantiles
+        return Scaler(FEATURES, tuple(low.tolist()), tuple((high - low).tolist()))
+
     def require_rows(self) -> None:
         """Fail early, and clearly, if there is nothing to learn from."""
         if not self.count:

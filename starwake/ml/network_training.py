@@ -104,9 +104,9 @@ def _gradient(weights: np.ndarray, points: np.ndarray, labels: np.ndarray) -> np
 
 
 def _run_stretch(
-    shards: DataFrame, start: _Adam, epochs: int, settings: NetworkSettings, seed: list[int]
+    shards: DataFrame, count: int, start: _Adam, epochs: int, settings: NetworkSettings, seed: list[int]
 ) -> tuple[float, _Adam]:
-    """The loss of all examples at ``start``, and the shards' average state ``epochs`` later."""
+    """The loss of all ``count`` examples at ``start``, and the shards' average state ``epochs`` later."""
 
     def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = list(batches)
@@ -122,11 +122,11 @@ def _run_stretch(
                 gradient = _gradient(state.weights, points[batch], labels[batch])
                 state = state.step(gradient + settings.weight_decay * state.weights, settings.learning_rate)
         values = np.append(state.to_vector(), _mean_loss(start.weights, points, labels))
-        slots = np.arange(len(values))
-        yield pa.record_batch({"slot": slots, "value": values, "row_count": np.full_like(slots, len(shard))})
+        yield pa.record_batch({"slot": np.arange(len(values)), "share": values * (len(shard) / count)})
 
-    trained = shards.mapInArrow(train_shard, "slot long, value double, row_count long")
-    averages = trained.groupBy("slot").agg(F.sum(F.col("value") * F.col("row_count")) / F.sum("row_count"))
+    trained = shards.mapInArrow(train_shard, "slot long, share double")
+    # Unlike doubles, decimals add up to the same sum in whatever order the shards arrive.
+    averages = trained.groupBy("slot").agg(F.sum(F.col("share").cast("decimal(38, 24)")).cast("double"))
     *vector, loss = (value for _, value in sorted(averages.collect()))
     return loss, _Adam.from_vector(np.array(vector))
 
@@ -141,7 +141,7 @@ def _optimise(shards: DataFrame, examples: Examples, inputs: int, settings: Netw
     # The last stretch has no epochs: it only measures the loss of the final weights.
     for done in [*range(0, settings.max_iterations, stretch), settings.max_iterations]:
         epochs = min(stretch, settings.max_iterations - done)
-        loss, advanced = _run_stretch(shards, state, epochs, settings, [examples.seed, done])
+        loss, advanced = _run_stretch(shards, examples.count, state, epochs, settings, [examples.seed, done])
         if loss > best_loss - settings.tolerance:
             stalls += 1
             settings = replace(settings, learning_rate=settings.learning_rate / 2)
@@ -161,9 +161,7 @@ def _magnifier(examples: Examples, scaler: Scaler) -> tuple[np.ndarray, np.ndarr
     where gradient steps cannot tell them apart. So training sees the features magnified, and the magnification is
     then folded into the first layer.
     """
-    fractions = F.lit([0.05, 0.5, 0.95])
-    quantiles = examples.rows.agg(*(F.percentile_approx(x, fractions) for x in scaler.columns().values())).first()
-    low, middle, high = np.array(quantiles).T
+    low, middle, high = (examples.quantiles[1:-1] - scaler.offsets) / [spread or 1.0 for spread in scaler.spreads]
     return middle, 1 / np.where(high > low, np.minimum(high - low, 1), 1)
 
 

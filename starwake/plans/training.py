@@ -16,7 +16,7 @@ from starwake.ml.examples import Examples
 from starwake.ml.network import Network
 from starwake.ml.network_training import train_network
 from starwake.ml.registry import Registry, save_network, version_name
-from starwake.ml.scaling import UNSCALED, fit_minmax
+from starwake.ml.scaling import UNSCALED
 from starwake.operators.evaluation import binary_metrics, class_report, confusion
 from starwake.operators.features import labelled_rows
 from starwake.operators.sampling import sample_and_split
@@ -69,7 +69,7 @@ class Outcome:
 
 def fit_production_network(examples: Examples) -> Network:
     """Min-max scaling and a network, both fitted on the examples alone."""
-    return train_network(examples, fit_minmax(examples.rows))
+    return train_network(examples, examples.minmax())
 
 
 def _report(scored: DataFrame, label: str, threshold: float) -> DataFrame:

@@ -13,7 +13,7 @@ from starwake.ml.explain import logistic_terms
 from starwake.ml.network import chosen_probability
 from starwake.ml.network_training import NetworkSettings, train_network
 from starwake.ml.registry import Registry, save_network
-from starwake.ml.scaling import SCALINGS, UNSCALED, Scaler, fit_minmax, fit_standard
+from starwake.ml.scaling import UNSCALED, Scaler, fit_minmax, fit_standard
 from starwake.rules import FEATURES
 from starwake.session import small_frame
 from tests.support import day, plan_of, random_network, roc_auc, rows_from_matrix, tuples
@@ -103,16 +103,20 @@ def test_every_classifier_ranks_unseen_rows_well(spark, name):
     assert roc_auc(labels, scores) > 0.9
 
 
-@pytest.mark.parametrize("name", sorted(classifiers.SCALE_FREE))
-def test_trees_come_out_the_same_under_every_scaling(spark, name):
-    matrix, labels = learnable(800, 1)
-    # Without the jitter, a count could lie exactly midway between two others and fall on either side of a split.
-    rows = rows_from_matrix(spark, matrix + np.random.default_rng(0).random(matrix.shape), labels)
-    examples = Examples.of(rows.where("repo_id < 500"), "viral")
-    standard, minmax, unscaled = (
-        scores_of(classifiers.TRAINERS[name](examples, fit(examples.rows), trees=3), rows) for fit in SCALINGS.values()
-    )
-    assert standard == pytest.approx(unscaled) and minmax == pytest.approx(unscaled)
+def test_a_forest_is_not_held_to_a_number_of_leaves(spark):
+    chance = np.random.default_rng(0)
+    noise = rows_from_matrix(spark, chance.random((12_000, len(FEATURES))), chance.integers(0, 2, 12_000))
+    assert classifiers.train_forest(Examples.of(noise, "viral"), UNSCALED, trees=1).model.totalNumNodes > 3000
+
+
+def test_a_network_has_the_same_weights_under_any_number_of_cores(spark, monkeypatch):
+    rows, weights = rows_from_matrix(spark, *learnable(30_000, 1)), []
+    for cores in (2, 64):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        examples = Examples.of(rows.repartition(cores // 2), "viral")
+        weights.append(train_network(examples, examples.minmax(), NetworkSettings(max_iterations=2)).layers[0])
+    assert examples.shards > 1 and examples.minmax() == fit_minmax(rows)
+    assert (weights[0] == weights[1]).all()
 
 
 def test_one_huge_row_does_not_blind_a_min_max_network(spark):

@@ -3,6 +3,7 @@
 import math
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,6 +39,9 @@ def assert_sound(scored, labelled, label):
     assert len(rows) == labelled.count()
     assert len(sample) == rows[label].sum() + round((rows[label] == 0).sum() / 50)
     assert (sample.split == "test").sum() == math.ceil(len(sample) / 5)
+    if label == "trending":
+        test = sample[sample.split == "test"]
+        assert abs(test.trending.sum() - len(test) * sample.trending.mean()) <= 0.5
     assert rows[score].between(0, 1).all() and rows.groupby(list(FEATURES))[score].nunique().max() == 1
     assert roc_auc(unseen[label], unseen[score]) > roc_auc(unseen[label], unseen.stars) - 0.05
     return rows
@@ -71,7 +75,9 @@ def full_fits(spark, labelled):
 def test_saved_trending_trees_score_like_the_fitted_ones(spark, labelled, full_fits):
     fits, lake = full_fits
     scored = fits["trending_trees"].result().scored
-    assert_sound(scored, labelled, "trending")
+    rows = assert_sound(scored, labelled, "trending")
+    assert (rows.trending_pred == (rows.trending_prob >= 0.99)).all()
+    assert rows.trending_prob.between(0.985, 0.99).any() and rows.trending_prob.between(0.99, 0.995).any()
     reloaded = MllibClassifier.load(spark, lake.trending_trees.folder())
     assert reloaded.model.getNumTrees == 100
     assert tuples(reloaded.score(labelled, "again"), *ROW_KEY, "again") == tuples(scored, *ROW_KEY, "trending_prob")
@@ -84,11 +90,16 @@ def test_single_fits(labelled, full_fits, name):
     assert (rows.viral_pred == (rows.viral_prob > 0.5)).all()
 
 
-def test_the_leaderboard_compares_all_pairs_on_one_split(labelled):
+@pytest.mark.parametrize("query", [queries.viral_leaderboard, queries.trending_leaderboard])
+def test_a_leaderboard_fits_and_compares_all_pairs_on_one_split(spark, monkeypatch, query):
     # Short ensembles are enough to check the bookkeeping; the tests above fit them in full.
     ensembles = ("random_forest", "boosted_weighted", "boosted_balanced")
-    short = {name: partial(TRAINERS[name], trees=4) for name in ensembles}
-    board = experiments.leaderboard(labelled, "viral", TRAINERS | short).toPandas()
+    for name, trainer in TRAINERS.items():
+        monkeypatch.setitem(TRAINERS, name, Mock(wraps=partial(trainer, trees=4) if name in ensembles else trainer))
+    board = query(spark, data_dir("sf0.1")).toPandas()
+    fits = [(name, *call.args) for name, trainer in TRAINERS.items() for call in trainer.call_args_list]
+    assert len(fits) == len({(name, scaler) for name, _, scaler in fits}) == 18
+    assert {f"{examples.label}_leaderboard" for _, examples, _ in fits} == {query.__name__}
     ranked = board.sort_values(["f1", "model", "scaler"], ascending=[False, True, True])
     assert ranked["rank"].tolist() == list(range(1, 19)) and not board.duplicated(["model", "scaler"]).any()
     (size,), (positives,) = set(board.test_rows), set(board.tp + board.fn)
