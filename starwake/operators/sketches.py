@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starwake.functions.momentum import timeline
 from starwake.operators.ordering import top
 from starwake.rules import COUNTED_TYPES, FEATURES, ROW_KEY
-from starwake.session import shuffle_partitions, small_frame
+from starwake.session import shuffle_partitions
 
 WEEK_DAYS = 7
 
@@ -19,9 +19,6 @@ _HLL_BITS = 15
 # Quantiles are off by at most this fraction of the rows.
 _RANK_ERROR = 0.0002
 
-# With this many counters, a frequent id's count is off by at most about 0.02% of all events.
-_TRACKED_IDS = 10_000
-
 
 def _in_few_tasks(rows: DataFrame) -> DataFrame:
     """One task merges the sketches of all others, so their number should follow the cluster and not the data."""
@@ -97,24 +94,15 @@ def feature_quantiles(
 
 
 def busiest(events: DataFrame, ids: Mapping[str, str], length: int = 20) -> DataFrame:
-    """The ``length`` ids with the most events, with estimated counts, for each ``kind`` and its column in ``ids``.
+    """The ``length`` ids with the most events, for each ``kind`` and its column in ``ids``.
 
-    One scan fills a frequent-items sketch per kind. A sketch names only ids that stand out from its own error; if
-    too few do, that kind is counted exactly.
+    These counts are exact. A frequent-items sketch cannot fill the list from long-tailed data, while counting shuffles
+    only one row per id and task, however busy an id is.
     """
-
-    def leaders(column: str) -> Column:
-        # One more than is wanted, since the sketch lists null like any id.
-        return F.call_function("approx_top_k", F.col(column), F.lit(length + 1), F.lit(_TRACKED_IDS))
-
-    found = _in_few_tasks(events).agg(*(F.struct(F.count(column), leaders(column)) for column in ids.values())).first()
+    totals = events.agg(*(F.count(column) for column in ids.values())).first()
     lists = []
-    for (kind, column), (total, items) in zip(ids.items(), found):
-        named = [item for item in items if item[0] is not None]
-        if len(named) >= length:
-            counts = small_frame(events.sparkSession, named, "entity_id long, event_estimate long")
-        else:
-            counts = events.select(column).dropna().groupBy(column).count().toDF("entity_id", "event_estimate")
+    for (kind, column), total in zip(ids.items(), totals):
+        counts = events.select(column).dropna().groupBy(column).count().toDF("entity_id", "event_estimate")
         ranked = top(counts, [F.desc("event_estimate"), "entity_id"], length)
         everything = F.lit(total).cast("long").alias("total_events")
         lists.append(ranked.select(F.lit(kind).alias("kind"), "rank", "entity_id", "event_estimate", everything))
