@@ -8,7 +8,7 @@ repeated key counts, and payloads are checked for syntax but never built.
 
 import secrets
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from starwake.functions.general import any_of
@@ -16,7 +16,17 @@ from starwake.functions.general import any_of
 # A key that no line can know, so that none can close the envelope early and pass for a whole object.
 _SEAL = f"seal_{secrets.token_hex(8)}"
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+_UNLIMITED = 2**31 - 1
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+    "maxNumLen": str(_UNLIMITED),
+}
+
+# Spark builds variants recursively, and needs still more stack to take one apart. Without limits on their nesting, a
+# single line could bring down every executor that tries it.
+_DEEPEST_BUILT, _DEEPEST_TAKEN_APART = 1500, 500
 
 # Text that a plain read may have made from an array, an object, a number or a Boolean.
 _MAYBE_NO_STRING = r"\A([\[{]|([-+.\deE]+|true|false)\z)"
@@ -31,16 +41,17 @@ _VARIANT_VALUES = _event_schema("variant", "struct<id variant, name variant>", "
 _ANY_SHAPE = _event_schema("variant", "variant", "variant")
 
 
-def _sole_object(line: Column, schema: str) -> Column:
+def _sole_object(line: Column, schema: str, depth: int) -> Column:
     envelope = F.concat(F.lit(f'{{"{_SEAL}":['), line, F.lit(f',{{"{_SEAL}":true}}]}}'))
-    parsed = F.from_json(envelope, f"{_SEAL} array<{schema}>, corrupt string", _STRICT)
+    options = _STRICT | {"maxNestingDepth": str(depth)}
+    parsed = F.from_json(envelope, f"{_SEAL} array<{schema}>, corrupt string", options)
     items = parsed[_SEAL]
     return F.when(parsed["corrupt"].isNull() & F.get(items, 1)[_SEAL], F.get(items, 0))
 
 
 def plain_fields(line: Column) -> Column:
     """The fields as a struct of longs and strings; null if the line does not fit that form."""
-    return _sole_object(line, _PLAIN)
+    return _sole_object(line, _PLAIN, _UNLIMITED)
 
 
 def in_doubt(plain: Column) -> Column:
@@ -50,15 +61,19 @@ def in_doubt(plain: Column) -> Column:
     return any_of(value.isNull() for value in ids + texts) | any_of(text.rlike(_MAYBE_NO_STRING) for text in texts)
 
 
-def variant_fields(line: Column) -> Column:
+def variant_fields(spark: SparkSession, line: Column) -> Column:
     """The fields as a struct of variants, each null if its key is absent; null unless the line is one JSON object.
 
-    The second read tells a ``repo`` or ``actor`` of the wrong shape from broken JSON. If such a line also repeats a
-    key inside one of the fields, it too counts as broken unless ``spark.sql.variant.allowDuplicateKeys`` is on.
+    The second read tells a ``repo`` or ``actor`` of the wrong shape from broken JSON. Variants accept a repeated key
+    only by a setting of the session, which is therefore turned on here and must stay on while the lines are read.
     """
-    return F.coalesce(_sole_object(line, _VARIANT_VALUES), _sole_object(line, _ANY_SHAPE).try_cast(_VARIANT_VALUES))
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    any_shape = _sole_object(line, _ANY_SHAPE, _DEEPEST_TAKEN_APART)
+    return F.coalesce(_sole_object(line, _VARIANT_VALUES, _DEEPEST_BUILT), any_shape.try_cast(_VARIANT_VALUES))
 
 
 def holds(value: Column, *kinds: str) -> Column:
-    """Whether a variant is of one of the SQL types named. A JSON null is ``VOID``."""
-    return F.schema_of_variant(value).isin(*kinds)
+    """Whether a variant is of one of the scalar SQL types named. A JSON null is ``VOID``."""
+    # Describing the type of a deeply nested value would exhaust the stack, and no container is ever asked for.
+    container = value.try_cast("array<boolean>").isNotNull() | value.try_cast("map<string, boolean>").isNotNull()
+    return F.when(container, False).otherwise(F.schema_of_variant(value).isin(*kinds))

@@ -24,7 +24,7 @@ def _parsed(lines: DataFrame) -> DataFrame:
     kind = F.col("variants.type")
     read = lines.withColumn("plain", plain_fields(line))
     read = _computed_once(read, "plain", F.when(~in_doubt(F.col("plain")), F.col("plain")))
-    read = _computed_once(read, "variants", F.when(F.isnull("plain"), variant_fields(line)))
+    read = _computed_once(read, "variants", F.when(F.isnull("plain"), variant_fields(lines.sparkSession, line)))
     return read.withColumn("event_type", F.coalesce("plain.type", F.when(holds(kind, "STRING"), kind.cast("string"))))
 
 

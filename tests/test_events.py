@@ -116,17 +116,22 @@ def test_each_kind_of_line_gets_its_verdict(spark):
     assert verdicts(spark, list(VERDICTS)) == VERDICTS
 
 
-def test_a_wrong_shape_together_with_a_repeated_key_where_variants_allow_those(spark):
+def test_repeated_keys_deep_payloads_and_long_numbers_in_a_default_session(spark):
+    deep, long, doubtful = "[" * 1400 + "]" * 1400, "9" * 1200, event_line(actor=None)
     expected = {
         '{"actor":5,' + GOOD[1:].replace('"repo": {', '"repo": {"id": 9, '): "kept",
         '{"type":"PushEvent","repo":{"id":1,"id":2},"actor":5}': "missing_key",
+        '{"type":"DeleteEvent","repo":{"id":1,"id":2},"actor":5}': "ignored",
         GOOD.replace('"owner/name"', '{"a":1,"a":2}'): "wrong_type",
+        GOOD.replace('"owner/name"', deep): "wrong_type",
+        GOOD.replace('"WatchEvent"', '{"a":' * 1400 + "1" + "}" * 1400): "no_type",
+        GOOD.replace('"owner/name"', deep)[:-1] + ',"actor":5}': "not_object",
+        GOOD.replace('"owner/name"', deep[1100:-1100])[:-1] + ',"actor":5}': "missing_key",
+        GOOD.replace('"owner/name"', long): "wrong_type",
+        GOOD[:-1] + f',"payload":{"[" * 100_000}{"]" * 100_000}}}': "kept",
+        **{line[:-1] + f',"payload":{payload}}}': "kept" for line in (GOOD, doubtful) for payload in (deep, long)},
     }
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    try:
-        assert verdicts(spark, list(expected | VERDICTS)) == expected | VERDICTS
-    finally:
-        spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    assert list(verdicts(spark.newSession(), list(expected)).values()) == list(expected.values())
 
 
 def test_randomly_damaged_lines_get_the_same_verdict_as_from_pythons_parser(spark):
