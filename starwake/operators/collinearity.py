@@ -1,12 +1,13 @@
 """How far columns repeat each other: pairwise correlation, and variance inflation against all others.
 
-Both come from one pass that condenses the table into the triangular factor R of its QR decomposition. R has one row
-per column and the same inner products as the table, and unlike sums of products it loses no precision when columns
-are nearly collinear, which is the very case that these reports look for.
+Correlations are plain aggregates. Variance inflation comes from one pass that condenses the table into the triangular
+factor R of its QR decomposition. R has one row per column and the same inner products as the table, and unlike sums of
+products it loses no precision when columns are nearly collinear, which is the very case that this report looks for.
 """
 
 import math
 from collections.abc import Iterator, Sequence
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -48,14 +49,19 @@ def _centred_factor(rows: DataFrame, columns: Sequence[str]) -> np.ndarray:
 
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's correlation for every ordered pair of ``columns``; null where either of them is constant."""
-    centred = _centred_factor(rows, columns)
-    products = centred.T @ centred
-
-    def correlation(a: int, b: int) -> float | None:
-        scale = math.sqrt(products[a, a] * products[b, b])
-        return float(np.clip(products[min(a, b), max(a, b)] / scale, -1, 1)) if scale else None
+    values = rows.select(*(F.col(name).cast("double") for name in columns)).dropna()
+    # The computed mean of a constant can be a little off, which would make it look as if it varied.
+    means = values.agg(*(F.when(F.min(x) == F.max(x), F.min(x)).otherwise(F.avg(x)) for x in columns)).first()
+    centred = values.select(*((F.col(name) - (mean or 0.0)).alias(name) for name, mean in zip(columns, means)))
+    halves = list(combinations_with_replacement(sorted(columns), 2))
+    products = dict(zip(halves, centred.selectExpr(*(f"sum(`{a}` * `{b}`)" for a, b in halves)).first()))
+
+    def correlation(a: str, b: str) -> float | None:
+        if not (products[a, a] and products[b, b]):
+            return None
+        return float(np.clip(products[min(a, b), max(a, b)] / math.sqrt(products[a, a] * products[b, b]), -1, 1))
 
-    pairs = [(first, second, correlation(a, b)) for a, first in enumerate(columns) for b, second in enumerate(columns)]
+    pairs = [(a, b, correlation(a, b)) for a in columns for b in columns]
     return small_frame(rows.sparkSession, pairs, "column_a string, column_b string, correlation double")
 
 

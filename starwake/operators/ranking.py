@@ -1,17 +1,16 @@
 """How good scores are as an order: threshold-free measures, calibration, and the daily top lists."""
 
 from collections.abc import Mapping
-from functools import partial, reduce
 
-from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwake.functions.scores import flagged, ratio_or_zero
 from starwake.operators.evaluation import one_row_per_model
+from starwake.operators.isotonic import with_isotonic_rate
 from starwake.operators.ordering import top_per_group, with_running_totals
 from starwake.rules import FLAG_THRESHOLD, LIST_LENGTH, ROW_KEY
-from starwake.session import checkpoint, concurrently, small_frame
+from starwake.session import small_frame
 
 
 def _per_score(rows: DataFrame, label: str, scores: Mapping[str, str]) -> DataFrame:
@@ -53,17 +52,7 @@ def calibration(rows: DataFrame, label: str, scores: Mapping[str, str]) -> DataF
     Models trained on a small share of the negatives overstate their probabilities; ``calibrated`` undoes that while
     keeping their order.
     """
-    steps = checkpoint(_per_score(rows, label, scores).withColumn("rate", F.col("positives") / F.col("row_count")))
-
-    def calibrate(model: str) -> DataFrame:
-        own = steps.where(F.col("model") == model)
-        if own.isEmpty():
-            return own.withColumn("calibrated", F.col("rate"))
-        fit = IsotonicRegression(featuresCol="score", labelCol="rate", weightCol="row_count").fit(own)
-        return fit.transform(own).withColumn("calibrated", F.least("prediction", F.lit(1.0))).drop("prediction")
-
-    curves = concurrently(rows.sparkSession, (partial(calibrate, model) for model in scores))
-    return reduce(DataFrame.unionByName, curves).drop("rate")
+    return with_isotonic_rate(_per_score(rows, label, scores), "calibrated")
 
 
 def _daily_lists(rows: DataFrame, scores: Mapping[str, str], threshold: float, length: int, *keep: str) -> DataFrame:

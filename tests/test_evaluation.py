@@ -71,7 +71,8 @@ def test_ranking_metrics_with_one_class(spark, label, expected):
     assert ranking.ranking_metrics(log_of(spark, [label] * 2, [0.1, 0.2]), "viral", MODELS).first()[3:] == expected
 
 
-def test_calibration_equals_the_minimax_formula(spark, many_partitions):
+def test_calibration_equals_the_minimax_formula(spark, many_partitions, monkeypatch):
+    monkeypatch.setattr("starwake.operators.isotonic._SLICES_PER_MERGE", 3)
     labels, scores = noisy_scores()
     result = ranking.calibration(log_of(spark, labels, scores, 1 - scores), "viral", MODELS).toPandas()
     for _, curve in result.sort_values("score").groupby("model"):
