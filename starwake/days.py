@@ -1,5 +1,6 @@
 """Calendar arithmetic. Lists of days grow with time, never with data volume, so jobs plan with them directly."""
 
+import re
 from collections.abc import Iterable
 from datetime import date, timedelta
 
@@ -37,6 +38,16 @@ def widen(days: Iterable[date], before: int = 0, after: int = 0) -> list[date]:
     return sorted({shift(day, offset) for day in days for offset in range(-before, after + 1)})
 
 
+def day_folder(day: date) -> str:
+    """The zero-padded folders of a day, like ``year=2025/month=12/day=03``."""
+    return f"year={day.year:04}/month={day.month:02}/day={day.day:02}"
+
+
+def folder_day(path: str) -> date:
+    """The day that the year, month and day folders of a path name."""
+    return date(*map(int, re.search(r"year=(\d+)/month=(\d+)/day=(\d+)", path).groups()))
+
+
 def rows_per_day(rows: DataFrame) -> dict[date, int]:
     """The number of rows on each day that has any."""
     return dict(rows.groupBy("archive_date").count().collect())

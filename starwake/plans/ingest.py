@@ -19,9 +19,12 @@ from starwake.rules import COUNTS, RETENTION_DAYS
 from starwake.session import small_frame
 from starwake.sources.bronze import HourFile
 from starwake.sources.lake import Lake
+from starwake.sources.tables import Batch
 
 log = logging.getLogger(__name__)
 
+DAYS_PER_COMMIT = 14
+
 
 def land_hours(lake: Lake, source: str, first: date, last: date) -> DataFrame:
     """Copy each hour's file from ``source`` to bronze, and report per hour whether it 'landed' or 'failed'."""
@@ -69,25 +72,51 @@ def bronze_to_silver(lake: Lake, days: Sequence[date] | None = None) -> list[Hou
     return files
 
 
-def ingest_days(lake: Lake, source: str, first: date, last: date, keep_evidence: bool = False) -> list[HourFile]:
-    """Replace a range of gold days from the archive, all days in one plan, and return the state of each hour's file.
-
-    A missing or broken hour is skipped whole, and a day without events ends up without rows. Bronze and silver are
-    cleared only once gold is committed. With ``keep_evidence``, faulty lines and reach summaries are stored first.
-    """
-    days = day_range(first, last)
+def _ingest_together(
+    lake: Lake, source: str, days: Sequence[date], keep_evidence: bool, progress: Batch | None
+) -> list[HourFile]:
     files = lake.bronze.land(source, days)
     _write_silver(lake, files)
-    written = lake.gold.replace(daily_counts(lake.silver.read(days)), days, regroup=len(days) > 1)
-    log.info("gold has rows for %d of the %d days from %s to %s", len(written), len(days), first, last)
     if keep_evidence:
         lake.quarantine.replace(faulty_lines(lake.bronze.read_lines(files)), days)
         lake.reach.replace(reach_summaries(lake.silver.read(days)), days)
+    written = lake.gold.replace(daily_counts(lake.silver.read(days)), days, batch=progress, regroup=len(days) > 1)
+    log.info("gold has rows for %d of the %d days from %s to %s", len(written), len(days), days[0], days[-1])
     lake.bronze.clear(files)
     lake.silver.drop(days)
     return files
 
 
+def ingest_days(
+    lake: Lake,
+    source: str,
+    first: date,
+    last: date,
+    keep_evidence: bool = False,
+    *,
+    days_per_commit: int = DAYS_PER_COMMIT,
+    resume: bool = False,
+) -> list[HourFile]:
+    """Replace a range of gold days from the archive, and return the state of each hour's file.
+
+    Each group of ``days_per_commit`` days is one plan, and its bronze and silver are cleared once its gold is
+    committed. So staging never holds more than a group, and a stop loses no more. With ``resume``, the groups that
+    the last run over the same range committed are passed over.
+
+    A missing or broken hour is skipped whole, and a day without events ends up without rows. With ``keep_evidence``,
+    faulty lines and reach summaries are stored too.
+    """
+    if days_per_commit < 1:
+        raise ValueError("a commit needs at least one day")
+    days, files = day_range(first, last), []
+    for start in range(0, len(days), days_per_commit):
+        group = days[start : start + days_per_commit]
+        progress = Batch(f"backfill {first} to {last}", group[-1].toordinal()) if group != days else None
+        if not (resume and progress and lake.gold.holds(progress)):
+            files += _ingest_together(lake, source, group, keep_evidence, progress)
+    return files
+
+
 def ingest_yesterday(lake: Lake, source: str, as_of: date, keep_evidence: bool = False) -> list[HourFile]:
     """``ingest_days`` for the day before ``as_of``."""
     return ingest_days(lake, source, shift(as_of, -1), shift(as_of, -1), keep_evidence)
@@ -111,6 +140,12 @@ def recount_gold(lake: Lake, silver: DataFrame, first: date | None = None, last:
     return days
 
 
+def _report_leftovers(lake: Lake) -> None:
+    """Name the folders that earlier runs made and nothing needs any more, since a run removes only its own."""
+    for folder in lake.retired_folders():
+        log.warning("no longer needed, and left for purging: %s", folder)
+
+
 def finish_gold(lake: Lake) -> DataFrame:
     """Complete an ingest that stopped between silver and gold, and report on every day of either table.
 
@@ -122,6 +157,7 @@ def finish_gold(lake: Lake) -> DataFrame:
     if unfinished:
         lake.gold.replace(daily_counts(lake.silver.read(unfinished)))
     lake.silver.drop(staged)
+    _report_leftovers(lake)
 
     actions = small_frame(
         lake.spark,
@@ -141,6 +177,7 @@ def expire_gold(lake: Lake, as_of: date, keep_days: int = RETENTION_DAYS) -> lis
     expired = [day for day in lake.gold.days() if day < shift(as_of, -keep_days)]
     lake.gold.drop(expired)
     log.info("expired %d gold days", len(expired))
+    _report_leftovers(lake)
     return expired
 
 

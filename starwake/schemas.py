@@ -71,6 +71,7 @@ DAILY_STARS = _schema(repo_id=_LONG, archive_date=_DATE, stars=_LONG)
 DUE_LABELS = _schema(
     repo_id=_LONG, archive_date=_DATE, avg_stars_7d=_DOUBLE, future_stars=_LONG, viral=_INT, trending=_INT
 )
+STAR_SLOTS = _schema(repo_id=_LONG, slot=_LONG, stars=_LONG, week=_DATE)
 STAR_WINDOWS = _schema(repo_id=_LONG, window_start=_TIME, window_end=_TIME, stars=_LONG, window_date=_DATE)
 ALERTS = _schema(
     repo_id=_LONG, first_date=_DATE, last_date=_DATE, flagged_days=_LONG, first_prob=_DOUBLE, peak_prob=_DOUBLE

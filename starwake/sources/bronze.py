@@ -5,7 +5,7 @@ keep the lines before the break in a cut file, and a part of an hour must not pa
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Container, Iterable, Iterator, Sequence
 from datetime import date
 from functools import reduce
 from typing import NamedTuple
@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starwake import schemas
+from starwake.days import day_folder, folder_day
 from starwake.functions.dates import day_key
 from starwake.session import small_frame
 from starwake.sources.files import Location, OwnFiles
@@ -29,7 +30,7 @@ _TASKS_PER_SHARE = 4
 
 
 class SourceUnreachable(OSError):
-    """The source as a whole cannot be read, which must not pass for a day on which nothing happened."""
+    """The source cannot be read, which must not pass for a day on which nothing happened."""
 
 
 class HourFile(NamedTuple):
@@ -65,14 +66,17 @@ class Bronze:
 
     def days(self) -> list[date]:
         """The sorted days that have a folder."""
-        folders = self._root.find("bronze/year=*/month=*/day=*")
-        return [date(*(int(part.partition("=")[2]) for part in folder.split("/")[1:])) for folder in folders]
+        return [folder_day(folder) for folder in self._root.find("bronze/year=*/month=*/day=*")]
+
+    def folders(self, days: Container[date]) -> list[str]:
+        """The folders that bronze has for any of ``days``."""
+        return [f"{self._root.uri}/bronze/{day_folder(day)}" for day in self.days() if day in days]
 
     def land(self, source: str, days: Sequence[date]) -> list[HourFile]:
         """Copy the 24 files of each day from a folder or an HTTP address, and check what bronze then holds.
 
         An hour that fails does not stop the others, and keeps the copy that an earlier run may have landed. It is an
-        error, though, if the folder does not exist or the address gives no usable answer at all.
+        error, though, if the folder does not exist, or if a failed transfer leaves a day without any readable hour.
         """
         source = str(source).rstrip("/")
         root = self._root.uri
@@ -87,8 +91,10 @@ class Bronze:
             return copy_file(f"{source}/{hour['source_name']}", f"{root}/{hour['bronze_path']}")
 
         files = self._visit(days, fetch)
-        if files and all(file.failure not in (None, NO_SUCH_FILE) for file in files):
-            raise SourceUnreachable(f"nothing could be fetched from {source}: {files[0].failure}")
+        readable_days = {file.archive_date for file in files if file.state == "ok"}
+        for file in files:
+            if file.archive_date not in readable_days and file.failure not in (None, NO_SUCH_FILE):
+                raise SourceUnreachable(f"{source} delivered nothing of {file.archive_date}: {file.failure}")
         landed = [file for file in files if file.failure is None]
         self._own.paths.update(file.bronze_path for file in landed)
         self._own.paths.update(file.day_folder for file in landed if file.archive_date not in earlier_days)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 from pathlib import PurePosixPath
 
 from pyspark.sql import SparkSession
@@ -64,9 +65,9 @@ class Location:
 class OwnFiles:
     """The files and folders that this run has made below one folder: the only ones that it will remove."""
 
-    def __init__(self, root: Location):
+    def __init__(self, root: Location, made: Iterable[str] = ()):
         self._root = root
-        self.paths: set[str] = set()
+        self.paths = set(made)
 
     def remove(self, paths: set[str]) -> None:
         """Remove those of the relative ``paths`` that this run made, and leave all others alone."""

@@ -87,6 +87,11 @@ class Lake:
         """Labels that the label stream has settled."""
         return DayTable(self.spark, f"{self.root}/labels", schemas.DUE_LABELS)
 
+    @cached_property
+    def star_slots(self) -> DayTable:
+        """Stars per repository and short slot of event time, from which the windows are summed. Stored by week."""
+        return DayTable(self.spark, f"{self.root}/star_slots", schemas.STAR_SLOTS, "week")
+
     @cached_property
     def star_windows(self) -> DayTable:
         """Event-time windows in which a repository gained many stars, by the day on which they start."""
@@ -112,6 +117,7 @@ class Lake:
         return f"{self.root}/streams/{stream}"
 
     def retired_folders(self) -> list[str]:
-        """The folders of all tables that are no longer part of them."""
+        """The folders that are no longer part of any table, and the bronze days that have reached gold."""
         members = (getattr(self, name) for name, kind in vars(Lake).items() if isinstance(kind, cached_property))
-        return sorted({folder for table in members if isinstance(table, Table) for folder in table.retired_folders()})
+        retired = {folder for table in members if isinstance(table, Table) for folder in table.retired_folders()}
+        return sorted(retired | set(self.bronze.folders(set(self.gold.days()) - set(self.silver.days()))))

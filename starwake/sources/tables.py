@@ -11,17 +11,23 @@ them, and ``retired_folders`` lists them for whoever manages the storage.
 
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starwake.session import small_frame
 from starwake.sources.files import Location, OwnFiles
 
+# An upsert rewrites one of this many buckets of repositories for a single late row. Raise it for very large days.
+BUCKETS = 8
+
+_CURRENT = "current"
+
 
 class Batch(NamedTuple):
     """A micro-batch of a stream. A table records it with the change, so that a replay can be recognised."""
@@ -51,8 +57,10 @@ class Table:
 
     _FOLDER_PATTERN = "load=*"
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None, day_column: str | None = None):
         self.spark = spark
+        self.schema = schema
+        self.day_column = day_column
         self._root = Location(spark, path)
         self._own = OwnFiles(self._root)
 
@@ -75,6 +83,47 @@ class Table:
         live = self._state().live_folders()
         return [self._uri(folder) for folder in self._root.find(self._FOLDER_PATTERN) if folder not in live]
 
+    def upsert(
+        self,
+        arrived: DataFrame,
+        merge: Callable[[DataFrame, DataFrame], DataFrame],
+        *,
+        batch: Batch | None = None,
+        buckets: int = BUCKETS,
+    ) -> None:
+        """Replace the buckets of ``repo_id`` that ``arrived`` touches, day by day, with ``merge(stored, arrived)``.
+
+        All other files stay as they are. ``arrived`` is read twice, so it should be cached.
+        """
+        base, load = self._state(), self._new_load()
+        bucket = F.format_string(f"-%dof{buckets}", F.pmod(F.xxhash64(F.col("repo_id").cast("long")), F.lit(buckets)))
+        part = F.col(self.day_column).cast("string") if self.day_column else F.lit(_CURRENT)
+        touched = dict(arrived.groupBy(part).agg(F.collect_set(bucket)).collect())
+
+        def is_stale(part: str, folder: str) -> bool:
+            # A folder that was not written in these buckets may hold any repository.
+            name = folder.partition("/")[0]
+            return part in touched and (name.endswith(tuple(touched[part])) or not name.endswith(f"of{buckets}"))
+
+        stale = {folder for part, stored in base.folders.items() for folder in stored if is_stale(part, folder)}
+        folders = {part: sorted(set(stored) - stale) for part, stored in base.folders.items()}
+        if touched:
+            rows = _conforming(merge(self._read_folders(sorted(stale)), arrived), self.schema)
+            rows = rows.withColumn("load", F.concat(F.lit(load.removeprefix("load=")), bucket))
+            layout = ["load", self.day_column] if self.day_column else ["load"]
+            _regrouped(rows, *layout).write.partitionBy(*layout).mode("append").parquet(self._root.uri)
+            written = self._root.find(self._FOLDER_PATTERN.replace("load=", load))
+            self._own.paths.update(_with_loads(written))
+            for folder in written:
+                folders.setdefault(folder.rpartition("=")[2] if self.day_column else _CURRENT, []).append(folder)
+        self._commit(base, {part: kept for part, kept in folders.items() if kept}, batch)
+
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return small_frame(self.spark, [], self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self._root.uri)
+        return reader.parquet(*map(self._uri, folders)).select(*self.schema.names)
+
     def _uri(self, folder: str) -> str:
         return f"{self._root.uri}/{folder}"
 
@@ -102,9 +151,7 @@ class DayTable(Table):
     _FOLDER_PATTERN = "load=*/*=*"
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, day_column: str = "archive_date"):
-        super().__init__(spark, path)
-        self.schema = schema
-        self.day_column = day_column
+        super().__init__(spark, path, schema, day_column)
 
     def days(self) -> list[date]:
         """The sorted days that have rows. No data is read."""
@@ -114,11 +161,7 @@ class DayTable(Table):
         """The rows of ``days``, by default of all. Absent days are ignored, and other days are not even listed."""
         folders = self._state().folders
         wanted = folders if days is None else sorted(_keys(days))
-        paths = [self._uri(folder) for day in wanted for folder in folders.get(day, ())]
-        if not paths:
-            return small_frame(self.spark, [], self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self._root.uri)
-        return reader.parquet(*paths).select(*self.schema.names)
+        return self._read_folders([folder for day in wanted for folder in folders.get(day, ())])
 
     def replace(
         self, rows: DataFrame, days: Iterable[date] = (), *, batch: Batch | None = None, regroup: bool = True
@@ -156,9 +199,8 @@ class DayTable(Table):
     def _write(self, rows: DataFrame, regroup: bool) -> dict[str, list[str]]:
         load = self._new_load()
         rows = _conforming(rows, self.schema)
-        # Only adaptive execution splits a large day. Without it, regrouping would send each day through one task.
-        if regroup and rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
-            rows = rows.hint("rebalance", self.day_column)
+        if regroup:
+            rows = _regrouped(rows, self.day_column)
         rows.write.partitionBy(self.day_column).parquet(self._uri(load))
         folders = self._root.find(f"{load}/{self.day_column}=*")
         self._own.paths.update([load, *folders])
@@ -166,26 +208,20 @@ class DayTable(Table):
 
 
 class Snapshot(Table):
-    """A table, or a saved model, that is always replaced whole."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
-        super().__init__(spark, path)
-        self.schema = schema
+    """A table without days, or a saved model, that is published whole."""
 
     def folder(self) -> str:
         """The folder of the current version."""
         folders = self._state().folders
         if not folders:
             raise FileNotFoundError(f"nothing has been published to {self._root.uri}")
-        return self._uri(folders["current"][0])
+        return self._uri(folders[_CURRENT][0])
 
     def read(self) -> DataFrame:
         """The current rows. With a declared schema, a snapshot that was never published reads as empty."""
         if self.schema is None:
             return self.spark.read.parquet(self.folder())
-        if not self.version:
-            return small_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.folder())
+        return self._read_folders(self._state().folders.get(_CURRENT, []))
 
     def publish(self, rows: DataFrame, *, batch: Batch | None = None) -> None:
         """Replace the snapshot. Readers see the previous one until the new one is complete."""
@@ -198,7 +234,7 @@ class Snapshot(Table):
         base, load = self._state(), self._new_load()
         write(self._uri(load))
         self._own.paths.add(load)
-        self._commit(base, {"current": [load]}, batch)
+        self._commit(base, {_CURRENT: [load]}, batch)
 
 
 def _conforming(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -206,6 +242,12 @@ def _conforming(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(*schema.names).to(schema)
 
 
+def _regrouped(rows: DataFrame, *columns: str) -> DataFrame:
+    # Only adaptive execution splits a large group. Without it, regrouping would send each day through one task.
+    adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
+    return rows.hint("rebalance", *columns) if adaptive else rows
+
+
 def _with_loads(folders: Iterable[str]) -> set[str]:
     return {path for folder in folders for path in (folder, folder.partition("/")[0])}
 

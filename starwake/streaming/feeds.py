@@ -27,13 +27,10 @@ def exactly_once(
 
     def deliver(arrived: DataFrame, number: int) -> None:
         batch = Batch(stream, number)
-        if table.holds(batch):
-            # A stateful stream saves its state only as the rows are consumed.
-            arrived.write.format("noop").mode("append").save()
-            return
-        # Files that the previous batch retired have been left for readers until now.
-        table.sweep()
-        store(arrived, batch)
+        if not table.holds(batch):
+            # Files that the previous batch retired have been left for readers until now.
+            table.sweep()
+            store(arrived, batch)
 
     return rows.writeStream.foreachBatch(deliver).option("checkpointLocation", lake.stream_checkpoint(stream))
 

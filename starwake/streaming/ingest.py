@@ -1,6 +1,6 @@
 """Silver, gold and star bursts, kept current from streams in which rows may come in any order and however late."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,7 +11,7 @@ from starwake.operators.events import kept_events
 from starwake.rules import COUNTED_TYPES, LabelRule
 from starwake.session import cached
 from starwake.sources.lake import Lake
-from starwake.sources.tables import Batch
+from starwake.sources.tables import BUCKETS, Batch
 from starwake.streaming.feeds import exactly_once
 
 
@@ -27,8 +27,8 @@ def silver_stream(lines: DataFrame, hours: DataFrame, lake: Lake) -> DataStreamW
     return sink.options(path=lake.streamed_silver, checkpointLocation=lake.stream_checkpoint("silver"))
 
 
-def gold_stream(events: DataFrame, lake: Lake) -> DataStreamWriter:
-    """Merge a stream of silver events into gold, rewriting only the days that a micro-batch touches.
+def gold_stream(events: DataFrame, lake: Lake, buckets: int = BUCKETS) -> DataStreamWriter:
+    """Merge a stream of silver events into gold, rewriting only those buckets of a day that a micro-batch touches.
 
     The stored counts are the only state, so an event can be any number of days late without a state store growing.
     An event for an expired day brings that day back with only its late events, until the next expiry.
@@ -37,40 +37,60 @@ def gold_stream(events: DataFrame, lake: Lake) -> DataStreamWriter:
 
     def merge(arrived: DataFrame, batch: Batch) -> None:
         with cached(mergeable_counts(arrived)) as counts:
-            gold.replace(merge_counts(gold.read(days_of(counts)), counts), batch=batch)
+            gold.upsert(counts, merge_counts, batch=batch, buckets=buckets)
 
     return exactly_once(events, lake, "gold", gold, merge)
 
 
+def _week_of(seconds: Column) -> Column:
+    """The week in which a slot is stored. Absurd times share the first or the last."""
+    days = F.floor(seconds / (7 * 86400)) * 7
+    return F.date_from_unix_date(F.least(F.greatest(days, F.lit(0)), F.lit(70_000)).cast("int")).alias("week")
+
+
+def _add_slots(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    return stored.unionByName(arrived).groupBy("repo_id", "slot", "week").agg(F.sum("stars").alias("stars"))
+
+
+def _newer_windows(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    return stored.join(arrived, ["repo_id", "window_start"], "left_anti").unionByName(arrived)
+
+
 def star_window_stream(
-    events: DataFrame,
-    lake: Lake,
-    rule: LabelRule = LabelRule(),
-    slide: str = "12 hours",
-    lateness: str | None = None,
+    events: DataFrame, lake: Lake, rule: LabelRule = LabelRule(), slide_hours: int = 12, buckets: int = BUCKETS
 ) -> DataStreamWriter:
     """Keep ``lake.star_windows`` current: the sliding event-time windows in which a repository met the viral rule.
 
-    By default no event is too late, so the state keeps one count for each repository and window; use the RocksDB
-    state store. ``lateness``, such as '30 days', bounds the state at the price of ignoring later events.
+    Stars are counted per slot of ``slide_hours`` in ``lake.star_slots``, and every window that a micro-batch touches
+    is summed anew from its slots. So no event is too late, and executors hold no state.
     """
-    table = lake.star_windows
-    stars = events.where(F.col("event_type") == COUNTED_TYPES["stars"]).dropna(subset=["repo_id", "created_at"])
-    if lateness:
-        stars = stars.withWatermark("created_at", lateness)
-    counts = stars.groupBy("repo_id", F.window("created_at", f"{24 * rule.horizon_days} hours", slide)).count()
-    bursts = counts.where(F.col("count") >= rule.viral_minimum).select(
-        "repo_id",
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        F.col("count").alias("stars"),
-        utc_day("window.start").alias("window_date"),
-    )
+    span, uneven = divmod(24 * rule.horizon_days, slide_hours)
+    if uneven:
+        raise ValueError("a window must be a whole number of slides long")
+    slots, windows, slide = lake.star_slots, lake.star_windows, 3600 * slide_hours
+    slot, first = F.col("slot"), F.col("first_slot")
+    its_windows = F.explode(F.sequence(slot - span + 1, slot)).alias("first_slot")
+
+    def bursts_around(counts: DataFrame) -> DataFrame:
+        nearby = counts.select(F.explode(F.sequence(slot - span + 1, slot + span - 1)).alias("slot"))
+        stored = slots.read(days_of(nearby.select(_week_of(slot * slide)), "week"))
+        touched = counts.select("repo_id", its_windows)
+        parts = stored.select("repo_id", its_windows, "stars").join(touched, touched.columns, "left_semi")
+        sums = parts.groupBy(touched.columns).agg(F.sum("stars").alias("stars"))
+        start, end = F.timestamp_seconds(first * slide), F.timestamp_seconds((first + span) * slide)
+        times = {"window_start": start, "window_end": end, "window_date": utc_day(start)}
+        return sums.where(F.col("stars") >= rule.viral_minimum).withColumns(times).drop("first_slot")
 
     def upsert(arrived: DataFrame, batch: Batch) -> None:
-        with cached(arrived) as updated:
-            stored = table.read(days_of(updated, "window_date"))
-            unchanged = stored.join(updated, ["repo_id", "window_start"], "left_anti")
-            table.replace(unchanged.unionByName(updated), batch=batch)
+        per_slot = arrived.groupBy("repo_id", "slot", _week_of(slot * slide)).agg(F.count("*").alias("stars"))
+        with cached(per_slot) as counts:
+            # After a stop between the two commits, the slots have this micro-batch already.
+            if not slots.holds(batch):
+                slots.sweep()
+                slots.upsert(counts, _add_slots, batch=batch, buckets=buckets)
+            with cached(bursts_around(counts)) as bursts:
+                windows.upsert(bursts, _newer_windows, batch=batch, buckets=buckets)
 
-    return exactly_once(bursts, lake, "star_windows", table, upsert).outputMode("update")
+    stars = events.where(F.col("event_type") == COUNTED_TYPES["stars"]).dropna(subset=["repo_id", "created_at"])
+    slotted = stars.select("repo_id", F.floor(F.unix_seconds("created_at") / slide).alias("slot"))
+    return exactly_once(slotted, lake, "star_windows", windows, upsert)

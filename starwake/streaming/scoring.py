@@ -9,17 +9,34 @@ from starwake.ml.network import Network
 from starwake.ml.registry import Registry
 from starwake.plans.scoring import score_with_latest
 from starwake.rules import FEATURES, FLAG_THRESHOLD, ROW_KEY
+from starwake.session import cached
 from starwake.sources.lake import Lake
-from starwake.sources.tables import Batch
+from starwake.sources.tables import BUCKETS, Batch
 from starwake.streaming.feeds import exactly_once
 
 
+def _merge_alerts(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    sightings = stored.unionByName(arrived).groupBy("repo_id")
+    return sightings.agg(
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        F.sum("flagged_days").alias("flagged_days"),
+        F.min_by("first_prob", "first_date").alias("first_prob"),
+        F.max("peak_prob").alias("peak_prob"),
+    )
+
+
 def alert_stream(
-    features: DataFrame, lake: Lake, network: Network | None = None, threshold: float = FLAG_THRESHOLD
+    features: DataFrame,
+    lake: Lake,
+    network: Network | None = None,
+    threshold: float = FLAG_THRESHOLD,
+    buckets: int = BUCKETS,
 ) -> DataStreamWriter:
     """Keep one row in ``lake.alerts`` for each repository that has been flagged, in whatever order rows come.
 
-    ``network`` defaults to the lake's latest viral model at the start of the stream.
+    ``network`` defaults to the lake's latest viral model at the start of the stream. A micro-batch rewrites only
+    the buckets of the repositories that it flags, and nothing if it flags none.
     """
     network = network or Registry(lake.networks.read()).load_latest("viral")
     sightings = (
@@ -36,19 +53,8 @@ def alert_stream(
     )
 
     def merge(arrived: DataFrame, batch: Batch) -> None:
-        alerts = (
-            lake.alerts.read()
-            .unionByName(arrived)
-            .groupBy("repo_id")
-            .agg(
-                F.min("first_date").alias("first_date"),
-                F.max("last_date").alias("last_date"),
-                F.sum("flagged_days").alias("flagged_days"),
-                F.min_by("first_prob", "first_date").alias("first_prob"),
-                F.max("peak_prob").alias("peak_prob"),
-            )
-        )
-        lake.alerts.publish(alerts, batch=batch)
+        with cached(arrived) as flagged_rows:
+            lake.alerts.upsert(flagged_rows, _merge_alerts, batch=batch, buckets=buckets)
 
     return exactly_once(sightings, lake, "alerts", lake.alerts, merge)
 

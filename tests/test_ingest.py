@@ -151,9 +151,10 @@ def test_a_mistyped_source_does_not_empty_the_day(lake, source):
     assert tuples(lake.gold.read()) == DAY_ONE
 
 
-def test_an_outage_of_the_source_does_not_empty_the_day(lake, source, monkeypatch):
+@pytest.mark.parametrize("first_hour", ["timed out", bronze.NO_SUCH_FILE])
+def test_an_outage_of_the_source_does_not_empty_the_day(lake, source, monkeypatch, first_hour):
     ingest.ingest_yesterday(lake, source, as_of=day(2))
-    monkeypatch.setattr(bronze, "copy_file", lambda origin, target: "timed out")
+    monkeypatch.setattr(bronze, "copy_file", lambda _, target: first_hour if "hour=00" in target else "timed out")
     with pytest.raises(bronze.SourceUnreachable, match="timed out"):
         ingest.ingest_yesterday(lake, source, as_of=day(2))
     assert tuples(lake.gold.read()) == DAY_ONE
@@ -213,3 +214,26 @@ def test_expiry_keeps_the_day_on_the_limit(spark, lake):
     ]
     assert ingest.expire_gold(lake, as_of=day(19)) == []
     assert ingest.expire_gold(lake, as_of=day(19), keep_days=1) == [day(11)]
+
+
+def test_a_stopped_backfill_keeps_its_finished_groups_and_can_go_on(spark, lake, source):
+    with stop_at(Table, "_commit", 5), pytest.raises(Stopped):
+        ingest.ingest_days(lake, source, day(1), day(3), days_per_commit=2)
+    assert (tuples(lake.gold.read()), lake.bronze.days(), lake.silver.days()) == (DAY_ONE, [day(3)], [day(3)])
+    for resume, fetched_days in ((True, 1), (False, 3)):
+        files = ingest.ingest_days(Lake(spark, lake.root), source, day(1), day(3), days_per_commit=2, resume=resume)
+        assert len(files) == 24 * fetched_days
+        assert tuples(lake.gold.read()) == [*DAY_ONE, (3, day(3), "owner/name", 0, 0, 1, 0, 0)]
+
+
+def test_a_later_run_lists_every_dead_file_that_it_may_not_remove(spark, lake, source, caplog):
+    lake.gold.replace(gold_of(spark, {9: {-20: 9, 2: 9}}))
+    with stop_at(Table, "_commit", 2), pytest.raises(Stopped):
+        ingest.ingest_yesterday(lake, source, as_of=day(2))
+    later = Lake(spark, lake.root)
+    ingest.finish_gold(later)
+    assert ingest.expire_gold(later, as_of=day(3)) == [day(-20)]
+    stored = {f"file:{file}" for kind in ("*.parquet", "*.gz") for file in Path(lake.root).rglob(kind)}
+    listed = {file for file in stored if file.startswith(tuple(later.retired_folders()))}
+    assert stored - listed == {file.replace("file://", "file:") for file in later.gold.read().inputFiles()}
+    assert all(folder in caplog.text for folder in later.retired_folders())
