@@ -5,20 +5,23 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from functools import partial
+from itertools import islice
 
 from pyspark.sql import DataFrame
 
 from starwake import schemas
 from starwake.days import NotEnoughData, day_range
+from starwake.ml.explain import score_contributions
 from starwake.ml.registry import NoSuchModel, Registry
 from starwake.operators import serving
 from starwake.operators.audit import calendar_report, events_behind
 from starwake.operators.profiling import label_profile
 from starwake.operators.sketches import reach
 from starwake.plans import experiments, features, ingest, scoring, training
-from starwake.plans.loading import IMPORTABLE, import_gold_folders, import_tables
+from starwake.plans.export import export_plain
+from starwake.plans.loading import IMPORTABLE, import_gold_folders, import_silver_folders, import_tables
 from starwake.rules import FLAG_THRESHOLD, LABELS, RETENTION_DAYS, SEED
-from starwake.session import build_session
+from starwake.session import build_session, scratch_removed, small_frame
 from starwake.sources.bronze import SourceUnreachable
 from starwake.sources.lake import Lake
 from starwake.streaming.feeds import Inbox, drain
@@ -31,7 +34,7 @@ log = logging.getLogger("starwake")
 _Arguments = argparse.Namespace
 _Command = Callable[[Lake, _Arguments], DataFrame | None]
 
-_PRINTED_ROWS = 500
+_ROWS_PER_PAGE = 500
 
 # Each stream and the schema of the Parquet files that it takes in.
 _STREAMS = {
@@ -61,6 +64,8 @@ _OPTIONS = {
     "--input": {"required": True, "help": "the folder to read"},
     "--output": {"required": True, "help": "the folder to write to"},
     "--keep-days": {"type": int, "default": RETENTION_DAYS},
+    "--days-per-commit": {"type": int, "default": ingest.DAYS_PER_COMMIT},
+    "--resume": _FLAG | {"help": "pass over the days that the last backfill of this range committed"},
     "--seed": {"type": int, "default": SEED},
     "--keep-evidence": _FLAG | {"help": "store faulty lines and reach summaries before staging is cleared"},
     "--trending": _FLAG | {"help": "score with the trending model too"},
@@ -98,10 +103,17 @@ def _ingest(lake: Lake, args: _Arguments) -> None:
     ingest.ingest_yesterday(lake, args.source, args.as_of, args.keep_evidence)
 
 
-@_command("backfill", "first", "last", "--source", "--keep-evidence")
+@_command("backfill", "first", "last", "--source", "--keep-evidence", "--days-per-commit", "--resume")
 def _backfill(lake: Lake, args: _Arguments) -> None:
     """Turn the archive files of a range of days into gold."""
-    ingest.ingest_days(lake, args.source, args.first, args.last, args.keep_evidence)
+    grouping = {"days_per_commit": args.days_per_commit, "resume": args.resume}
+    ingest.ingest_days(lake, args.source, args.first, args.last, args.keep_evidence, **grouping)
+
+
+@_command("start", "first", "--source", "--as-of", "--seed")
+def _start(lake: Lake, args: _Arguments) -> None:
+    """Backfill up to yesterday, train a viral model and publish its first predictions."""
+    scoring.start_from_archive(lake, args.source, args.first, args.as_of, args.seed)
 
 
 @_command("land", "first", "last", "--source")
@@ -177,6 +189,18 @@ def _import_gold(lake: Lake, args: _Arguments) -> None:
     import_gold_folders(lake, args.input)
 
 
+@_command("import-silver", "--input", "--first", "--last")
+def _import_silver(lake: Lake, args: _Arguments) -> DataFrame:
+    """Recount events from year=/month=/day= folders into gold."""
+    return import_silver_folders(lake, args.input, args.first, args.last)
+
+
+@_command("export", "--output")
+def _export(lake: Lake, args: _Arguments) -> None:
+    """Publish gold and the predictions as plain Parquet at fixed paths."""
+    export_plain(lake, args.output)
+
+
 @_command("features", "--first", "--last")
 def _features(lake: Lake, args: _Arguments) -> None:
     """Overwrite the features table from gold."""
@@ -235,6 +259,19 @@ def _compare(lake: Lake, args: _Arguments) -> DataFrame:
     return scoring.compare_versions(lake.training.read(), Registry(lake.networks.read()), args.models)
 
 
+@_command("rank-labelled")
+def _rank_labelled(lake: Lake, args: _Arguments) -> DataFrame:
+    """List the training table by the latest viral model's score."""
+    return scoring.rank_labelled(lake.training.read(), Registry(lake.networks.read())).orderBy("rank")
+
+
+@_command("explain", "--threshold")
+def _explain(lake: Lake, args: _Arguments) -> DataFrame:
+    """Share the score of each flagged prediction among the features."""
+    network = Registry(lake.networks.read()).load_latest("viral")
+    return score_contributions(lake.predictions.read(), network, args.threshold)
+
+
 @_command("backtest")
 def _backtest(lake: Lake, args: _Arguments) -> DataFrame:
     """Replay daily scoring over gold."""
@@ -284,6 +321,7 @@ def _stream(lake: Lake, args: _Arguments) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starwake", description="Find the repositories that are about to take off.")
     parser.add_argument("--lake", required=True, help="the storage folder, on any file system that Spark can reach")
+    parser.add_argument("--save-report", metavar="FOLDER", help="write the report to a new Parquet folder, unprinted")
     parser.set_defaults(first=None, last=None)
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (run, options) in _COMMANDS.items():
@@ -294,19 +332,31 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _print(report: DataFrame) -> None:
+    """Print all rows, a page at a time, so that they are never held at once."""
+    shown = report.select(*(report[name].cast("string") for name in report.columns))
+    rows = shown.toLocalIterator()
+    for page in iter(lambda: list(islice(rows, _ROWS_PER_PAGE)), []):
+        small_frame(report.sparkSession, page, shown.schema).show(len(page), truncate=False)
+
+
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command, print its report if it has one, and return the exit status."""
+    """Run one command, print or save its report if it has one, and return the exit status."""
     parser = _parser()
     args = parser.parse_args(argv)
     if args.first and args.last and args.last < args.first:
         parser.error("the last day comes before the first")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    try:
-        report = args.run(Lake(build_session(), args.lake), args)
-    except (NotEnoughData, NoSuchModel, SourceUnreachable, FileNotFoundError) as problem:
-        log.error("%s", problem)
-        return 1
-    if report is not None:
-        report.show(_PRINTED_ROWS, truncate=False)
+    spark = build_session()
+    with scratch_removed(spark):
+        try:
+            report = args.run(Lake(spark, args.lake), args)
+        except (NotEnoughData, NoSuchModel, SourceUnreachable, FileNotFoundError) as problem:
+            log.error("%s", problem)
+            return 1
+        if report is not None and args.save_report:
+            report.write.parquet(args.save_report)
+        elif report is not None:
+            _print(report)
     return 0

@@ -1,12 +1,19 @@
-"""What each feature contributes to a label."""
+"""What each feature contributes to a label, and to a single score."""
 
-from pyspark.sql import DataFrame
+import math
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starwake.functions.scores import flagged
 from starwake.ml.classifiers import logistic_regression, mllib_input
+from starwake.ml.examples import as_matrix
+from starwake.ml.network import Layers, Network, logistic
 from starwake.ml.scaling import fit_standard
 from starwake.operators.sampling import balanced_weight, class_sizes
-from starwake.rules import FEATURES
+from starwake.rules import FEATURES, FLAG_THRESHOLD
 from starwake.session import checkpoint, small_frame
 
 _TERMS = "term string, coefficient double, objective double"
@@ -33,3 +40,45 @@ def logistic_terms(rows: DataFrame, label: str) -> DataFrame:
     objective = distinct.agg(F.sum(weight * loss)).first()[0] + sum(slope**2 for slope in slopes.values()) / 2
     terms = slopes | {"intercept": model.intercept}
     return small_frame(rows.sparkSession, [(term, value, objective) for term, value in terms.items()], _TERMS)
+
+
+def _shapley_values(layers: Layers, baseline: np.ndarray, point: Column) -> Column:
+    """For a scaled point: the probability at the ``baseline``, then each feature's share of the difference from it."""
+    size = len(baseline)
+    members = (np.arange(2**size)[:, None] >> np.arange(size)) & 1
+    # The share of all orders in which a feature comes right after a given set of so many others.
+    after = np.array([1 / (size * math.comb(size - 1, others)) for others in range(size)] + [0])
+    counts = members.sum(axis=1, keepdims=True)
+    weights = np.where(members, after[counts - 1], -after[counts])
+
+    @F.arrow_udf("array<double>")
+    def shapley_values(points: pa.Array) -> pa.Array:
+        values = []
+        for own in as_matrix(points):
+            hidden = np.maximum(np.where(members, own, baseline) @ layers.hidden_weights + layers.hidden_bias, 0)
+            worth = logistic(hidden @ layers.output_weights + layers.output_bias)
+            values.append(np.append(worth[0], worth @ weights))
+        return pa.array(values, pa.list_(pa.float64()))
+
+    return shapley_values(point)
+
+
+def score_contributions(rows: DataFrame, network: Network, threshold: float = FLAG_THRESHOLD) -> DataFrame:
+    """Why the network flags each repository that it does: every feature's exact Shapley value, one row each.
+
+    A feature that is left out takes its mean over all ``rows``, and ``base_prob`` is the score with all left out. A
+    repository's contributions add up to its ``viral_prob`` less that.
+    """
+    means = rows.agg(*(F.zeroifnull(F.avg(name)).alias(name) for name in FEATURES))
+    baseline = np.array(means.select(network.scaler.point()).first()[0])
+    chosen = network.score(rows.select("repo_id", *FEATURES), "viral_prob").where(flagged("viral_prob", threshold))
+    explained = chosen.withColumn("shares", _shapley_values(network.layers, baseline, network.scaler.point()))
+    terms = (
+        F.struct(
+            F.lit(name).alias("feature"),
+            F.col(name).cast("double").alias("feature_value"),
+            F.col("shares")[index].alias("contribution"),
+        )
+        for index, name in enumerate(FEATURES, 1)
+    )
+    return explained.select("repo_id", F.inline(F.array(*terms)), F.col("shares")[0].alias("base_prob"), "viral_prob")

@@ -1,17 +1,25 @@
 """Starting a lake from exported tables."""
 
+import logging
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starwake import schemas
-from starwake.session import concurrently
+from starwake.days import day_folder, day_range, folder_day
+from starwake.operators.counts import daily_counts
+from starwake.session import concurrently, small_frame, temporary_tables
 from starwake.sources.dataset import read_table
+from starwake.sources.files import Location
 from starwake.sources.lake import Lake
 
+log = logging.getLogger(__name__)
+
 # Each exported table and how it is stored in a lake.
 IMPORTABLE = {
     "repo_events": lambda lake, rows: lake.silver.replace(rows),
@@ -35,6 +43,53 @@ def import_gold_folders(lake: Lake, folder: str) -> list[date]:
     return lake.gold.replace(counts.withColumn("archive_date", F.make_date("year", "month", "day")), regroup=False)
 
 
+def _counts_of_file(events: DataFrame, day: date) -> DataFrame:
+    # Tools that store a column with gaps as doubles write ids as whole numbers, and NaN for none.
+    in_file_order = events.select(
+        F.col("event_type").cast("string"),
+        F.col("repo_id").try_cast("long").alias("repo_id"),
+        F.col("repo_name").cast("string"),
+        F.col("_metadata.row_index").alias("event_seq"),
+    )
+    return daily_counts(in_file_order.withColumns({"archive_date": F.lit(day), "archive_hour": F.lit(0)}))
+
+
+def import_silver_folders(lake: Lake, folder: str, first: date | None = None, last: date | None = None) -> DataFrame:
+    """Recount into gold the events that another tool keeps in ``year=/month=/day=/events.parquet``, by default all.
+
+    The path gives the day and the rows' order their arrival. The files are only read. Returns each day's
+    ``source_path`` and ``status``: 'recounted', or else 'missing', 'unreadable' or 'no_columns', for which gold stays.
+    """
+    spark, root = lake.spark, Location(lake.spark, folder)
+    files = {folder_day(path): path for path in root.find("year=*/month=*/day=*/events.parquet")}
+    ends = [day for day in (first, last, *files) if day and (first or day) <= day <= (last or day)]
+    days, counted = day_range(min(ends), max(ends)) if ends else [], {}
+    with temporary_tables(spark) as store:
+
+        def recount(day: date) -> str:
+            if day not in files:
+                return "missing"
+            try:
+                events = spark.read.parquet(f"{root.uri}/{files[day]}")
+                if not {"event_type", "repo_id", "repo_name"} <= set(events.columns):
+                    return "no_columns"
+                counted[day] = store(_counts_of_file(events, day))
+            except (Py4JJavaError, PySparkException) as error:
+                if "FAILED_READ_FILE" not in str(error):
+                    raise
+                return "unreadable"
+            return "recounted"
+
+        statuses = dict(zip(days, concurrently(spark, (partial(recount, day) for day in days))))
+        if counted:
+            lake.gold.replace(reduce(DataFrame.unionByName, counted.values()), counted, regroup=False)
+    for day in sorted(statuses.keys() - counted.keys()):
+        log.warning("skipping the silver of %s: %s", day, statuses[day])
+    name = root.uri.rpartition("/")[2]
+    report = [(day, f"{name}/{files.get(day, f'{day_folder(day)}/events.parquet')}", statuses[day]) for day in days]
+    return small_frame(spark, report, "archive_date date, source_path string, status string")
+
+
 def lake_with(spark: SparkSession, data_dir: str, *names: str) -> Lake:
     """A new scratch lake that holds the named tables, for a job that changes what it reads."""
     lake = Lake.scratch(spark)

@@ -7,18 +7,20 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwake.days import Calendar, days_of, shift, widen
+from starwake.days import Calendar, NotEnoughData, days_of, shift, widen
 from starwake.functions.display import repo_url
 from starwake.functions.general import translate
-from starwake.functions.scores import flagged
+from starwake.functions.scores import flagged, more_likely_than_not
 from starwake.ml.network import chosen_probability
 from starwake.ml.registry import Registry
 from starwake.operators import evaluation
 from starwake.operators.features import labelled_rows
+from starwake.operators.ordering import with_position
 from starwake.operators.ranking import ranking_metrics
 from starwake.plans.features import features_between
-from starwake.plans.ingest import ingest_yesterday
-from starwake.rules import FLAG_THRESHOLD, LOOKBACK_DAYS, TRENDING_NETWORK_THRESHOLD
+from starwake.plans.ingest import ingest_days, ingest_yesterday
+from starwake.plans.training import retrain
+from starwake.rules import FLAG_THRESHOLD, LOOKBACK_DAYS, ROW_KEY, SEED, TRENDING_NETWORK_THRESHOLD
 from starwake.session import checkpoint
 from starwake.sources.lake import Lake
 
@@ -77,6 +79,29 @@ def run_daily(
     return predict_yesterday(lake, as_of, trending)
 
 
+def start_from_archive(lake: Lake, source: str, first: date, as_of: date, seed: int = SEED) -> dict[str, int]:
+    """Get to predictions without a model at hand: ingest from ``first`` to yesterday, retrain, and score yesterday.
+
+    If yesterday turns out to be empty or without history, the job stops before it saves a model or expires any gold.
+    """
+    day = shift(as_of, -1)
+    ingest_days(lake, source, first, day)
+    if day not in Calendar(lake.gold.days()).with_history():
+        raise NotEnoughData(f"{day} cannot be scored, since gold has no rows for it or for the week before")
+    retrain(lake, as_of, seed)
+    return predict_yesterday(lake, as_of)
+
+
+def rank_labelled(labelled: DataFrame, registry: Registry) -> DataFrame:
+    """All labelled rows in one list by the latest viral model's score, with its own decision beside the true label."""
+    shown = ("repo_name", "stars", "avg_stars_7d", "star_velocity", "viral")
+    scored = registry.load_latest("viral").score(labelled, "viral_prob").select(*ROW_KEY, *shown, "viral_prob")
+    # Scored once, although choosing the sort's ranges and sorting each pass over the rows.
+    ranked = with_position(checkpoint(scored), [F.desc("viral_prob"), *ROW_KEY], "rank")
+    decision = more_likely_than_not("viral_prob").cast("int").alias("viral_pred")
+    return ranked.select(*ROW_KEY, "rank", *shown, decision, "viral_prob")
+
+
 def score_with_latest(rows: DataFrame, registry: Registry, threshold: float = FLAG_THRESHOLD) -> DataFrame:
     """Add the latest viral model's name, probability and decision to rows that hold the features."""
     model = registry.latest("viral")

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starwake.days import day_after
 from starwake.operators.audit import calendar_report, reconcile
-from starwake.plans.ingest import expire_gold_with_report, finish_gold, recount_gold
+from starwake.plans.export import export_plain, read_plain
+from starwake.plans.ingest import expire_gold, expire_gold_with_report, finish_gold, recount_gold
 from starwake.plans.loading import lake_with
 from starwake.queries import common_sql
+from starwake.rules import COUNTS
+from starwake.session import scratch_folder
 from starwake.sources.dataset import read_table
 
 
@@ -56,6 +59,29 @@ FROM repo_days GROUP BY archive_date
 """
 
 
+def export_plain_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export gold and the predictions, expire old gold, export again, and return what a plain reader then finds."""
+    lake, folder = lake_with(spark, data_dir, "repo_days", "prediction_rows"), scratch_folder(spark)
+    export_plain(lake, folder)
+    if days := lake.gold.days():
+        expire_gold(lake, day_after(days))
+    export_plain(lake, folder)
+    columns = ("dataset", "repo_id", "date", "export_path", "repo_name", *COUNTS, "viral_prob", "trending_prob")
+    return read_plain(spark, folder).select(*columns)
+
+
+EXPORT_PLAIN_TABLES_SQL = f"""
+SELECT 'gold' AS dataset, repo_id, archive_date::VARCHAR AS date,
+       strftime(archive_date, 'gold/year=%Y/month=%m/day=%d/metrics.parquet') AS export_path, repo_name,
+       {", ".join(COUNTS)}, NULL::DOUBLE AS viral_prob, NULL::DOUBLE AS trending_prob
+FROM repo_days WHERE archive_date >= (SELECT max(archive_date) + 1 - 8 FROM repo_days)
+UNION ALL
+SELECT 'predictions', repo_id, archive_date::VARCHAR, 'predictions/latest.parquet', repo_name, {", ".join(COUNTS)},
+       viral_prob, trending_prob
+FROM prediction_rows
+"""
+
+
 def gold_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which days gold has, where its gaps are, and which days retraining can use."""
     return calendar_report(read_table(spark, data_dir, "repo_days"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starwake.days import day_after, days_of
+from starwake.ml.explain import score_contributions
 from starwake.ml.registry import Registry
 from starwake.plans import scoring
 from starwake.queries import common_sql
@@ -146,3 +147,14 @@ WITH replayed AS (
 SELECT archive_date, model_name, {common_sql.CONFUSION}, {common_sql.MEASURES}
 FROM ({common_sql.scored("replayed", "model_name = r.in_service")}) GROUP BY 1, 2
 """
+
+
+def rank_labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole training table in order of the newest viral model's score, to inspect its hits and mistakes."""
+    return scoring.rank_labelled(read_table(spark, data_dir, "training_rows"), _registry(spark, data_dir))
+
+
+def explain_viral_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each published repository that the newest viral model flags, its score shared among the ten features."""
+    network = _registry(spark, data_dir).load_latest("viral")
+    return score_contributions(read_table(spark, data_dir, "prediction_rows"), network)

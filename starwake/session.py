@@ -18,7 +18,6 @@ from starwake.sources.files import Location, OwnFiles
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _checkpoint_lock = threading.Lock()
 
 # Writes rows to the shared folder and returns them as read from there.
@@ -31,9 +30,7 @@ def build_session(name: str = "starwake") -> SparkSession:
         SparkSession.builder.appName(name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.variant.allowDuplicateKeys", "true")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config("spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
         .getOrCreate()
     )
 
@@ -83,6 +80,16 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     return _written(rows, scratch_folder(rows.sparkSession))
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[Location]:
+    """A new ``scratch_folder`` that is removed, with all that was put into it, when the ``with`` block ends."""
+    parent, _, name = scratch_folder(spark).rpartition("/")
+    try:
+        yield Location(spark, f"{parent}/{name}")
+    finally:
+        OwnFiles(Location(spark, parent), {name}).remove({name})
+
+
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[Store]:
     """Gives a function like ``scratch_table`` whose tables are removed when the ``with`` block ends.
@@ -90,17 +97,30 @@ def temporary_tables(spark: SparkSession) -> Iterator[Store]:
     Whatever leaves the block must not read them. Inside it, shuffle files go as soon as their step is stored, so a
     job of many steps needs the disk of its largest step, not of all together.
     """
-    folder, names = scratch_folder(spark), itertools.count()
-    parent, _, name = folder.rpartition("/")
-    own = OwnFiles(Location(spark, parent))
-    own.paths.add(name)
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    names, before = itertools.count(), spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        yield lambda rows: _written(rows, f"{folder}/{next(names)}")
+        with temporary_folder(spark) as folder:
+            yield lambda rows: _written(rows, f"{folder.uri}/{next(names)}")
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
-        own.remove({name})
+
+
+@contextmanager
+def scratch_removed(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the ``with`` block ends, the checkpoints and scratch tables that the application made inside it."""
+
+    def contents() -> set[str]:
+        # Spark makes this folder for the application alone, below the configured one.
+        folder = spark.sparkContext.getCheckpointDir()
+        return set(Location(spark, folder).find("{scratch,rdd}-*")) if folder else set()
+
+    earlier = contents()
+    try:
+        yield
+    finally:
+        if made := contents() - earlier:
+            OwnFiles(Location(spark, shared_folder(spark)), made).remove(made)
 
 
 @contextmanager

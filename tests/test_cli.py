@@ -5,6 +5,8 @@ import logging
 import pytest
 
 from starwake.cli import main
+from starwake.session import scratch_table, shared_folder
+from starwake.sources.files import Location
 from tests.support import data_dir, day, event_line, gold_of, tuples, write_hour
 
 
@@ -14,16 +16,10 @@ def run(spark, lake, capsys):
         assert main(["--lake", lake.root, *line.split()]) == status
         return capsys.readouterr().out
 
-    settings = (
-        "spark.sql.session.timeZone",
-        "spark.sql.streaming.stateStore.providerClass",
-        "spark.sql.variant.allowDuplicateKeys",
-    )
-    before = {name: spark.conf.get(name) for name in settings}
+    zone = spark.conf.get("spark.sql.session.timeZone")
     yield run_command
     logging.getLogger("starwake").setLevel(logging.NOTSET)
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    spark.conf.set("spark.sql.session.timeZone", zone)
 
 
 @pytest.fixture
@@ -32,7 +28,9 @@ def source(tmp_path):
     return tmp_path / "source"
 
 
-def test_from_imported_gold_through_training_to_a_top_list(run, lake, source):
+def test_from_imported_gold_through_training_to_a_top_list(spark, run, lake, source):
+    shared = Location(spark, shared_folder(spark))
+    earlier, scratch = scratch_table(spark.range(1)), set(shared.find("*"))
     run(f"import repo_days --input {data_dir('sf0.001')}")
     run("features")
     run("label --stored-features")
@@ -48,6 +46,14 @@ def test_from_imported_gold_through_training_to_a_top_list(run, lake, source):
     assert "owner/rocket" not in run("show --stars 0 50")
     assert "|2 " in run("show --view counts")
     assert "|2026-01-01  |insert|2 " in run("refresh 2026-01-01 2026-01-01")
+    assert "star_velocity" in run("explain") and "viral_pred" in run("rank-labelled")
+    assert set(shared.find("*")) <= scratch and earlier.count() == 1
+
+
+def test_a_long_report_is_printed_or_saved_whole(spark, run, tmp_path):
+    assert run("audit-hours 2026-01-01 2026-01-30").count("missing") == 720
+    assert run(f"--save-report {tmp_path}/report audit-hours 2026-01-01 2026-01-30") == ""
+    assert spark.read.parquet(f"{tmp_path}/report").count() == 720
 
 
 def test_an_ingest_taken_step_by_step(run, lake, source):

@@ -1,9 +1,10 @@
+from pathlib import Path
 from types import SimpleNamespace
 from unittest import mock
 
 import pytest
 
-from starwake.session import checkpoint, concurrently, scratch_table, shared_folder
+from starwake.session import checkpoint, concurrently, scratch_table, shared_folder, temporary_tables
 from tests.support import tuples
 
 
@@ -41,3 +42,13 @@ def test_concurrent_steps_keep_their_order_and_their_errors(spark):
     assert concurrently(spark, [spark.range(5000).count, lambda: "quick"]) == [5000, "quick"]
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, [lambda: 1, lambda: 1 / 0])
+
+
+def test_temporary_tables_go_even_after_an_error_and_settings_are_restored(spark):
+    settings = spark.conf.getAll
+    with pytest.raises(ZeroDivisionError), temporary_tables(spark) as store:
+        temporary = store(spark.range(3))
+        files, result = temporary.inputFiles(), scratch_table(temporary)
+        raise ZeroDivisionError
+    assert files and not any(Path(file.removeprefix("file:")).exists() for file in files)
+    assert result.count() == 3 and all(settings.get(name, "false") == now for name, now in spark.conf.getAll.items())
