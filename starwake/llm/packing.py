@@ -50,11 +50,9 @@ def _tokenized(docs: DataFrame, tokens: TokenIds) -> DataFrame:
     dominant source is spread over all partitions.
     """
     spark, ticket = docs.sparkSession, F.xxhash64("doc_id")
-    partitions = shuffle_partitions(spark)
-    lot = F.shiftright(ticket, 64 - (16 * partitions).bit_length()).alias("lot")
+    lot = F.shiftright(ticket, 64 - (16 * shuffle_partitions(spark)).bit_length()).alias("lot")
     typed = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), "text")
-    dealt = typed.select("*", lot).repartition(partitions, "lot")
-    encoded = dealt.select("doc_id", "source", "lot", tokens.of(spark, F.col("text")).alias("ids"))
+    encoded = typed.select("doc_id", "source", lot, tokens.of(spark, F.col("text")).alias("ids"))
     sized = encoded.withColumn("doc_tokens", (F.length("ids") / np.dtype(tokens.id_type).itemsize).cast("long"))
     so_far = Window.partitionBy("lot", "source").orderBy(ticket, "ids").rowsBetween(Window.unboundedPreceding, 0)
     return sized.withColumn("ahead", F.sum("doc_tokens").over(so_far) - F.col("doc_tokens"))

@@ -1,6 +1,8 @@
 """Token ids for whole texts, from a tokenizer file of the ``tokenizers`` library."""
 
 import os
+from collections.abc import Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -10,21 +12,42 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starwake.llm.batches import chunk_ranges
+from starwake.llm.batches import chunk_ranges, offsets_of
 
-# A worker remembers the ids of this many words of up to this length, which takes about 100 MB at most.
-_KNOWN_WORDS = 600_000
-_KNOWN_WORD_BYTES = 24
+# A worker remembers about this many bytes of words and their ids, which is over a million words.
+_KNOWN_BYTES = 1 << 25
 _WORD_CHUNK_BYTES = 1 << 22
-_LIBRARY_CHUNK_BYTES = 1 << 16
-_PROBE = " It's  12\t34,\n\nsee:\r\nthe\vcafé\f. . s "
+
+# New words are encoded this many at a time, with a rare word of one token between them.
+_WORDS_PER_CALL = 200
+_MARK = "^"
+
+_PROBE = " It's  12\t34,\n\nSEE: http://a.b/c-d\r\n(the)\vcafé\f. . s!! "
+
+
+def _simplified(texts: pa.Array, reserved: list[bytes]) -> pa.Array:
+    """The texts with far fewer distinct words: ASCII letters in lower case, and set apart from punctuation after them.
+
+    A letter that a combining mark might follow stays as it is, and so does all if a ``reserved`` string occurs.
+    """
+    encoded = texts.cast(pa.large_binary()).to_pylist()
+    joined = b" ".join([*encoded, b""])
+    if any(map(joined.lower().__contains__, reserved)):
+        return texts.cast(pa.large_string())
+    data, offsets = np.frombuffer(joined, np.uint8).copy(), offsets_of([len(text) + 1 for text in encoded])
+    letter, following = (data[:-1] | 0x20) - ord("a") < 26, data[1:]
+    data[:-1] |= (letter & (following < 0x80)).view(np.uint8) << 5
+    gaps = np.flatnonzero(letter & (following >= ord("!")) & (following <= ord("/"))) + 1
+    buffers = offsets + np.searchsorted(gaps, offsets), np.insert(data, gaps, ord(" "))
+    return pa.LargeStringArray.from_buffers(len(texts), *map(pa.py_buffer, buffers))
 
 
 class _Encoder:
     """Encodes texts to packed ids.
 
-    If the tokenizer drops white space, a text's ids are those of its words in a row. Each distinct word is then
-    encoded only once, which is several times faster. Any other tokenizer gets the whole texts.
+    If the tokenizer drops white space and case and splits off punctuation, a text's ids are those of its words in a
+    row. Each distinct word is then encoded only once, which is several times faster. A probe text tells whether that
+    holds, and any other tokenizer gets the whole texts.
     """
 
     def __init__(self, definition: str, id_type: str):
@@ -33,32 +56,44 @@ class _Encoder:
         self._tokenizer, self._id_type = Tokenizer.from_str(definition), id_type
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        whole, *words = self._packed(pa.array([_PROBE, *_PROBE.split()]))
-        self._by_word = whole == b"".join(words)
-
-    def _packed(self, texts: pa.Array) -> list[bytes]:
-        return [
-            np.array(encoding.ids, self._id_type).tobytes()
-            for rows in chunk_ranges(texts, _LIBRARY_CHUNK_BYTES)
-            for encoding in self._tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False)
-        ]
-
-    def _word_ids(self, words: pa.Array) -> pa.Array:
-        keys = words.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
-        ids = list(map(self._known.get, keys))
-        new = [index for index, packed in enumerate(ids) if packed is None]
-        for index, packed in zip(new, self._packed(words.take(pa.array(new, pa.int64())))):
-            ids[index] = packed
-            if len(self._known) < _KNOWN_WORDS and len(keys[index]) <= _KNOWN_WORD_BYTES:
-                self._known[keys[index]] = packed
-        return pa.array(ids, pa.binary())
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._reserved, self._mark = [token.encode().lower() for token in added], self._ids(_MARK)
+        self._known = pa.record_batch({"word": pa.array([], pa.large_string()), "ids": pa.array([], pa.binary())})
+        probes = [pa.array([_PROBE]), pa.array([" ".join(added)])]
+        self._by_word = len(self._mark) == 1 and all(self._whole(one) == self._word_by_word(one) for one in probes)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, as one binary value."""
-        if not self._by_word:
-            return pa.array(self._packed(texts), pa.binary())
-        split = pc.ascii_split_whitespace(texts)
+        return self._word_by_word(texts) if self._by_word else self._whole(texts)
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self._id_type)
+
+    def _each(self, words: list[str]) -> Iterator[bytes]:
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            group = words[first : first + _WORDS_PER_CALL]
+            ids = self._ids(f" {_MARK} ".join(group))
+            marks, packed, width = np.flatnonzero(ids == self._mark).tolist(), ids.tobytes(), ids.itemsize
+            if len(marks) == len(group) - 1:
+                yield from (packed[(mark + 1) * width : end * width] for mark, end in pairwise([-1, *marks, len(ids)]))
+            else:
+                yield from (self._ids(word).tobytes() for word in group)
+
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        places = pc.index_in(self._known["word"], value_set=words)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), known)
+        new_ids = pa.array(self._each(words.take(new).to_pylist()), pa.binary())
+        ids = pa.concat_arrays([self._known["ids"].filter(places.is_valid()), new_ids])
+        if self._known.nbytes < _KNOWN_BYTES:
+            self._known = pa.concat_batches([self._known, pa.record_batch({"word": words.take(new), "ids": new_ids})])
+        return ids.take(np.argsort(np.concatenate([known, new])))
+
+    def _whole(self, texts: pa.Array) -> pa.Array:
+        return pa.array([self._ids(text).tobytes() for text in texts.to_pylist()], pa.binary())
+
+    def _word_by_word(self, texts: pa.Array) -> pa.Array:
+        split = pc.ascii_split_whitespace(_simplified(texts, self._reserved))
         words = split.values.dictionary_encode()
         ids = self._word_ids(words.dictionary).take(words.indices)
         return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), pa.scalar(b""))

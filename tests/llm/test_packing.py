@@ -1,4 +1,5 @@
 import os
+import random
 from collections import Counter, defaultdict
 from itertools import accumulate
 
@@ -41,7 +42,9 @@ def test_the_schedule_equals_a_round_robin_played_turn_by_turn(queues, window):
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_ids_equal_those_of_the_whole_text(spark, name):
-    texts = [row[1] for row in odd_documents()] + ["ΟΔΟΣ e \u0301 it 's a<|endoftext|>b\x1cc\u2003d\x85e 1234 İ"]
+    chance, parts = random.Random(6), [*"aAJsS'.,!-^1 \n\x1c\x85\u2003\u030c\u0338<İΣÉ😀", "re", "The"]
+    texts = ["".join(chance.choices(parts, k=30)) for _ in range(400)]
+    texts += [row[1] for row in odd_documents()] + ["a<|endoftext|>b <|ENDOFTEXT|>"]
     tokenizer, tokens = Tokenizer.from_file(tokenizer_file(name)), TokenIds(tokenizer_file(name), end_id=70_000)
     found = documents(spark, list(enumerate(texts))).select("text", tokens.of(spark, F.col("text"))).collect()
     for text, ids in found:
