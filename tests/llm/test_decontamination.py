@@ -39,8 +39,8 @@ def brute_force(rows, items, overlap):
 @pytest.mark.parametrize("overlap", [Overlap(), Overlap(containment=0.7)])
 def test_hits_equal_brute_force(spark, overlap):
     long, exact, chance = prose(1, 25), prose(2, 13), random.Random(4)
-    items = [(10, long), (9, long), (9, long), (2, exact), (3, "Rare É"), (4, "zzz"), (5, "no " * 20), (None, "p q r s")]
-    items += [(6, None), (7, "?!")]
+    items = [(10, long), (9, long), (9, long), (2, exact), (3, "Rare É"), (4, "zzz"), (5, "no " * 20)]
+    items += [(None, "p q r s"), (6, None), (7, "?!")]
     texts = [long, long.upper().replace(" ", "_-\n"), "rare É, zzz", "rare é zzzz", "no " * 12, "no " * 30, "p q r s"]
     texts += [f"{prose(3, filler)} {exact}" for filler in (247, 248)]
     for number in range(40):

@@ -41,8 +41,11 @@ def test_stretches_run_from_surge_to_dive():
     assert dense_stretches(np.array([0, 3, 0]), LineBlocks()) == [slice(1, 2)]
 
 
+FRAGMENTS = [*"<>/&#;\"'= x![-?", "<p>", "</div>", "<div ", "<![", "<!--", "<script>", "9" * 5000]
+
+
 @settings(database=None, deadline=None)
-@given(st.lists(st.sampled_from([*"<>/&#;\"'= x![-?", "<p>", "</div>", "<div ", "<![", "<!--", "<script>", "9" * 5000])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_malformed_html_gives_trimmed_text(parts):
     text = main_text("".join(parts))
     assert text == text.strip() and "  " not in text

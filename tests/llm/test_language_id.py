@@ -33,7 +33,9 @@ def test_scores_equal_naive_bayes_without_hashing(spark, model):
         plain = "  " + "".join(letter if letter.isalpha() else " " for letter in text.lower()) + "  "
         return [gram for n in (1, 2, 3) for at in range(len(plain) - n + 1) if (gram := plain[at : at + n]).strip()]
 
-    counts = {lang: Counter(gram for row in TRAINING if row[2] == lang for gram in ngrams(row[1])) for lang in LANGUAGES}
+    counts = {lang: Counter() for lang in LANGUAGES}
+    for _, text, lang in TRAINING:
+        counts[lang].update(ngrams(text))
     seen, texts = set().union(*counts.values()), ["e", "an", "en", "de", "n"]
     for text, (lang, score) in zip(texts, predictions(spark, model, texts)):
         known = [gram for gram in ngrams(text) if gram in seen]

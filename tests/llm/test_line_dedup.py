@@ -24,7 +24,9 @@ def brute_force(rows, run):
         yield doc_id, rest, sorted(gone)
 
 
-@pytest.mark.parametrize(("run", "broadcast_rows"), [(RunLength(), 1000), (RunLength(5, 30), 0), (RunLength(2, 1), 1000)])
+@pytest.mark.parametrize(
+    ("run", "broadcast_rows"), [(RunLength(), 1000), (RunLength(5, 30), 0), (RunLength(2, 1), 1000)]
+)
 def test_deleted_lines_equal_brute_force(spark, monkeypatch, run, broadcast_rows):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
     chance = random.Random(3)
@@ -37,7 +39,8 @@ def test_deleted_lines_equal_brute_force(spark, monkeypatch, run, broadcast_rows
 
 def test_the_first_copy_short_repeats_and_other_columns_stay(spark):
     passage, many = prose(1, 51), "\n".join(map(str, range(20_000)))
-    docs = documents(spark, [(2, f"Home\nmine\n{passage}"), (1, f"Home\n{passage}\nend"), (3, many), (4, f"{many}\nnew")])
+    rows = [(2, f"Home\nmine\n{passage}"), (1, f"Home\n{passage}\nend"), (3, many), (4, f"{many}\nnew")]
+    docs = documents(spark, rows)
     cleaned = remove_repeated_runs(docs)
     assert cleaned.columns == docs.columns
     assert sorted(map(tuple, cleaned.select("doc_id", "text", "row").collect())) == [

@@ -39,7 +39,8 @@ def seed_spans(text):
 
 def test_seeds_equal_the_plain_patterns(spark):
     chance = random.Random(8)
-    parts = [*"@..-+ _(é😀\n", "a@b.c", "x", "1.2.3.4", "255", "256", "007", "0000 0000 0000", "4111111111111111", "+1 (23"]
+    parts = [*"@..-+ _(é😀\n", "a@b.c", "x", "1.2.3.4", "255", "256", "007"]
+    parts += ["0000 0000 0000", "4111111111111111", "+1 (23"]
     texts = ["".join(chance.choices(parts, k=chance.randint(1, 25))) for _ in range(600)]
     texts += ["a@b.c_d@e.f", "1.2.3.4@5.6", "999.1.1.1.1", "1 " * 30_000, "a@b" + ".c" * 30_000, "1.1.1.1, " * 3000]
     rows = [*enumerate(texts), (0, texts[600]), (600, texts[600]), (None, "é a@b.c"), *odd_documents()]
@@ -58,7 +59,8 @@ def test_patterns_learned_from_seeds_find_unseen_identifiers_step_by_step(spark)
     texts += [f"My handle: {handle}" for handle in [*handles, "quiet_fox9"]]
     texts += [f"Order number A-{number:06} shipped" for number in range(30)]
     texts += [f"Order number 10.0.0.{number} shipped" for number in range(4)]
-    texts += ["Copied from one@mail.test"] * 20 + ["Copied from build_77", "Ask QUIET_FOX9 or KNOWN-123, é 1.2.3.4@5.6!"]
+    texts += ["Copied from one@mail.test"] * 20
+    texts += ["Copied from build_77", "Ask QUIET_FOX9 or KNOWN-123, é 1.2.3.4@5.6!"]
     docs = documents(spark, list(enumerate(texts)))
 
     def redacted(iterations):

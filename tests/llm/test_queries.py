@@ -47,7 +47,8 @@ def test_url_verdicts(spark, folder):
 def test_packed_pieces(spark, folder):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     pieces = beside_input(queries.packed_pieces(spark, folder), folder, "documents")
-    ids = {text: [*tokenizer.encode(text, add_special_tokens=False).ids, 2] for text in {doc["text"] for _, doc in pieces}}
+    texts = {doc["text"] for _, doc in pieces}
+    ids = {text: [*tokenizer.encode(text, add_special_tokens=False).ids, 2] for text in texts}
     for row, doc in pieces:
         assert row.ids_crc32 == zlib.crc32(np.array(ids[doc["text"]][row.start :][: row.length], "<u4"))
         assert row.doc_tokens == len(ids[doc["text"]]) and row.offset + row.length <= 4096

@@ -44,7 +44,7 @@ def test_blocks_reach_aliases_unless_an_alias_is_allowed(spark):
         (3, "http://short.test/3", None),
         (4, "http://b.test/4", canonical("//example.net/en/ok")),
         (5, "http://spam.net/5", canonical("http://b.test/4")),
-        (6, "http://c.test/6", f"<!-- {canonical('http://spam.net/x')} --><script>{canonical('//spam.net/x')}</script>"),
+        (6, "http://c.test/6", f"<!-- {canonical('//spam.net/x')} --><script>{canonical('//spam.net/x')}</script>"),
         (7, None, canonical("http://spam.net/x")),
         (8, "http://a.test/1?page=2", canonical("mailto:someone")),
     ]

@@ -57,7 +57,8 @@ def test_the_seek_table_and_the_index_lead_a_plain_reader_to_each_record(spark,
         table = list(struct.iter_unpack("<III", data[-9 - 12 * frames : -9]))
         starts = list(accumulate((row[0] for row in table), initial=0))
         assert (magic, *struct.unpack_from("<II", data, starts[-1])) == (0x8F92EAB1, 0x184D2A5E, 12 * frames + 9)
-        record = zstandard.decompress(data[starts[entry.frame] : starts[entry.frame + 1]])[entry.offset :][: entry.length]
+        frame = zstandard.decompress(data[starts[entry.frame] : starts[entry.frame + 1]])
+        record = frame[entry.offset : entry.offset + entry.length]
         head, block = record.split(b"\r\n\r\n", 1)
         assert head.startswith(b"WARC/1.1\r\n") and f"WARC-Record-ID: <{entry.record_id}>".encode() in head
         assert head.endswith(b"Content-Length: %d" % (len(block) - 4))
