@@ -7,7 +7,9 @@
 4. In a tile, bitmap signatures bound each overlap from above, and the pairs that remain are intersected exactly.
 5. Tiles report a spanning forest and link counts, from which the groups are found.
 
-Every pair of sets meets in at most one tile, and a large group of near copies is spread over many.
+Every pair of sets meets in at most one tile, and a large group of near copies is spread over many. Counting its links
+takes all of those tiles. Where only the groups are wanted, a few tiles first join such copies into a family, and the
+tiles within a family are never formed, since they could not change any group.
 """
 
 import math
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from starwake.llm.batches import Words, chunks, offsets_of
 from starwake.llm.components import connected_components
 from starwake.llm.jaccard_tiles import LINKED, compare_tiles
-from starwake.operators.joins import look_up
+from starwake.operators.joins import look_up, matching_rows
 from starwake.session import Store, scratch_table, shuffle_partitions, temporary_tables
 
 # Rarity is counted for this many times the share of shingles that a prefix needs. It affects speed, never results.
@@ -105,23 +107,48 @@ def size_band(size: Column, threshold: float) -> Column:
 
 
 def _in_blocks(sets: DataFrame, threshold: Fraction, block_sets: int, store: Store) -> DataFrame:
-    """Add ``band`` and ``block``. Sets of one anchor and band are dealt evenly over as many blocks as they need."""
+    """Add ``band`` and ``block``. Sets of one anchor and band are dealt evenly over as many blocks as they need.
+
+    ``part`` numbers those blocks from 0, and ``parts`` is how many there are, or null if one is enough.
+    """
     banded = sets.withColumn("band", size_band(F.col("n_shingles"), float(threshold)))
     load = F.sum(F.greatest(F.lit(1 / block_sets), F.col("n_shingles") / _BLOCK_SHINGLES))
     crowded = store(banded.groupBy("anchor", "band").agg(F.ceil(load).alias("parts")).where("parts > 1"))
     part = F.pmod(F.xxhash64("digest"), F.coalesce("parts", F.lit(1)))
     dealt = look_up(banded, crowded, ["anchor", "band"], ["set_id"])
-    return dealt.withColumn("block", F.xxhash64("anchor", "band", part))
+    return dealt.withColumn("part", part).withColumn("block", F.xxhash64("anchor", "band", "part"))
+
+
+def _meetings(sets: DataFrame, key: str) -> DataFrame:
+    """Each prefix ``token`` with a value of ``key`` and a greater ``other`` one that hold it in neighbouring bands."""
+    postings = sets.select(F.explode("prefix").alias("token"), key, "band").distinct()
+    both = postings.join(postings.toDF("token", "other", "other_band"), "token")
+    return both.where(f"{key} < other and abs(band - other_band) <= 1")
+
+
+def _tiles_within_blocks(sets: DataFrame) -> DataFrame:
+    return sets.groupBy("block").count().where("count > 1").select("block", F.lit(None).cast("long").alias("other"))
 
 
 def _tiles(sets: DataFrame) -> DataFrame:
     """Pairs ``(block, other)`` that can hold a link. ``other`` is null for a block against itself."""
-    postings = sets.select(F.explode("prefix").alias("token"), "block", "band").distinct()
-    across = postings.join(postings.toDF("token", "other", "other_band"), "token").where(
-        "block < other and abs(band - other_band) <= 1"
-    )
-    within = sets.groupBy("block").count().where("count > 1").withColumn("other", F.lit(None).cast("long"))
-    return across.select("block", "other").distinct().union(within.select("block", "other"))
+    return _meetings(sets, "block").select("block", "other").distinct().union(_tiles_within_blocks(sets))
+
+
+def _spanning_tiles(crowded: DataFrame) -> DataFrame:
+    """About one tile per block: a binary tree over the parts of each anchor and band, and the tiles of their roots."""
+    parent = F.xxhash64("anchor", "band", F.shiftright("part", 1)).alias("other")
+    return crowded.where("part > 0").select("block", parent).distinct().union(_tiles(crowded.where("part = 0")))
+
+
+def _tiles_outside_families(sets: DataFrame) -> DataFrame:
+    """The ``_tiles`` that do not lie within one ``family``. Families meet as wholes, so those are not even listed."""
+    sides = sets.withColumn("side", F.coalesce("family", "block"))
+    postings = sides.select(F.explode("prefix").alias("token"), "side", "band", "block").distinct()
+    own, opposite = ["token", "side", "band"], ["token", "other", "other_band"]
+    across = _meetings(sides, "side").join(postings, own).join(postings.toDF(*opposite, "other_block"), opposite)
+    across = across.select("block", F.col("other_block").alias("other")).distinct()
+    return across.union(_tiles_within_blocks(sets.where(F.isnull("family"))))
 
 
 def _block_members(sets: DataFrame, texts: DataFrame, width: int) -> DataFrame:
@@ -147,6 +174,33 @@ def _compared(tiles: DataFrame, blocks: DataFrame, threshold: Fraction) -> DataF
     return dealt.select("left", "right").mapInArrow(lambda batches: compare_tiles(batches, threshold), LINKED)
 
 
+def _families(linked: DataFrame, least_sets: int, store: Store) -> DataFrame:
+    """``set_id`` and ``family``, one of its sets, for the components of ``linked`` with ``least_sets`` or more."""
+    members = connected_components(linked.select("set_id", "root"), store).toDF("set_id", "family")
+    large = members.groupBy("family").count().where(F.col("count") >= least_sets).select("family")
+    return store(matching_rows(members, store(large), ["set_id"]))
+
+
+def _links(
+    prefixes: DataFrame, texts: DataFrame, width: int, threshold: Fraction, block_sets: int, counted: bool, store: Store
+) -> DataFrame:
+    """``LINKED`` rows that connect all similar sets. Unless ``counted``, ``n_links`` only says that there are some."""
+
+    def compare(sets: DataFrame, tiles: DataFrame) -> DataFrame:
+        return store(_compared(store(tiles), store(_block_members(sets, texts, width)), threshold))
+
+    candidates = store(_in_blocks(prefixes, threshold, block_sets, store))
+    crowded = candidates.where(F.isnotnull("parts"))
+    if counted or crowded.isEmpty():
+        return compare(candidates, _tiles(candidates))
+    families = _families(compare(crowded, _spanning_tiles(crowded)), block_sets, store)
+    # A family gets blocks of its own, so that a few strangers among its members do not bring back all of its tiles.
+    marked = prefixes.join(families, "set_id", "left").withColumn("anchor", F.coalesce("family", "anchor"))
+    regrouped = store(_in_blocks(marked, threshold, block_sets, store))
+    kinship = families.select("set_id", F.col("family").alias("root"), F.lit(1).alias("n_links"))
+    return compare(regrouped, _tiles_outside_families(regrouped)).union(kinship)
+
+
 def _groups(sets: DataFrame, linked: DataFrame, store: Store) -> DataFrame:
     """``digest``, ``component_id`` and ``n_links`` of every set whose documents are not alone."""
     components = connected_components(linked.select("set_id", "root"), store).toDF("set_id", "component")
@@ -161,12 +215,17 @@ def _groups(sets: DataFrame, linked: DataFrame, store: Store) -> DataFrame:
     )
 
 
-def similar_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_sets: int = 256) -> DataFrame:
+def similar_groups(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_sets: int = 256, count_links: bool = True
+) -> DataFrame:
     """Group ``docs`` (``doc_id``, ``text``) by links of Jaccard similarity ``threshold`` or more.
 
     A document's set holds its distinct runs of ``shingle_words`` words, split at ASCII white space with A-Z
     lower-cased and compared by 64-bit hashes. A shorter text is one shingle, and a long one is used whole. No link
-    is lost, whatever ``block_sets``, the usual upper size of a block. ``docs`` is read twice.
+    is lost, whatever ``block_sets``, the usual upper size of a block. ``docs`` is read two or three times.
+
+    Counting links compares all different near copies in a group with each other. Without ``count_links`` the groups
+    are the same, ``n_links`` is left out, and a large group of close copies costs in proportion to its size.
 
     Returns per row ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable by links) and ``n_links``
     (how many other rows it links with). A null or wordless text has an empty set and no links. A similarity exactly
@@ -181,13 +240,12 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0
     with temporary_tables(docs.sparkSession) as store:
         outlines = store(_outlines(texts, shingle_words, ratio))
         sets = store(_distinct_sets(outlines))
-        candidates = store(_in_blocks(store(_prefixes(sets, store)), ratio, block_sets, store))
-        blocks = store(_block_members(candidates, texts, shingle_words))
-        linked = store(_compared(store(_tiles(candidates)), blocks, ratio))
+        linked = _links(store(_prefixes(sets, store)), texts, shingle_words, ratio, block_sets, count_links, store)
         groups = store(_groups(sets, linked, store))
         placed = look_up(outlines.select("doc_id", "n_shingles", "digest"), groups, ["digest"], ["doc_id"])
         component_id = F.coalesce("component_id", "doc_id").alias("component_id")
-        return scratch_table(placed.select("doc_id", "n_shingles", component_id, "n_links").fillna(0, "n_links"))
+        found = placed.select("doc_id", "n_shingles", component_id, "n_links").fillna(0, "n_links")
+        return scratch_table(found if count_links else found.drop("n_links"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -196,7 +254,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     Of rows that share that id, the one whose text sorts last stays. Rows without an id go. Null and wordless texts
     are groups of their own, and so stay.
     """
-    firsts = similar_groups(docs, shingle_words, threshold).where("doc_id = component_id").select("doc_id")
+    groups = similar_groups(docs, shingle_words, threshold, count_links=False)
+    firsts = groups.where("doc_id = component_id").select("doc_id")
     turn = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("text")))
     numbered = docs.join(firsts, "doc_id", "left_semi").select(F.struct("*").alias("row"), turn.alias("turn"))
     return numbered.where("turn = 1").select("row.*")

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from starwake.llm import jaccard_join
 from starwake.llm.batches import Words
 from starwake.llm.jaccard_join import similar_groups
 from starwake.llm.jaccard_tiles import overlap_bounds, overlaps, signatures
@@ -55,6 +56,44 @@ def test_groups_and_link_counts_equal_brute_force(spark, width, threshold, block
     assert unordered(found.collect()) == brute_force(rows, width, Fraction(threshold))
 
 
+def edited_copies(seed, count, most_edits):
+    """Different copies of one text, each with up to ``most_edits`` words replaced."""
+    chance, original = random.Random(seed), prose(seed, 150).split()
+    for number in range(count):
+        replaced = chance.sample(range(len(original)), chance.randint(1, most_edits))
+        yield " ".join(f"edit{number}" if at in replaced else word for at, word in enumerate(original))
+
+
+@pytest.fixture
+def tile_counts(monkeypatch):
+    """The number of tiles in each comparison that the join makes."""
+    counts, compared = [], jaccard_join._compared
+
+    def counting(tiles, *rest):
+        counts.append(tiles.count())
+        return compared(tiles, *rest)
+
+    monkeypatch.setattr(jaccard_join, "_compared", counting)
+    return counts
+
+
+def test_groups_without_link_counts_equal_brute_force(spark, tile_counts):
+    loose_crowds = enumerate([*edited_copies(1, 70, 5), *edited_copies(2, 40, 3)], 1000)
+    rows = [*drifting_copies(), *loose_crowds, *odd_documents()]
+    found = similar_groups(documents(spark, rows), block_sets=3, count_links=False)
+    assert unordered(found.collect()) == unordered(row[:3] for row in brute_force(rows, 5, Fraction("0.8")))
+    assert len(tile_counts) == 2 and all(tile_counts)
+
+
+def test_a_crowd_of_close_copies_takes_a_few_tiles_per_block(spark, tile_counts):
+    blocks, block_sets = 200, 8
+    docs = documents(spark, list(enumerate(edited_copies(3, blocks * block_sets, 1))))
+    found = similar_groups(docs, block_sets=block_sets, count_links=False)
+    assert [tuple(row) for row in found.groupBy("component_id").count().collect()] == [(0, blocks * block_sets)]
+    # All pairs of blocks would be a hundred tiles per block.
+    assert sum(tile_counts) < 10 * blocks
+
+
 def test_a_threshold_must_be_a_similarity(spark):
     with pytest.raises(ValueError):
         similar_groups(documents(spark, []), threshold=0)
