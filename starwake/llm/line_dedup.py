@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwake.llm.columns import bind, total
-from starwake.operators.joins import look_up, matching_rows
+from starwake.operators.joins import matching_rows
 from starwake.session import scratch_table, temporary_tables
 
 _DOCUMENT = ["doc_id", "text_hash"]
+_NUMBER_BITS = 32
 
 
 @dataclass(frozen=True)
@@ -73,20 +74,37 @@ def _fingerprints(hashed: DataFrame, run: RunLength) -> DataFrame:
 
 
 def _extensions(matches: DataFrame, run: RunLength) -> DataFrame:
-    """Each way to extend a match ``back`` and ``forth`` into a run of at most ``run.lines`` lines."""
+    """Each way to extend a match ``back`` and ``forth`` into a run of at most ``run.lines`` lines.
+
+    ``content`` and ``check`` are independent hashes of the run. The halves of ``span`` number its first and last line.
+    """
     ways = [(back, forth) for back in range(run.lines) for forth in range(run.lines - back)]
     reach = F.array(*(F.struct(F.lit(back).alias("back"), F.lit(forth).alias("forth")) for back, forth in ways))
     inside = matches.select("*", F.inline(reach)).where("back <= place and place + forth < size(around)")
     lines = F.expr("slice(around, greatest(place - back, 0) + 1, back + forth + 1)")
+    first, last = F.array_min(lines["number"]).cast("long"), F.array_max(lines["number"])
     return inside.where(run.reached_by(lines)).select(
         *_DOCUMENT,
-        "fingerprint",
-        F.xxhash64(lines["hash"], lines["check"]).alias("content"),
-        F.array_min(lines["number"]).alias("first_line"),
-        F.array_max(lines["number"]).alias("last_line"),
+        F.xxhash64(lines["hash"]).alias("content"),
+        F.hash(lines["check"]).alias("check"),
+        (F.shiftleft(first, _NUMBER_BITS) + last).alias("span"),
     )
 
 
+def _later_copies(extended: DataFrame) -> DataFrame:
+    """Per document, the sorted ``removed_lines`` of all its runs but those that are the earliest of their content.
+
+    Only the one earliest run of a content is told so. Nothing is joined to the copies, however many there are.
+    """
+    earliest = extended.groupBy("content", "check").agg(F.min(F.struct(*_DOCUMENT, "span")).alias("run"))
+    originals = earliest.select("run.*").withColumnRenamed("span", "original")
+    runs = extended.select(*_DOCUMENT, "span").unionByName(originals, allowMissingColumns=True)
+    later = runs.groupBy(_DOCUMENT).agg(F.array_except(F.collect_set("span"), F.collect_set("original")).alias("spans"))
+    numbers = F.transform("spans", lambda span: F.sequence(F.shiftright(span, _NUMBER_BITS), span % 2**_NUMBER_BITS))
+    removed = F.sort_array(F.array_distinct(F.flatten(numbers))).cast("array<int>")
+    return later.where(F.size("spans") > 0).select(*_DOCUMENT, removed.alias("removed_lines"))
+
+
 def _repeated_lines(docs: DataFrame, run: RunLength) -> DataFrame:
     """The documents that have later copies of runs, each with the sorted numbers of its ``removed_lines``."""
     text = F.col("text")
@@ -97,13 +115,7 @@ def _repeated_lines(docs: DataFrame, run: RunLength) -> DataFrame:
         positions = _fingerprints(store(lines.withColumn("selected", _winnowed(F.col("lines"), run))), run)
         repeated = store(positions.groupBy("fingerprint").count().where("count > 1").drop("count"))
         extended = store(_extensions(matching_rows(positions, repeated, ["doc_id", "at"]), run))
-
-        key, position = ["fingerprint", "content"], F.struct(*_DOCUMENT, "first_line")
-        occurrences = extended.groupBy(key).agg(F.min(position).alias("earliest"), F.count("*").alias("count"))
-        originals = store(occurrences.where("count > 1").drop("count"))
-        later = look_up(extended, originals, key, ["doc_id", "first_line"]).where(position > F.col("earliest"))
-        numbers = F.array_distinct(F.flatten(F.collect_set(F.sequence("first_line", "last_line"))))
-        return scratch_table(later.groupBy(_DOCUMENT).agg(F.sort_array(numbers).alias("removed_lines")))
+        return scratch_table(_later_copies(extended))
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:
@@ -118,7 +130,9 @@ def _cleaned(docs: DataFrame, run: RunLength) -> DataFrame:
     """Each cleaned ``row`` as a struct, out of the way of other columns, and its ``removed_lines``, null if none."""
     text, removed = F.col("row.text"), F.col("removed_lines")
     same_document = (F.col("row.doc_id") == F.col("doc_id")) & (F.xxhash64(text) == F.col("text_hash"))
-    rows = docs.select(F.struct("*").alias("row")).join(_repeated_lines(docs, run), same_document, "left")
+    # Lists of line numbers compress so well that their size on disk is no bound for a broadcast.
+    repeats = _repeated_lines(docs, run).hint("merge")
+    rows = docs.select(F.struct("*").alias("row")).join(repeats, same_document, "left")
     rest = F.when(removed.isNull(), text).otherwise(_without_lines(text, removed))
     return rows.select(F.col("row").withField("text", rest).alias("row"), removed)
 

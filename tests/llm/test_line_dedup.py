@@ -5,6 +5,7 @@ import pytest
 from starwake.llm.line_dedup import RunLength, remove_repeated_runs
 from starwake.operators import joins
 from tests.llm.corpus import documents, odd_documents, prose, unordered
+from tests.support import plan_of
 
 
 def brute_force(rows, run):
@@ -42,7 +43,7 @@ def test_the_first_copy_short_repeats_and_other_columns_stay(spark):
     rows = [(2, f"Home\nmine\n{passage}"), (1, f"Home\n{passage}\nend"), (3, many), (4, f"{many}\nnew")]
     docs = documents(spark, rows)
     cleaned = remove_repeated_runs(docs)
-    assert cleaned.columns == docs.columns
+    assert cleaned.columns == docs.columns and "Broadcast" not in plan_of(cleaned)
     assert sorted(map(tuple, cleaned.select("doc_id", "text", "row").collect())) == [
         (1, f"Home\n{passage}\nend", "extra"),
         (2, "Home\nmine", "extra"),
