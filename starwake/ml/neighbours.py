@@ -23,7 +23,7 @@ from starwake.operators.joins import look_up
 from starwake.operators.ordering import top_per_group
 from starwake.operators.sampling import ticket
 from starwake.rules import ROW_KEY
-from starwake.session import checkpoint
+from starwake.session import cached, checkpoint
 
 NEIGHBOURS = 5
 
@@ -48,7 +48,7 @@ def _known_points(labelled: DataFrame, scaler: Scaler, carry: Sequence[str], cou
     rows = labelled.withColumns({"point_hash": F.xxhash64(*scaler.features), "draw": ticket("neighbours")})
     drawn = top_per_group(rows, ["point_hash", *scaler.features], ["draw"], count)
     neighbour = F.struct(*ROW_KEY, *carry)
-    return checkpoint(drawn.select(scaler.point().alias("point"), neighbour.alias("neighbour"), "draw"))
+    return drawn.select(scaler.point().alias("point"), neighbour.alias("neighbour"), "draw")
 
 
 def _matches_type(known: DataFrame) -> str:
@@ -147,12 +147,12 @@ def with_neighbours(
     columns; null if ``labelled`` is empty. A ``slack`` above 1 skips cells that could bring little gain: every
     distance is then at most ``slack`` times the exact one.
     """
-    known = _known_points(labelled, scaler, carry, count)
-    size = known.count()
-    if not size:
-        return rows.withColumn("neighbours", F.lit(None).cast(_matches_type(known)))
-    tree = _plan_cells(known, size, count, block_rows)
-    known = checkpoint(known.withColumn("cell", _cell(tree)))
+    with cached(_known_points(labelled, scaler, carry, count)) as drawn:
+        size = drawn.count()
+        if not size:
+            return rows.withColumn("neighbours", F.lit(None).cast(_matches_type(drawn)))
+        tree = _plan_cells(drawn, size, count, block_rows)
+        known = checkpoint(drawn.withColumn("cell", _cell(tree)))
 
     points = rows.select(*scaler.features).distinct().select(scaler.point().alias("point"))
     at_home = checkpoint(points.withColumns({"radius": F.lit(math.inf), "cell": _cell(tree)}))
