@@ -1,10 +1,19 @@
-"""Building blocks for expressions over the arrays of one row."""
+"""Building blocks for expressions over one row and its arrays."""
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+DOCUMENT_KEY = "struct<unnamed: boolean, doc_id: long, text_hash: long>"
+
+
+def document_key(docs: DataFrame) -> Column:
+    """What tells ``docs`` apart even where ids repeat or are null. Keys sort by id, with null ids last."""
+    doc_id = docs["doc_id"].cast("long")
+    text_hash = F.xxhash64(docs["text"]).alias("text_hash")
+    return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), text_hash)
+
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once per row.

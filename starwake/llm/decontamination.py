@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from starwake.llm.batches import Words, chunks
 from starwake.llm.bloom import broadcast_filter, possible_members
-from starwake.operators.joins import look_up
+from starwake.llm.columns import DOCUMENT_KEY, document_key
 from starwake.session import scratch_table, temporary_tables
 
 # Every ASCII character that is neither a letter nor a digit.
@@ -123,7 +123,7 @@ def _probes(texts: DataFrame, tokens: DataFrame, widths: list[int], reach: int)
                     yield pa.record_batch(columns, names)
 
     return texts.mapInArrow(
-        probe, "doc_id long, document string, n_words long, token long, at long, around_at long, around array<binary>"
+        probe, f"document {DOCUMENT_KEY}, n_words long, token long, at long, around_at long, around array<binary>"
     )
 
 
@@ -142,19 +142,9 @@ def _occurrences(probes: DataFrame, prefixes: DataFrame, overlap: Overlap) -> Da
     return verified.select("document", "start", "words")
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """Measure how much of each of the ``docs`` (``doc_id``, ``text``) is ``benchmark`` (``item_id``, ``text``).
-
-    Words are runs of ASCII letters and digits and of non-ASCII characters, with A-Z lower-cased. Returns per row
-    ``doc_id``, ``n_words``, ``hit_words`` (positions from 0 of the words inside occurrences), ``item_ids`` (those
-    with an occurring window, as sorted strings) and ``contaminated``, which holds exactly on the share too.
-
-    Null and empty texts have no words, on either side, and long ones are used whole. An item without an id still
-    hits but is not listed. Repeated items count once. Repeated documents and those without an id each get their row.
-    Other columns are ignored. An empty benchmark hits nothing, and no documents give no rows.
-    """
-    document = F.concat_ws(":", "doc_id", F.xxhash64("text")).alias("document")
-    texts = docs.select(F.col("doc_id").cast("long"), document, "text")
+def _measured(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+    """The result of ``find_contamination``, with each row's ``document`` key in place of its id."""
+    texts = docs.select(document_key(docs).alias("document"), "text")
     with temporary_tables(docs.sparkSession) as store:
         windows = store(_windows(benchmark, overlap))
         # An item shorter than a shingle is one narrower shingle, so there are at most ``shingle_words`` widths.
@@ -169,12 +159,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
             F.sort_array(F.array_distinct(covered)).alias("hit_words"),
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         )
-        lengths = probes.where(F.isnull("token")).select("doc_id", "document", "n_words")
+        lengths = probes.where(F.isnull("token")).select("document", "n_words")
         share, n_hit = Fraction(overlap.hit_share).limit_denominator(1_000_000), F.array_size("hit_words").cast("long")
         contaminated = n_hit * share.denominator >= F.col("n_words") * share.numerator
         return scratch_table(
-            look_up(lengths, store(hits), ["document"], ["doc_id"]).select(
-                "doc_id",
+            lengths.join(hits, "document", "left").select(
+                "document",
                 "n_words",
                 F.coalesce("hit_words", F.array().cast("array<long>")).alias("hit_words"),
                 F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
@@ -183,8 +173,24 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
         )
 
 
+def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
+    """Measure how much of each of the ``docs`` (``doc_id``, ``text``) is ``benchmark`` (``item_id``, ``text``).
+
+    Words are runs of ASCII letters and digits and of non-ASCII characters, with A-Z lower-cased. Returns per row
+    ``doc_id``, ``n_words``, ``hit_words`` (positions from 0 of the words inside occurrences), ``item_ids`` (those
+    with an occurring window, as sorted strings) and ``contaminated``, which holds exactly on the share too.
+
+    Null and empty texts have no words, on either side, and long ones are used whole. An item without an id still
+    hits but is not listed. Repeated items count once. Repeated documents and those without an id each get their row.
+    Other columns are ignored. An empty benchmark hits nothing, and no documents give no rows.
+    """
+    return _measured(docs, benchmark, overlap).select("document.doc_id", "*").drop("document")
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """``docs`` with all their columns, without the rows whose id is that of a contaminated one. Null is an id too."""
-    dirty = find_contamination(docs, benchmark, overlap).where("contaminated").select("doc_id")
-    dirty = scratch_table(dirty)
-    return docs.join(dirty, docs["doc_id"].eqNullSafe(dirty["doc_id"]), "left_anti")
+    """``docs`` with all their columns, without the contaminated ones.
+
+    Each row is judged by its own text, so a clean one stays even if its id is null or is that of a contaminated one.
+    """
+    dirty = scratch_table(_measured(docs, benchmark, overlap).where("contaminated").select("document"))
+    return docs.join(dirty, document_key(docs) == dirty["document"], "left_anti")

@@ -13,7 +13,7 @@ PAGES = "page_id long, url string, html string"
 # Names that the operators use for columns of their own.
 CLASHING = (
     "row count token node rule verdict host path digest block lines words value start score lot ids found turn "
-    "content payload group text_hash removed_lines component_id"
+    "content payload group text_hash removed_lines component_id document first"
 ).split()
 
 _SYLLABLES = {

@@ -3,7 +3,7 @@ import re
 
 import pytest
 
-from starwake.llm.decontamination import Overlap, find_contamination
+from starwake.llm.decontamination import Overlap, drop_contaminated, find_contamination
 from starwake.session import small_frame
 from tests.llm.corpus import ascii_lower, documents, odd_documents, prose, unordered
 
@@ -55,3 +55,10 @@ def test_hits_equal_brute_force(spark, overlap):
 def test_an_empty_benchmark_hits_nothing(spark):
     found = find_contamination(documents(spark, [(1, "two words")]), small_frame(spark, [], ITEMS))
     assert unordered(found.collect()) == [(1, 2, [], [], False)]
+
+
+def test_a_clean_text_stays_even_under_the_id_of_a_contaminated_one(spark):
+    item, clean = prose(1, 20), [(1, prose(2, 20)), (None, prose(3, 20)), (None, None), (2, ""), (2, "")]
+    docs = documents(spark, [(1, item), (None, item), *clean])
+    left = drop_contaminated(docs, small_frame(spark, [(7, item)], ITEMS))
+    assert unordered(left.select("doc_id", "text").collect()) == unordered(clean)
