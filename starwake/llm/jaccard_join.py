@@ -1,11 +1,12 @@
 """An exact Jaccard self-join over word shingles, by size-banded tiles and bitmap signatures.
 
 1. Documents with the same shingle set become one set with a number of copies.
-2. Sets are put into bounded blocks, each within one size band. Only neighbouring bands can hold similar sets.
-3. A tile is a pair of blocks. It is formed only if the blocks share one of their members' rarest shingles, as any two
+2. Sets that have too many shingles all to themselves can have no link, and are put aside. That is most of a corpus.
+3. The others are put into bounded blocks, each within one size band. Only neighbouring bands can hold similar sets.
+4. A tile is a pair of blocks. It is formed only if the blocks share one of their members' rarest shingles, as any two
    similar sets must, so the number of tiles follows the number of near duplicates and not the corpus squared.
-4. In a tile, bitmap signatures bound each overlap from above, and the pairs that remain are intersected exactly.
-5. Tiles report a spanning forest and link counts, from which the groups are found.
+5. In a tile, bitmap signatures bound each overlap from above, and the pairs that remain are intersected exactly.
+6. Tiles report a spanning forest and link counts, from which the groups are found.
 
 Every pair of sets meets in at most one tile, and a large group of near copies is spread over many. Counting its links
 takes all of those tiles. Where only the groups are wanted, a few tiles first join such copies into a family, and the
@@ -22,15 +23,19 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starwake.llm.batches import Words, chunks, offsets_of
+from starwake.llm.columns import document_key
 from starwake.llm.components import connected_components
 from starwake.llm.jaccard_tiles import LINKED, compare_tiles
 from starwake.operators.joins import look_up, matching_rows
 from starwake.session import Store, scratch_table, shuffle_partitions, temporary_tables
 
-# Rarity is counted for this many times the share of shingles that a prefix needs. It affects speed, never results.
-_PREFIX_CHOICE = 2
+# The sieve looks at this many times the share of its shingles that a linked set can have to itself. It affects speed,
+# never results.
+_SIEVE_MARGIN = 2
+_BLOCK_SETS = 256
 _BLOCK_SHINGLES = 1 << 17
 
 
@@ -44,58 +49,79 @@ def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return sets
 
 
-def _outlines(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """Per document: its set's size and digest, and the ``tokens`` from which its prefix will be chosen.
+def _outlines(texts: DataFrame, width: int, share: Fraction = Fraction(1)) -> DataFrame:
+    """``texts`` with each set's ``digest``, ``n_shingles`` and ``tokens`` in place of the ``text``.
 
-    Similar sets share one of their first ``size - ceil(threshold * size) + 1`` shingles, in any one order. Here, hashes
-    below a fixed cut come first, rarest first, and the rest follow by value. So only low hashes need counting.
-    ``spare`` is how many more tokens a set offers than its prefix takes.
+    The tokens are the shingle hashes that lie in the lowest ``share`` of all possible values.
     """
-    cut = min(int((1 - threshold) * _PREFIX_CHOICE * 2**64), 2**64 - 1) - 2**63
+    cut = min(int(share * 2**64), 2**64 - 1) - 2**63
 
     def outline(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             sets = _shingle_sets(chunk["text"], width)
-            sizes = np.array([len(shingles) for shingles in sets])
-            needed = np.minimum(sizes, sizes + (-sizes * threshold.numerator) // threshold.denominator + 1)
-            offered = np.maximum(needed, [shingles.searchsorted(cut) for shingles in sets])
-            tokens = np.concatenate([shingles[:count] for shingles, count in zip(sets, offered)])
-            yield pa.record_batch(
-                {
-                    "doc_id": chunk["doc_id"],
-                    "text_hash": chunk["text_hash"],
-                    "digest": [xxhash.xxh3_128_hexdigest(shingles.tobytes()) for shingles in sets],
-                    "n_shingles": sizes,
-                    "spare": offered - needed,
-                    "tokens": pa.ListArray.from_arrays(offsets_of(offered), tokens),
-                }
-            )
-
-    return texts.mapInArrow(
-        outline, "doc_id long, text_hash long, digest string, n_shingles long, spare long, tokens array<long>"
-    )
+            low = [shingles[: shingles.searchsorted(cut, "right")] for shingles in sets]
+            described = {
+                "digest": [xxhash.xxh3_128_hexdigest(shingles.tobytes()) for shingles in sets],
+                "n_shingles": [len(shingles) for shingles in sets],
+                "tokens": pa.ListArray.from_arrays(offsets_of([len(tokens) for tokens in low]), np.concatenate(low)),
+            }
+            yield pa.record_batch({name: chunk[name] for name in chunk.column_names if name != "text"} | described)
+
+    added = StructType.fromDDL("digest string, n_shingles long, tokens array<long>")
+    return texts.mapInArrow(outline, StructType([*texts.drop("text").schema, *added]))
 
 
 def _distinct_sets(outlines: DataFrame) -> DataFrame:
-    """One row per non-empty set, with a ``set_id``, the first document that has it, and its number of ``copies``."""
-    sets = outlines.where("n_shingles > 0").groupBy("digest", "n_shingles", "spare")
-    first = F.min(F.struct("doc_id", "text_hash")).alias("first")
+    """One row per non-empty set, with a ``set_id``, the first ``document`` that has it and its number of ``copies``."""
+    sets = outlines.where("n_shingles > 0").groupBy("digest", "n_shingles")
+    first = F.min("document").alias("document")
     merged = sets.agg(first, F.count("*").alias("copies"), F.any_value("tokens").alias("tokens"))
-    return merged.select("*", "first.*", F.monotonically_increasing_id().alias("set_id")).drop("first")
+    return merged.withColumn("set_id", F.monotonically_increasing_id())
+
+
+def _at_least(share: Fraction) -> Column:
+    """The fewest shingles that make up ``share`` of a set."""
+    return F.expr(f"(n_shingles * {share.numerator} + {share.denominator - 1}) div {share.denominator}")
+
+
+def _sieved(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """``sets`` with ``linkable`` in place of their tokens: false if too many of those occur in no other set."""
+    holders = sets.select("set_id", F.explode("tokens").alias("token")).groupBy("token")
+    sole = holders.agg(F.min("set_id").alias("set_id"), F.count("*").alias("holders")).where("holders = 1")
+    counted = sets.drop("tokens").join(sole.groupBy("set_id").count(), "set_id", "left")
+    most_shared = F.col("n_shingles") - F.zeroifnull("count")
+    return counted.withColumn("linkable", most_shared >= _at_least(threshold)).drop("count")
+
+
+def _rows_and_sets(texts: DataFrame, width: int, threshold: Fraction, store: Store) -> tuple[DataFrame, DataFrame]:
+    """Each row's digest and size, and the sieved sets. Tokens take most of the disk, so they go as soon as they can."""
+    with temporary_tables(texts.sparkSession) as until_sieved:
+        with temporary_tables(texts.sparkSession) as until_merged:
+            outlines = until_merged(_outlines(texts, width, (1 - threshold) * _SIEVE_MARGIN))
+            rows, sets = store(outlines.drop("tokens")), until_sieved(_distinct_sets(outlines))
+        return rows, store(_sieved(sets, threshold))
+
+
+def _linkable_texts(sets: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
+    """``set_id``, ``copies`` and one ``text`` of every linkable set."""
+    linkable = store(sets.where("linkable").select("document", "set_id", "copies"))
+    return store(linkable.join(texts, "document").dropDuplicates(["document"]).drop("document"))
 
 
-def _prefixes(sets: DataFrame, store: Store) -> DataFrame:
+def _prefixes(sets: DataFrame, threshold: Fraction, store: Store) -> DataFrame:
     """The sets that may have links, with the part of their ``prefix`` that some other set holds too.
 
-    The ``anchor`` is the first of the commonest shingles in it. Near copies mostly have the same one.
+    With shingles ordered rarest first, the first one that two similar sets share lies in the prefix of both. In the
+    smaller set it even lies among the first ``head`` of the prefix, so texts that only share a template do not meet.
+    The ``anchor`` is the first of the commonest shingles in the prefix. Near copies mostly have the same one.
     """
     postings = sets.select("set_id", F.explode("tokens").alias("token"))
     holders = postings.groupBy("token").count().where("count > 1")
     shared = store(holders.select("token", F.floor(F.log2("count")).cast("byte").alias("commonness")))
     by_rarity = F.sort_array(F.collect_list(F.struct("commonness", "token"))).alias("ranked")
     ranked = postings.join(shared, "token").groupBy("set_id").agg(by_rarity).join(sets.drop("tokens"), "set_id")
-    length = (F.size("ranked") - F.col("spare")).cast("int")
-    chosen = ranked.where(length > 0).withColumn("ranked", F.slice("ranked", 1, length))
+    length, head = (F.size("ranked") - _at_least(share) + 1 for share in (threshold, 2 * threshold / (1 + threshold)))
+    chosen = ranked.where(length > 0).withColumns({"head": head, "ranked": F.slice("ranked", 1, length.cast("int"))})
     commonest = F.array_position(F.col("ranked.commonness"), F.array_max("ranked.commonness")).cast("int")
     columns = {"prefix": F.col("ranked.token"), "anchor": F.element_at("ranked.token", commonest)}
     return chosen.withColumns(columns).drop("ranked")
@@ -120,10 +146,16 @@ def _in_blocks(sets: DataFrame, threshold: Fraction, block_sets: int, store: Sto
 
 
 def _meetings(sets: DataFrame, key: str) -> DataFrame:
-    """Each prefix ``token`` with a value of ``key`` and a greater ``other`` one that hold it in neighbouring bands."""
-    postings = sets.select(F.explode("prefix").alias("token"), key, "band").distinct()
-    both = postings.join(postings.toDF("token", "other", "other_band"), "token")
-    return both.where(f"{key} < other and abs(band - other_band) <= 1")
+    """Each prefix ``token`` with a value of ``key`` and a greater ``other`` one that hold it in neighbouring bands.
+
+    At least one of the two must have it in the head of a prefix.
+    """
+    held = sets.select(F.posexplode("prefix").alias("place", "token"), F.struct(key, "band").alias("one"), "head")
+    postings = held.groupBy("token", "one").agg(F.bool_or(F.col("place") < F.col("head")).alias("in_head"))
+    both = postings.where("in_head").join(postings.toDF("token", "other", "mutual"), "token")
+    met = both.where(f"one.{key} != other.{key} and abs(one.band - other.band) <= 1 and (one < other or not mutual)")
+    ordered = met.select("token", F.least("one", "other").alias("lower"), F.greatest("one", "other").alias("upper"))
+    return ordered.select("token", "lower.*", "upper.*").toDF("token", key, "band", "other", "other_band")
 
 
 def _tiles_within_blocks(sets: DataFrame) -> DataFrame:
@@ -159,8 +191,7 @@ def _block_members(sets: DataFrame, texts: DataFrame, width: int) -> DataFrame:
             packed = pa.array([shingles.astype("<i8").tobytes() for shingles in _shingle_sets(chunk["text"], width)])
             yield chunk.drop_columns("text").append_column("shingles", packed)
 
-    key = ["doc_id", "text_hash"]
-    members = sets.join(texts, key).dropDuplicates(key).select("block", "set_id", "copies", "text")
+    members = sets.select("block", "set_id").join(texts, "set_id").select("block", "set_id", "copies", "text")
     shingled = members.mapInArrow(shingle, "block long, set_id long, copies long, shingles binary")
     return shingled.groupBy("block").agg(F.collect_list(F.struct("set_id", "copies", "shingles")).alias("members"))
 
@@ -182,13 +213,14 @@ def _families(linked: DataFrame, least_sets: int, store: Store) -> DataFrame:
 
 
 def _links(
-    prefixes: DataFrame, texts: DataFrame, width: int, threshold: Fraction, block_sets: int, counted: bool, store: Store
+    texts: DataFrame, width: int, threshold: Fraction, block_sets: int, counted: bool, store: Store
 ) -> DataFrame:
     """``LINKED`` rows that connect all similar sets. Unless ``counted``, ``n_links`` only says that there are some."""
 
     def compare(sets: DataFrame, tiles: DataFrame) -> DataFrame:
         return store(_compared(store(tiles), store(_block_members(sets, texts, width)), threshold))
 
+    prefixes = store(_prefixes(store(_outlines(texts, width)), threshold, store))
     candidates = store(_in_blocks(prefixes, threshold, block_sets, store))
     crowded = candidates.where(F.isnotnull("parts"))
     if counted or crowded.isEmpty():
@@ -202,60 +234,69 @@ def _links(
 
 
 def _groups(sets: DataFrame, linked: DataFrame, store: Store) -> DataFrame:
-    """``digest``, ``component_id`` and ``n_links`` of every set whose documents are not alone."""
+    """``digest``, the ``first`` document of its group and ``n_links`` for every set whose documents are not alone."""
     components = connected_components(linked.select("set_id", "root"), store).toDF("set_id", "component")
     partners = linked.groupBy("set_id").agg(F.sum("n_links").alias("partners")).join(components, "set_id")
-    members = sets.select("set_id", "digest", "doc_id", "copies").join(partners, "set_id", "left")
+    members = sets.select("set_id", "digest", "document", "copies").join(partners, "set_id", "left")
     members = store(members.where("copies > 1 or partners > 0"))
-    firsts = members.dropna().groupBy("component").agg(F.min("doc_id").alias("first_id"))
+    firsts = members.where(F.isnotnull("component")).groupBy("component").agg(F.min("document").alias("first"))
     return look_up(members, store(firsts), ["component"], ["set_id"]).select(
         "digest",
-        F.coalesce("first_id", "doc_id").alias("component_id"),
-        (F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).alias("n_links"),
+        F.coalesce("first", "document").alias("first"),
+        (F.col("copies") - 1 + F.zeroifnull("partners")).alias("n_links"),
     )
 
 
+def _grouped(docs: DataFrame, width: int, threshold: float, block_sets: int, counted: bool) -> DataFrame:
+    """Per row: its ``document`` key, ``n_shingles``, the ``first`` key of its group and, if counted, ``n_links``."""
+    if not 0 < threshold <= 1 or width < 1:
+        raise ValueError("the threshold must lie in (0, 1], and a shingle needs at least one word")
+    ratio = Fraction(threshold).limit_denominator(1_000_000)
+    texts = docs.select(document_key(docs).alias("document"), "text")
+    with temporary_tables(docs.sparkSession) as store:
+        rows, sets = _rows_and_sets(texts, width, ratio, store)
+        linked = _links(_linkable_texts(sets, texts, store), width, ratio, block_sets, counted, store)
+        placed = look_up(rows, store(_groups(sets, linked, store)), ["digest"], ["document"])
+        links = [F.zeroifnull("n_links").alias("n_links")] if counted else []
+        first = F.coalesce("first", "document").alias("first")
+        return scratch_table(placed.select("document", "n_shingles", first, *links))
+
+
 def similar_groups(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_sets: int = 256, count_links: bool = True
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    block_sets: int = _BLOCK_SETS,
+    count_links: bool = True,
 ) -> DataFrame:
     """Group ``docs`` (``doc_id``, ``text``) by links of Jaccard similarity ``threshold`` or more.
 
     A document's set holds its distinct runs of ``shingle_words`` words, split at ASCII white space with A-Z
     lower-cased and compared by 64-bit hashes. A shorter text is one shingle, and a long one is used whole. No link
-    is lost, whatever ``block_sets``, the usual upper size of a block. ``docs`` is read two or three times.
+    is lost, whatever ``block_sets``, the usual upper size of a block. ``docs`` is read twice.
 
     Counting links compares all different near copies in a group with each other. Without ``count_links`` the groups
     are the same, ``n_links`` is left out, and a large group of close copies costs in proportion to its size.
 
     Returns per row ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable by links) and ``n_links``
     (how many other rows it links with). A null or wordless text has an empty set and no links. A similarity exactly
-    on the threshold links. Repeated rows count as copies, rows without an id are left out, other columns are
-    ignored, and no documents give no rows.
+    on the threshold links. Repeated rows count as copies. Rows without an id link like any others, and a group that
+    has no id at all has a null ``component_id``. Other columns are ignored, and no documents give no rows.
     """
-    if not 0 < threshold <= 1 or shingle_words < 1:
-        raise ValueError("the threshold must lie in (0, 1], and a shingle needs at least one word")
-    ratio = Fraction(threshold).limit_denominator(1_000_000)
-    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
-    texts = texts.where(F.isnotnull("doc_id"))
-    with temporary_tables(docs.sparkSession) as store:
-        outlines = store(_outlines(texts, shingle_words, ratio))
-        sets = store(_distinct_sets(outlines))
-        linked = _links(store(_prefixes(sets, store)), texts, shingle_words, ratio, block_sets, count_links, store)
-        groups = store(_groups(sets, linked, store))
-        placed = look_up(outlines.select("doc_id", "n_shingles", "digest"), groups, ["digest"], ["doc_id"])
-        component_id = F.coalesce("component_id", "doc_id").alias("component_id")
-        found = placed.select("doc_id", "n_shingles", component_id, "n_links").fillna(0, "n_links")
-        return scratch_table(found if count_links else found.drop("n_links"))
+    found = _grouped(docs, shingle_words, threshold, block_sets, count_links)
+    ids = found.withColumns({"document": F.col("document.doc_id"), "first": F.col("first.doc_id")})
+    return ids.withColumnsRenamed({"document": "doc_id", "first": "component_id"})
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """One row of each of the ``similar_groups``, with all its columns: the one with the smallest ``doc_id``.
 
-    Of rows that share that id, the one whose text sorts last stays. Rows without an id go. Null and wordless texts
-    are groups of their own, and so stay.
+    A null id counts as the largest. Ties on the id go by a hash of the text, and then by the other columns. Texts that
+    are not alike all stay, even under one id or none. So do null and wordless texts, once for each id.
     """
-    groups = similar_groups(docs, shingle_words, threshold, count_links=False)
-    firsts = groups.where("doc_id = component_id").select("doc_id")
-    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("text")))
-    numbered = docs.join(firsts, "doc_id", "left_semi").select(F.struct("*").alias("row"), turn.alias("turn"))
+    groups = _grouped(docs, shingle_words, threshold, _BLOCK_SETS, counted=False)
+    firsts = groups.where(F.col("document") == F.col("first")).select("document")
+    rows = docs.select(F.struct("*").alias("row"), document_key(docs).alias("document"))
+    repeats = Window.partitionBy("document").orderBy(F.col("row").dropFields("text").cast("string"))
+    numbered = rows.join(firsts, "document", "left_semi").withColumn("turn", F.row_number().over(repeats))
     return numbered.where("turn = 1").select("row.*")

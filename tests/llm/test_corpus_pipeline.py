@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
@@ -33,13 +35,14 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, folder):
     assert removed == {
         "language_id": {35, 36, 9000, 9001, 9002},
         "line_dedup": {32},
-        "jaccard_join": {33, 9010, None},
+        "jaccard_join": {33, 9010},
         "decontamination": {34},
     }
     kept = {row.doc_id: row for row in docs.collect()}
     assert (kept[31].text, kept[31].n_chars, kept[30].text) == (prose(31, 20), len(prose(31, 20)), planted[0][1])
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect()
-    assert sorted(piece.doc_id for piece in pieces if piece.start == 0) == sorted(kept) and 9010 in kept
+    assert Counter(piece.doc_id for piece in pieces if piece.start == 0) == dict.fromkeys(kept, 1)
+    assert {9010, None} <= set(kept)
 
 
 def test_an_empty_corpus_passes_through_all_stages(spark, folder):

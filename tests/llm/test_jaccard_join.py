@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from starwake.llm import jaccard_join
 from starwake.llm.batches import Words
-from starwake.llm.jaccard_join import similar_groups
+from starwake.llm.jaccard_join import drop_near_duplicates, similar_groups
 from starwake.llm.jaccard_tiles import overlap_bounds, overlaps, signatures
 from tests.llm.corpus import ascii_lower, documents, odd_documents, prose, unordered
 
@@ -19,15 +19,15 @@ def brute_force(rows, width, threshold):
         words = ascii_lower(text).encode().split()
         return {tuple(words[at : at + width]) for at in range(max(len(words) - width, 0) + 1) if words}
 
-    ids, sets = zip(*((row[0], shingles(row[1])) for row in rows if row[0] is not None))
+    ids, sets = zip(*((row[0], shingles(row[1])) for row in rows))
     links = [
         [j for j, b in enumerate(sets) if i != j and a and len(a & b) >= threshold * (len(a) + len(b) - len(a & b))]
         for i, a in enumerate(sets)
     ]
-    labels = list(ids)
+    labels = [(doc_id is None, doc_id) for doc_id in ids]
     for _ in ids:
         labels = [min(labels[node] for node in [i, *partners]) for i, partners in enumerate(links)]
-    return unordered(zip(ids, map(len, sets), labels, map(len, links)))
+    return unordered(zip(ids, map(len, sets), (first for _, first in labels), map(len, links)))
 
 
 def drifting_copies():
@@ -52,6 +52,7 @@ def drifting_copies():
 @pytest.mark.parametrize(("width", "threshold", "block_sets"), [(4, "0.85", 3), (5, "0.8", 256)])
 def test_groups_and_link_counts_equal_brute_force(spark, width, threshold, block_sets):
     rows = [*drifting_copies(), *odd_documents(), (-1, prose(99, 11_000)), (3, prose(77, 40)), (500, prose(77, 41))]
+    rows += [(None, prose(77, 42)), (None, prose(96, 31))]
     found = similar_groups(documents(spark, rows), width, float(threshold), block_sets)
     assert unordered(found.collect()) == brute_force(rows, width, Fraction(threshold))
 
@@ -94,6 +95,22 @@ def test_a_crowd_of_close_copies_takes_a_few_tiles_per_block(spark, tile_counts)
     assert sum(tile_counts) < 10 * blocks
 
 
+def test_texts_that_only_share_a_template_take_one_tile_per_block(spark, tile_counts):
+    count, block_sets, template = 400, 8, prose(4, 170)
+    texts = [" ".join([template, *(f"own{number}x{at}" for at in range(30))]) for number in range(count)]
+    found = similar_groups(documents(spark, list(enumerate(texts))), block_sets=block_sets)
+    assert unordered(found.collect()) == unordered((number, 196, number, 0) for number in range(count))
+    assert sum(tile_counts) <= count / block_sets
+
+
+def test_only_copies_are_dropped_where_ids_repeat_or_are_null(spark):
+    kept = [(1, prose(1, 40), "de"), (1, prose(2, 40), "en"), (None, prose(3, 40), "en"), (None, prose(4, 40), "en")]
+    kept += [(5, None, "en"), (6, None, "en")]
+    copies = [(1, prose(1, 40), "en"), (2, prose(2, 41), "en"), (None, prose(1, 41), "en"), kept[2], kept[4]]
+    left = drop_near_duplicates(documents(spark, [*copies, *kept]))
+    assert unordered(left.select("doc_id", "text", "lang").collect()) == unordered(kept)
+
+
 def test_a_threshold_must_be_a_similarity(spark):
     with pytest.raises(ValueError):
         similar_groups(documents(spark, []), threshold=0)
