@@ -98,11 +98,11 @@ def declared_aliases(url: Column, html: Column) -> Column:
 def _with_rule(urls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add ``host``, ``path``, and the longest fitting ``rule`` with its ``verdict``.
 
-    There is one broadcast lookup for each number of labels that the rules' hosts have, so the cost per URL does not
-    grow with the list and a busy host is never shuffled.
+    There is one lookup for each number of labels that the rules' hosts have, so the cost per URL does not grow with
+    the list. Up to ``BROADCAST_ROWS`` rules are broadcast. More are joined by a shuffle that Spark splits where a host
+    is busy.
     """
-    if len(rules) > BROADCAST_ROWS:
-        raise ValueError(f"at most {BROADCAST_ROWS:,} rules can be sent to the executors")
+    strategy = "broadcast" if len(rules) <= BROADCAST_ROWS else "merge"
     by_host: dict[str, list[dict]] = {}
     for rule in rules:
         name = rule.host.lower() + rule.path
@@ -113,7 +113,7 @@ def _with_rule(urls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     found = urls.withColumns({"host": host_of(url), "path": path_of(url), "fitting": F.array().cast(entries)})
     for dots in sorted({host.count(".") for host in by_host}):
         hosts = [item for item in by_host.items() if item[0].count(".") == dots]
-        table = F.broadcast(small_frame(urls.sparkSession, hosts, f"suffix string, entries {entries}"))
+        table = small_frame(urls.sparkSession, hosts, f"suffix string, entries {entries}").hint(strategy)
         more = F.filter("entries", lambda entry: F.col("path").startswith(entry["prefix"]))
         found = (
             found.join(table, F.substring_index("host", ".", -dots - 1) == F.col("suffix"), "left")

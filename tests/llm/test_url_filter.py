@@ -3,6 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from starwake.llm import url_filter
 from starwake.llm.components import connected_components
 from starwake.llm.queries import URL_RULES
 from starwake.llm.url_filter import Rule, judge_urls, resolve
@@ -15,7 +16,9 @@ def canonical(url):
     return f'<head><link href="{url}" rel=canonical></head>'
 
 
-def test_the_longest_fitting_rule_decides(spark):
+@pytest.mark.parametrize("broadcast_rows", [1000, 0])
+def test_the_longest_fitting_rule_decides(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(url_filter, "BROADCAST_ROWS", broadcast_rows)
     cases = [
         ("http://a.Example.NET/en/1?q#f", "a.example.net", "/en/1", "example.net/en/", "allow"),
         ("http://example.net/EN/", "example.net", "/EN/", "net/", "block"),
