@@ -20,6 +20,16 @@ from starwake.session import checkpoint
 SHARD_ROWS = 25_000
 
 
+def _shards(count: int, shard_rows: int) -> int:
+    return math.ceil(count / shard_rows) or 1
+
+
+def deal(rows: DataFrame, count: int, seed: int = SEED, shard_rows: int = SHARD_ROWS) -> DataFrame:
+    """``rows`` shuffled by their keys and the seed into as many partitions as ``count`` examples need."""
+    order = ticket("shuffle", seed)
+    return rows.repartition(_shards(count, shard_rows), order).sortWithinPartitions(order)
+
+
 @dataclass(frozen=True)
 class Examples:
     """Checkpointed rows with key, features and ``label``, dealt at random into ``shards`` partitions."""
@@ -38,10 +48,15 @@ class Examples:
         """
         chosen = rows.select(*ROW_KEY, *FEATURES, label)
         sizes = class_sizes(chosen, label)
-        shards = math.ceil(sum(sizes.values()) / shard_rows) or 1
-        order = ticket("shuffle", seed)
-        dealt = checkpoint(chosen.repartition(shards, order).sortWithinPartitions(order))
-        return cls(dealt, label, sizes, shards, seed)
+        count = sum(sizes.values())
+        return cls(checkpoint(deal(chosen, count, seed, shard_rows)), label, sizes, _shards(count, shard_rows), seed)
+
+    @classmethod
+    def of_dealt(cls, rows: DataFrame, label: str, seed: int = SEED, shard_rows: int = SHARD_ROWS) -> "Examples":
+        """Like ``of``, but without another copy, for ``rows`` from a checkpoint that ``deal`` laid out for them."""
+        chosen = rows.select(*ROW_KEY, *FEATURES, label)
+        sizes = class_sizes(chosen, label)
+        return cls(chosen, label, sizes, _shards(sum(sizes.values()), shard_rows), seed)
 
     @property
     def count(self) -> int:

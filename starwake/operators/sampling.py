@@ -45,8 +45,15 @@ def _histogram(draws: DataFrame, hidden_bits: int) -> dict[int, list[tuple[int,
     return bins
 
 
-def _winners(rows: DataFrame, tickets: Column, stratum: Column, quotas: Callable[[_Sizes], _Sizes]) -> Column:
-    """A condition that holds for the lowest tickets of each stratum. ``quotas`` says how many, given the sizes."""
+class _Draw(NamedTuple):
+    """The condition that holds for the rows that ``won``, and the ``sizes`` of the strata that they were drawn from."""
+
+    won: Column
+    sizes: _Sizes
+
+
+def _draw(rows: DataFrame, tickets: Column, stratum: Column, quotas: Callable[[_Sizes], _Sizes]) -> _Draw:
+    """Draw the lowest tickets of each stratum. ``quotas`` says how many, given the sizes."""
     draws = rows.select(stratum.alias("stratum"), tickets.alias("ticket"))
     hidden_bits = 64 - HISTOGRAM_BITS
     bins = _histogram(draws, hidden_bits)
@@ -68,14 +75,18 @@ def _winners(rows: DataFrame, tickets: Column, stratum: Column, quotas: Callable
         at_edge = draws.where(F.shiftright("ticket", hidden_bits) == translate("stratum", edges, "long"))
         hidden_bits = 0 if fullest <= 1 << HISTOGRAM_BITS else max(hidden_bits - HISTOGRAM_BITS, 0)
         bins = _histogram(at_edge, hidden_bits)
-    return F.coalesce(tickets <= translate(stratum, edges, "long"), F.lit(False))
+    return _Draw(F.coalesce(tickets <= translate(stratum, edges, "long"), F.lit(False)), sizes)
+
+
+def _sample_with_size(rows: DataFrame, label: str, share: float, seed: int) -> tuple[Column, int]:
+    exact = _exact(share)
+    won, sizes = _draw(rows, ticket("sample", seed), F.col(label), lambda sizes: {0: round(sizes[0] * exact)})
+    return (F.col(label) == 1) | won, sizes[1] + round(sizes[0] * exact)
 
 
 def in_sample(rows: DataFrame, label: str, share: float = NEGATIVE_SHARE, seed: int = SEED) -> Column:
     """A condition that holds for all positive rows and exactly ``share`` of the others, halves going to even."""
-    exact = _exact(share)
-    drawn = _winners(rows, ticket("sample", seed), F.col(label), lambda sizes: {0: round(sizes[0] * exact)})
-    return (F.col(label) == 1) | drawn
+    return _sample_with_size(rows, label, share, seed)[0]
 
 
 def downsample(rows: DataFrame, label: str, share: float = NEGATIVE_SHARE, seed: int = SEED) -> DataFrame:
@@ -96,7 +107,7 @@ def held_out(rows: DataFrame, share: float = TEST_SHARE, seed: int = SEED, strat
         positives = round(Fraction(wanted * sizes[1], everyone or 1))
         return {0: wanted - positives, 1: positives}
 
-    return _winners(rows, ticket("split", seed), F.col(stratify) if stratify else F.lit(0), quotas)
+    return _draw(rows, ticket("split", seed), F.col(stratify) if stratify else F.lit(0), quotas).won
 
 
 def with_split(rows: DataFrame, share: float = TEST_SHARE, seed: int = SEED, stratify: str | None = None) -> DataFrame:
@@ -119,10 +130,14 @@ def sample_and_split(
     negative_share: float = NEGATIVE_SHARE,
     test_share: float = TEST_SHARE,
     seed: int = SEED,
+    lay_out: Callable[[DataFrame, int], DataFrame] = lambda sample, train_rows: sample,
 ) -> SampledSplit:
-    """Add ``split`` as training uses it: 'unused' outside the sample, and 'train' or 'test' within."""
-    sampled = in_sample(rows, label, negative_share, seed)
-    sample = checkpoint(rows.where(sampled))
+    """Add ``split`` as training uses it: 'unused' outside the sample, and 'train' or 'test' within.
+
+    ``lay_out`` arranges the sample before it is checkpointed, and is told how many of its rows will be for training.
+    """
+    sampled, size = _sample_with_size(rows, label, negative_share, seed)
+    sample = checkpoint(lay_out(rows.where(sampled), size - math.ceil(size * _exact(test_share))))
     test = held_out(sample, test_share, seed, label if stratified else None)
     split = F.when(~sampled, "unused").when(test, "test").otherwise("train")
     return SampledSplit(rows.withColumn("split", split), sample.withColumn("split", split))

@@ -12,7 +12,7 @@ from starwake.days import Calendar, NotEnoughData, days_of, shift
 from starwake.functions.dates import between_days
 from starwake.functions.scores import flagged, more_likely_than_not
 from starwake.ml.classifiers import Classifier, train_boosted_weighted
-from starwake.ml.examples import Examples
+from starwake.ml.examples import Examples, deal
 from starwake.ml.network import Network
 from starwake.ml.network_training import train_network
 from starwake.ml.registry import Registry, save_network, version_name
@@ -52,8 +52,10 @@ class Split:
     def of(cls, labelled: DataFrame, label: str, seed: int = SEED) -> "Split":
         """Keep all positives and 2% of the rest, and hold out a fifth of those, stratified for the trending label."""
         needed = labelled.select(*ROW_KEY, label, *FEATURES)
-        rows, sample = sample_and_split(needed, label, stratified=label == "trending", seed=seed)
-        return cls(rows, Examples.of(sample.where("split = 'train'"), label, seed), sample.where("split = 'test'"))
+        in_shards = partial(deal, seed=seed)
+        rows, sample = sample_and_split(needed, label, stratified=label == "trending", seed=seed, lay_out=in_shards)
+        examples = Examples.of_dealt(sample.where("split = 'train'"), label, seed)
+        return cls(rows, examples, sample.where("split = 'test'"))
 
 
 @dataclass(frozen=True)

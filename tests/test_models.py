@@ -1,6 +1,7 @@
 """Scalers, networks, the registry and the classifiers, on rows that the tests generate."""
 
 from functools import partial
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from starwake.ml.network import chosen_probability
 from starwake.ml.network_training import NetworkSettings, train_network
 from starwake.ml.registry import Registry, save_network
 from starwake.ml.scaling import UNSCALED, Scaler, fit_minmax, fit_standard
+from starwake.plans.training import Split
 from starwake.rules import FEATURES
 from starwake.session import small_frame
 from tests.support import day, plan_of, random_network, roc_auc, rows_from_matrix, tuples
@@ -119,6 +121,16 @@ def test_a_network_has_the_same_weights_under_any_number_of_cores(spark, monkeyp
     assert (weights[0] == weights[1]).all()
 
 
+def test_a_split_lays_out_its_examples_with_one_checkpoint(spark):
+    rows = rows_from_matrix(spark, learnable(50_000, 1)[0], (np.arange(50_000) % 5 > 0).astype(int))
+    with patch.object(type(rows), "checkpoint", autospec=True, side_effect=type(rows).checkpoint) as checkpoint:
+        split = Split.of(rows, "viral")
+    alone = Examples.of(split.rows.where("split = 'train'"), "viral")
+    assert (checkpoint.call_count, split.examples.shards, split.examples.class_sizes) == (1, 2, alone.class_sizes)
+    layouts = [dealt.rows.select(F.spark_partition_id(), "repo_id").toArrow() for dealt in (split.examples, alone)]
+    assert layouts[0] == layouts[1]
+
+
 def test_one_huge_row_does_not_blind_a_min_max_network(spark):
     matrix, labels = learnable(1200, 1)
     matrix[0, :2], labels[0] = (1e8, 1e7), 1
