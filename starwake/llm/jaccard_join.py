@@ -16,6 +16,7 @@ tiles within a family are never formed, since they could not change any group.
 import math
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -35,6 +36,8 @@ from starwake.session import Store, scratch_table, shuffle_partitions, temporary
 # The sieve looks at this many times the share of its shingles that a linked set can have to itself. It affects speed,
 # never results.
 _SIEVE_MARGIN = 2
+# It shuffles those shingles in this many slices, one after another, and so needs the disk for one slice only.
+_SIEVE_SLICES = 4
 _BLOCK_SETS = 256
 _BLOCK_SHINGLES = 1 << 17
 
@@ -74,8 +77,7 @@ def _outlines(texts: DataFrame, width: int, share: Fraction = Fraction(1)) -> Da
 def _distinct_sets(outlines: DataFrame) -> DataFrame:
     """One row per non-empty set, with a ``set_id``, the first ``document`` that has it and its number of ``copies``."""
     sets = outlines.where("n_shingles > 0").groupBy("digest", "n_shingles")
-    first = F.min("document").alias("document")
-    merged = sets.agg(first, F.count("*").alias("copies"), F.any_value("tokens").alias("tokens"))
+    merged = sets.agg(F.min("document").alias("document"), F.count("*").alias("copies"))
     return merged.withColumn("set_id", F.monotonically_increasing_id())
 
 
@@ -84,22 +86,39 @@ def _at_least(share: Fraction) -> Column:
     return F.expr(f"(n_shingles * {share.numerator} + {share.denominator - 1}) div {share.denominator}")
 
 
-def _sieved(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """``sets`` with ``linkable`` in place of their tokens: false if too many of those occur in no other set."""
-    holders = sets.select("set_id", F.explode("tokens").alias("token")).groupBy("token")
-    sole = holders.agg(F.min("set_id").alias("set_id"), F.count("*").alias("holders")).where("holders = 1")
-    counted = sets.drop("tokens").join(sole.groupBy("set_id").count(), "set_id", "left")
-    most_shared = F.col("n_shingles") - F.zeroifnull("count")
-    return counted.withColumn("linkable", most_shared >= _at_least(threshold)).drop("count")
+def _holder() -> Column:
+    """A short name that all copies of a set have without being brought together."""
+    return F.xxhash64("digest")
+
+
+def _own_tokens(outlines: DataFrame, store: Store) -> DataFrame:
+    """For each ``holder``, the number of its ``own`` tokens, which no other holder has."""
+    postings = outlines.withColumn("holder", _holder()).select("holder", F.explode("tokens").alias("token"))
+
+    def count_slice(number: int) -> DataFrame:
+        holders = postings.where(F.pmod("token", F.lit(_SIEVE_SLICES)) == number).groupBy("token")
+        sole = holders.agg(F.min("holder").alias("holder"), F.max("holder").alias("last")).where("holder = last")
+        return store(sole.groupBy("holder").count())
+
+    counts = reduce(DataFrame.union, map(count_slice, range(_SIEVE_SLICES)))
+    return counts.groupBy("holder").agg(F.sum("count").alias("own"))
+
+
+def _sieved(sets: DataFrame, own_tokens: DataFrame, threshold: Fraction) -> DataFrame:
+    """``sets`` with ``linkable``: false if too many of their tokens occur in no other set."""
+    counted = sets.withColumn("holder", _holder()).join(own_tokens, "holder", "left")
+    # Different sets that happen to have one name were counted together, so nothing is known about them.
+    namesakes = F.count("*").over(Window.partitionBy("holder")) > 1
+    most_shared = F.col("n_shingles") - F.zeroifnull("own")
+    return counted.withColumn("linkable", namesakes | (most_shared >= _at_least(threshold))).drop("holder", "own")
 
 
 def _rows_and_sets(texts: DataFrame, width: int, threshold: Fraction, store: Store) -> tuple[DataFrame, DataFrame]:
-    """Each row's digest and size, and the sieved sets. Tokens take most of the disk, so they go as soon as they can."""
+    """Each row's digest and size, and the sieved sets. Tokens take most of the disk, so they are stored only once."""
     with temporary_tables(texts.sparkSession) as until_sieved:
-        with temporary_tables(texts.sparkSession) as until_merged:
-            outlines = until_merged(_outlines(texts, width, (1 - threshold) * _SIEVE_MARGIN))
-            rows, sets = store(outlines.drop("tokens")), until_sieved(_distinct_sets(outlines))
-        return rows, store(_sieved(sets, threshold))
+        outlines = until_sieved(_outlines(texts, width, (1 - threshold) * _SIEVE_MARGIN))
+        rows, own_tokens = store(outlines.drop("tokens")), _own_tokens(outlines, until_sieved)
+        return rows, store(_sieved(until_sieved(_distinct_sets(rows)), own_tokens, threshold))
 
 
 def _linkable_texts(sets: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
@@ -119,7 +138,9 @@ def _prefixes(sets: DataFrame, threshold: Fraction, store: Store) -> DataFrame:
     holders = postings.groupBy("token").count().where("count > 1")
     shared = store(holders.select("token", F.floor(F.log2("count")).cast("byte").alias("commonness")))
     by_rarity = F.sort_array(F.collect_list(F.struct("commonness", "token"))).alias("ranked")
-    ranked = postings.join(shared, "token").groupBy("set_id").agg(by_rarity).join(sets.drop("tokens"), "set_id")
+    # Going by its file size, Spark would send a million shared tokens through the driver to every executor.
+    rated = postings.join(shared.hint("merge"), "token")
+    ranked = rated.groupBy("set_id").agg(by_rarity).join(sets.drop("tokens"), "set_id")
     length, head = (F.size("ranked") - _at_least(share) + 1 for share in (threshold, 2 * threshold / (1 + threshold)))
     chosen = ranked.where(length > 0).withColumns({"head": head, "ranked": F.slice("ranked", 1, length.cast("int"))})
     commonest = F.array_position(F.col("ranked.commonness"), F.array_max("ranked.commonness")).cast("int")
@@ -220,7 +241,8 @@ def _links(
     def compare(sets: DataFrame, tiles: DataFrame) -> DataFrame:
         return store(_compared(store(tiles), store(_block_members(sets, texts, width)), threshold))
 
-    prefixes = store(_prefixes(store(_outlines(texts, width)), threshold, store))
+    with temporary_tables(texts.sparkSession) as until_ranked:
+        prefixes = store(_prefixes(until_ranked(_outlines(texts, width)), threshold, until_ranked))
     candidates = store(_in_blocks(prefixes, threshold, block_sets, store))
     crowded = candidates.where(F.isnotnull("parts"))
     if counted or crowded.isEmpty():

@@ -1,5 +1,6 @@
 """The classifiers to choose from. A trainer takes examples and a fitted scaler, and returns something that scores."""
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Protocol
@@ -10,7 +11,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwake.ml.examples import Examples
+from starwake.ml.branches import BINS, MAX_DEPTH
+from starwake.ml.examples import Examples, deal
+from starwake.ml.forest import Forest, grow_forest
 from starwake.ml.neighbours import NeighbourVote
 from starwake.ml.network_training import train_network
 from starwake.ml.scaling import Scaler
@@ -19,6 +22,11 @@ from starwake.session import checkpoint
 
 TREES = 100
 
+# An MLlib fit is hundreds of jobs, and a task on one shard takes longer to launch than to run. So a large sample is
+# dealt into fewer, larger partitions. MLlib draws its bins by partition, so both values are part of what defines a model.
+_FEWEST_PARTITIONS = 4
+_PARTITION_ROWS = 250_000
+
 
 class Classifier(Protocol):
     """A fitted model."""
@@ -64,10 +72,17 @@ def mllib_input(rows: DataFrame, label: str, scaler: Scaler, weight: Column) ->
     )
 
 
+def _in_large_partitions(examples: Examples) -> DataFrame:
+    if examples.shards <= _FEWEST_PARTITIONS:
+        return examples.rows
+    size = min(math.ceil(examples.count / _FEWEST_PARTITIONS), _PARTITION_ROWS)
+    return deal(examples.rows, examples.count, examples.seed, size)
+
+
 def train_mllib(estimator: Estimator, examples: Examples, scaler: Scaler, weight: Column) -> MllibClassifier:
     """Fit any MLlib classifier that gives probabilities and accepts row weights."""
     examples.require_rows()
-    rows = checkpoint(mllib_input(examples.rows, examples.label, scaler, weight))
+    rows = checkpoint(mllib_input(_in_large_partitions(examples), examples.label, scaler, weight))
     return MllibClassifier(scaler, estimator.fit(rows, {estimator.weightCol: "weight"}))
 
 
@@ -86,9 +101,17 @@ def train_logistic(examples: Examples, scaler: Scaler) -> MllibClassifier:
     return train_mllib(logistic_regression(examples.count), examples, scaler, _balanced(examples))
 
 
-def train_forest(examples: Examples, scaler: Scaler, trees: int = TREES) -> MllibClassifier:
-    """A random forest in which both classes weigh the same. Its trees grow as deep as MLlib allows."""
-    forest = RandomForestClassifier(numTrees=trees, maxDepth=30, cacheNodeIds=True, seed=examples.seed)
+def train_forest(examples: Examples, scaler: Scaler, trees: int = TREES) -> MllibClassifier | Forest:
+    """A random forest in which both classes weigh the same. Its trees grow as deep as MLlib allows.
+
+    MLlib's work is the number of nodes times the number of shards, so it fits a single shard only. The forest of a
+    larger sample is grown by the same rules, with other random draws, and stays on the executors.
+    """
+    if examples.shards > 1:
+        return grow_forest(examples, scaler, trees)
+    forest = RandomForestClassifier(
+        numTrees=trees, maxDepth=MAX_DEPTH, maxBins=BINS, cacheNodeIds=True, seed=examples.seed
+    )
     return train_mllib(forest, examples, scaler, _balanced(examples))
 
 

@@ -6,7 +6,9 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from starwake import session
 from starwake.llm import jaccard_join
 from starwake.llm.batches import Words
 from starwake.llm.jaccard_join import drop_near_duplicates, similar_groups
@@ -103,6 +105,24 @@ def test_texts_that_only_share_a_template_take_one_tile_per_block(spark, tile_co
     assert sum(tile_counts) <= count / block_sets
 
 
+def linkable_ids(spark, texts):
+    docs = documents(spark, list(enumerate(texts))).selectExpr("doc_id as document", "text")
+    _, sets = jaccard_join._rows_and_sets(docs, 4, Fraction("0.85"), session.scratch_table)
+    return sorted(row.document for row in sets.where("linkable").collect())
+
+
+def test_the_sieve_stores_tokens_once_and_takes_copies_for_one_set(spark, monkeypatch):
+    stored, written = [], session._written
+    monkeypatch.setattr(session, "_written", lambda rows, path: stored.extend(rows.columns) or written(rows, path))
+    assert linkable_ids(spark, [prose(1, 200), prose(1, 201), prose(2, 200), prose(2, 200), prose(3, 200)]) == [0, 1]
+    assert stored.count("tokens") == 1
+
+
+def test_the_sieve_keeps_sets_whose_short_names_collide(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_holder", lambda: F.length("digest"))
+    assert linkable_ids(spark, [prose(1, 200), prose(1, 201)]) == [0, 1]
+
+
 def test_only_copies_are_dropped_where_ids_repeat_or_are_null(spark):
     kept = [(1, prose(1, 40), "de"), (1, prose(2, 40), "en"), (None, prose(3, 40), "en"), (None, prose(4, 40), "en")]
     kept += [(5, None, "en"), (6, None, "en")]
