@@ -7,23 +7,26 @@ from typing import Protocol
 
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwake.ml.bins import cell_point, fit_bins, with_cell
 from starwake.ml.branches import BINS, MAX_DEPTH
 from starwake.ml.examples import Examples, deal
 from starwake.ml.forest import Forest, grow_forest
 from starwake.ml.neighbours import NeighbourVote
 from starwake.ml.network_training import train_network
 from starwake.ml.scaling import Scaler
-from starwake.operators.sampling import balanced_weight, fixed_weight
+from starwake.operators.sampling import balanced_class_weights, balanced_weight
+from starwake.rules import POSITIVE_WEIGHT
 from starwake.session import checkpoint
 
 TREES = 100
 
 # An MLlib fit is hundreds of jobs, and a task on one shard takes longer to launch than to run. So a large sample is
-# dealt into fewer, larger partitions. MLlib draws its bins by partition, so both values are part of what defines a model.
+# dealt into fewer, larger partitions. They follow the number of rows alone, so that fits repeat on any cluster.
 _FEWEST_PARTITIONS = 4
 _PARTITION_ROWS = 250_000
 
@@ -40,27 +43,31 @@ Trainer = Callable[[Examples, Scaler], Classifier]
 
 @dataclass(frozen=True)
 class MllibClassifier:
-    """A fitted MLlib classifier together with the scaler that it was fitted under."""
+    """A fitted MLlib classifier together with the scaler, and any ``binning``, that it was fitted under."""
 
     scaler: Scaler
     model: Model
+    binning: Bucketizer | None = None
 
     def score(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the probability of the positive class as ``output``."""
-        scored = self.model.transform(rows.withColumn("features", array_to_vector(self.scaler.point())))
+        asking, point = rows, self.scaler.point()
+        if self.binning:
+            asking, point = with_cell(rows, self.scaler, self.binning), cell_point(self.scaler)
+        scored = self.model.transform(asking.withColumn("features", array_to_vector(point)))
         # A forest that has seen no positive row has no entry for that class.
         positive = F.zeroifnull(F.get(vector_to_array(F.col("probability")), 1))
         return scored.select(*rows.columns, positive.alias(output))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write model and scaler to a new folder."""
-        PipelineModel([self.model]).save(f"{path}/model")
+        """Write model, scaler and binning to a new folder."""
+        PipelineModel([self.model, self.binning] if self.binning else [self.model]).save(f"{path}/model")
         self.scaler.save(spark, f"{path}/scaler")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "MllibClassifier":
         """Read what ``save`` wrote."""
-        return cls(Scaler.load(spark, f"{path}/scaler"), PipelineModel.load(f"{path}/model").stages[0])
+        return cls(Scaler.load(spark, f"{path}/scaler"), *PipelineModel.load(f"{path}/model").stages)
 
 
 def mllib_input(rows: DataFrame, label: str, scaler: Scaler, weight: Column) -> DataFrame:
@@ -115,16 +122,44 @@ def train_forest(examples: Examples, scaler: Scaler, trees: int = TREES) -> Mlli
     return train_mllib(forest, examples, scaler, _balanced(examples))
 
 
+def _boost(
+    boosting: GBTClassifier, examples: Examples, scaler: Scaler, weights: tuple[float, float]
+) -> MllibClassifier:
+    """Fit boosted trees, given the ``weights`` of a negative and of a positive row.
+
+    MLlib passes over its input once for every level of every tree. So in a large sample the rows of one cell and
+    class, which no split can part, are merged and their weights summed. That gives the trees that the unmerged rows
+    give under the same bins, except that rounding may decide otherwise between equally good splits.
+    """
+    weight = F.when(F.col(examples.label) == 1, weights[1]).otherwise(weights[0])
+    if examples.shards <= _FEWEST_PARTITIONS:
+        return train_mllib(boosting, examples, scaler, weight)
+    binning = fit_bins(examples, scaler, weights)
+    cells = checkpoint(with_cell(examples.rows, scaler, binning).groupBy("cell", examples.label).count())
+    # A cell keeps as many rows as a leaf needs, so a leaf is large enough exactly if it was before the merging.
+    copies = F.least("count", F.lit(boosting.getMinInstancesPerNode())).cast("int")
+    (size,) = cells.agg(F.sum(copies)).first()
+    dealt = cells.repartition(max(math.ceil(size / _PARTITION_ROWS), _FEWEST_PARTITIONS), "cell")
+    merged = dealt.sortWithinPartitions("cell", examples.label).select(
+        array_to_vector(cell_point(scaler)).alias("features"),
+        F.col(examples.label).cast("double").alias("label"),
+        F.explode(F.array_repeat(weight * F.col("count") / copies, copies)).alias("weight"),
+    )
+    # MLlib looks for borders among maxBins² rows. With all rows in view it finds those of the binning and no others.
+    settings = {boosting.weightCol: "weight", boosting.maxBins: max(math.isqrt(size) + 1, BINS)}
+    return MllibClassifier(scaler, boosting.fit(checkpoint(merged), settings), binning)
+
+
 def train_boosted_weighted(examples: Examples, scaler: Scaler, trees: int = TREES) -> MllibClassifier:
     """Boosted trees that take large steps and count each positive row ten times."""
     boosting = GBTClassifier(maxIter=trees, maxDepth=6, stepSize=0.3, seed=examples.seed)
-    return train_mllib(boosting, examples, scaler, fixed_weight(examples.label))
+    return _boost(boosting, examples, scaler, (1.0, float(POSITIVE_WEIGHT)))
 
 
 def train_boosted_balanced(examples: Examples, scaler: Scaler, trees: int = TREES) -> MllibClassifier:
     """Boosted trees that take small steps, keep 20 rows in a leaf and weigh both classes the same."""
     boosting = GBTClassifier(maxIter=trees, maxDepth=5, stepSize=0.1, minInstancesPerNode=20, seed=examples.seed)
-    return train_mllib(boosting, examples, scaler, _balanced(examples))
+    return _boost(boosting, examples, scaler, balanced_class_weights(examples.class_sizes))
 
 
 def train_neighbours(examples: Examples, scaler: Scaler) -> NeighbourVote:

@@ -10,7 +10,6 @@ of the sample, and then gathers all nodes on the driver and sends them to each s
 4. To score, each distinct cell visits one branch of every tree, and the mean vote is joined back to the rows.
 """
 
-import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -21,23 +20,12 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwake.ml.branches import (
-    BIN_BITS,
-    BINS,
-    LEAF,
-    MAX_DEPTH,
-    NODE,
-    Branch,
-    best_splits,
-    goes_right,
-    grow,
-    histogram,
-    tried_features,
-)
-from starwake.ml.examples import Examples, as_matrix
+from starwake.ml.bins import fit_bins, with_cell
+from starwake.ml.branches import LEAF, MAX_DEPTH, NODE, Branch, best_splits, goes_right, grow, histogram, tried_features
+from starwake.ml.examples import Examples
 from starwake.ml.scaling import Scaler
 from starwake.operators.joins import look_up
-from starwake.operators.sampling import ticket
+from starwake.operators.sampling import balanced_class_weights
 from starwake.rules import ROW_KEY
 from starwake.session import checkpoint, shuffle_partitions
 
@@ -47,9 +35,6 @@ BRANCH_CELLS = 250_000
 # Cells are drawn and routed in blocks of about this size. Like the seed, it is part of what defines a model.
 _BLOCK_CELLS = 25_000
 
-# As in MLlib, about this many rows place the borders of the bins. All rows are then binned and learnt from.
-_BORDER_ROWS = 10_000
-
 # Besides in a leaf, a trunk can end in a branch or, while it grows, in a node that is too full for one.
 _BRANCH, _CROWDED = LEAF - 1, LEAF - 2
 
@@ -73,33 +58,6 @@ class _Trunk:
                 yield node, indices
 
 
-def _borders(examples: Examples, scaler: Scaler, weights: tuple[float, float]) -> list[list[float]]:
-    """For each scaled feature, the borders of at most ``BINS`` bins that weigh as evenly as its ties allow."""
-    drawn = examples.rows.where(F.pmod(ticket("bins", examples.seed), F.lit(examples.count)) < _BORDER_ROWS)
-    drawn = drawn.select(scaler.point().alias("point"), examples.label).toArrow()
-    positive, borders = drawn[examples.label].to_numpy() == 1, []
-    for feature in as_matrix(drawn["point"]).T:
-        values, ranks = np.unique(feature, return_inverse=True)
-        cuts = np.arange(min(len(values), BINS) - 1)
-        if len(values) > BINS:
-            below = (np.bincount(ranks, ~positive) * weights[0] + np.bincount(ranks, positive) * weights[1]).cumsum()
-            nearest = ((below[:-1] + below[1:]) / 2).searchsorted((cuts + 1) * below[-1] / BINS, "right")
-            # Cuts that would fall into the same tie move on to the next values.
-            cuts = np.maximum.accumulate(nearest - cuts) + cuts
-            cuts = cuts[cuts < len(values) - 1]
-        middles = (values[cuts] + values[cuts + 1]) / 2 if len(cuts) else values[-1:]
-        borders.append([-math.inf, *np.unique(np.nextafter(middles, math.inf)).tolist(), math.inf])
-    return borders
-
-
-def _with_cell(rows: DataFrame, scaler: Scaler, borders: list[list[float]]) -> DataFrame:
-    scaled = {f"{name}_scaled": column for name, column in scaler.columns().items()}
-    bins = [f"{name}_bin" for name in scaler.features]
-    binning = Bucketizer(splitsArray=borders, inputCols=list(scaled), outputCols=bins)
-    cell = sum(F.shiftleft(F.col(name).cast("long"), BIN_BITS * index) for index, name in enumerate(bins))
-    return binning.transform(rows.withColumns(scaled)).select(*rows.columns, cell.alias("cell"))
-
-
 def _in_blocks(cells: DataFrame) -> tuple[DataFrame, int]:
     """``cells`` with one block in each partition, laid out the same on any cluster, and their number."""
     cells = checkpoint(cells)
@@ -210,7 +168,7 @@ class Forest:
     """A fitted forest together with the scaler that it was fitted under. Its ``branches`` are checkpointed."""
 
     scaler: Scaler
-    borders: list[list[float]]
+    binning: Bucketizer
     trunks: list[_Trunk]
     branches: DataFrame
 
@@ -224,7 +182,7 @@ class Forest:
                 for node, indices in trunk.by_tip(cells):
                     yield _row(tree=tree, node=node, block=block, cells=cells[indices].tobytes())
 
-        asking = _with_cell(rows, self.scaler, self.borders)
+        asking = with_cell(rows, self.scaler, self.binning)
         blocks, _ = _in_blocks(asking.select("cell").distinct())
         visits = blocks.mapInArrow(route, "tree long, node long, block long, cells binary")
         met = _by_branch(self.branches.unionByName(visits, allowMissingColumns=True))
@@ -237,12 +195,12 @@ class Forest:
 def grow_forest(examples: Examples, scaler: Scaler, trees: int, branch_cells: int = BRANCH_CELLS) -> Forest:
     """Fit ``trees`` trees by Gini impurity, each on its own bootstrap of all examples. Both classes weigh the same."""
     examples.require_rows()
-    weights = tuple(examples.count / (2 * max(examples.class_sizes[value], 1)) for value in (0, 1))
-    borders = _borders(examples, scaler, weights)
+    weights = balanced_class_weights(examples.class_sizes)
+    binning = fit_bins(examples, scaler, weights)
     sizes = (F.count_if(F.col(examples.label) == value).alias(f"class_{value}") for value in (0, 1))
-    blocks, cells = _in_blocks(_with_cell(examples.rows, scaler, borders).groupBy("cell").agg(*sizes))
+    blocks, cells = _in_blocks(with_cell(examples.rows, scaler, binning).groupBy("cell").agg(*sizes))
     seeds = np.random.default_rng(examples.seed % 2**64).integers(2**63, size=trees).tolist()
     trunks = [_Trunk(seed, {1: _CROWDED if cells > branch_cells else _BRANCH}) for seed in seeds]
     while any(_CROWDED in trunk.tests.values() for trunk in trunks):
         _split_crowded(blocks, trunks, weights, branch_cells)
-    return Forest(scaler, borders, trunks, checkpoint(_branches(blocks, trunks, weights)))
+    return Forest(scaler, binning, trunks, checkpoint(_branches(blocks, trunks, weights)))

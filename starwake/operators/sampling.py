@@ -153,9 +153,14 @@ def class_sizes(rows: DataFrame, label: str) -> _Sizes:
     return dict(enumerate(rows.agg(F.count_if(F.col(label) == 0), F.count_if(F.col(label) == 1)).first()))
 
 
+def balanced_class_weights(sizes: _Sizes) -> tuple[float, float]:
+    """The weights of a negative and of a positive row under which each class weighs half of the table."""
+    return tuple((sizes[0] + sizes[1]) / (2 * max(sizes[value], 1)) for value in (0, 1))
+
+
 def balanced_weight(label: str, sizes: _Sizes) -> Column:
     """Row weights under which each class weighs half of the table."""
-    negative, positive = ((sizes[0] + sizes[1]) / (2 * max(sizes[value], 1)) for value in (0, 1))
+    negative, positive = balanced_class_weights(sizes)
     return F.when(F.col(label) == 1, positive).otherwise(negative)
 
 

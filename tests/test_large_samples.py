@@ -1,18 +1,24 @@
 """Fits on samples of several shards, on rows that the tests generate."""
 
 from functools import partial
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.sql import functions as F
 
 from starwake.ml import branches
-from starwake.ml.classifiers import train_forest, train_mllib
+from starwake.ml.classifiers import (
+    MllibClassifier,
+    train_boosted_balanced,
+    train_boosted_weighted,
+    train_forest,
+    train_mllib,
+)
 from starwake.ml.examples import Examples
 from starwake.ml.forest import grow_forest
-from starwake.ml.scaling import UNSCALED
+from starwake.ml.scaling import UNSCALED, fit_standard
 from starwake.rules import FEATURES
 from tests.support import roc_auc, rows_from_matrix
 from tests.test_models import learnable, scores_of
@@ -94,3 +100,33 @@ def test_an_mllib_fit_gets_every_row_but_not_a_task_per_shard(spark):
     given, _ = estimator.fit.call_args.args
     assert (examples.shards, given.rdd.getNumPartitions()) == (12, 4)
     assert sorted([*row.features, row.label] for row in given.collect()) == sorted(np.c_[matrix, labels].tolist())
+
+
+@pytest.mark.parametrize(("trainer", "leaf_rows"), [(train_boosted_weighted, 1), (train_boosted_balanced, 20)])
+def test_boosting_merges_equal_rows_and_grows_the_same_trees(spark, trainer, leaf_rows):
+    # Each row occurs another number of times, since rounding would decide between splits that are equally good.
+    matrix, labels = (part.repeat(np.arange(1, 121), axis=0) for part in learnable(120, 1))
+    matrix[:, :3], matrix[:, 3:] = matrix[:, :3] // 4, 1
+    rows = rows_from_matrix(spark, matrix, labels)
+    plain = trainer(Examples.of(rows, "viral"), UNSCALED, trees=3)
+    with patch.object(GBTClassifier, "fit", autospec=True, side_effect=GBTClassifier.fit) as fit:
+        merged = trainer(Examples.of(rows, "viral", shard_rows=500), UNSCALED, trees=3)
+    _, repeats = np.unique(np.c_[matrix, labels], axis=0, return_counts=True)
+    assert fit.call_args.args[1].count() == np.minimum(repeats, leaf_rows).sum() < len(matrix)
+    assert scores_of(merged, rows) == pytest.approx(scores_of(plain, rows), abs=1e-9)
+
+
+def test_boosted_trees_of_a_large_sample_are_saved_with_their_bins(spark, tmp_path):
+    examples = Examples.of(rows_from_matrix(spark, *learnable(1200, 1)), "viral", shard_rows=200)
+    model = train_boosted_weighted(examples, fit_standard(examples.rows), trees=3)
+    model.save(spark, str(tmp_path / "trees"))
+    matrix, labels = learnable(600, 2)
+    unseen = rows_from_matrix(spark, matrix)
+    scores = scores_of(MllibClassifier.load(spark, str(tmp_path / "trees")), unseen)
+    assert (scores == scores_of(model, unseen)).all() and roc_auc(labels, scores) > 0.9
+
+
+def test_boosting_learns_from_a_large_sample_that_is_one_cell(spark):
+    rows = rows_from_matrix(spark, np.ones((30, len(FEATURES))), np.ones(30, int))
+    model = train_boosted_weighted(Examples.of(rows, "viral", shard_rows=5), UNSCALED, trees=2)
+    assert scores_of(model, rows).min() > 0.5
