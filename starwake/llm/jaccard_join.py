@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starwake.llm.batches import Words, chunks, offsets_of
+from starwake.llm.bloom import broadcast_filter, possible_members
 from starwake.llm.columns import document_key
 from starwake.llm.components import connected_components
 from starwake.llm.jaccard_tiles import LINKED, compare_tiles
@@ -124,7 +125,19 @@ def _rows_and_sets(texts: DataFrame, width: int, threshold: Fraction, store: Sto
 def _linkable_texts(sets: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
     """``set_id``, ``copies`` and one ``text`` of every linkable set."""
     linkable = store(sets.where("linkable").select("document", "set_id", "copies"))
-    return store(linkable.join(texts, "document").dropDuplicates(["document"]).drop("document"))
+    wanted = broadcast_filter(linkable.select(F.xxhash64("document")))
+
+    @F.arrow_udf("boolean")
+    def may_be_wanted(hashes: pa.Array) -> pa.Array:
+        passed = np.zeros(len(hashes), bool)
+        passed[possible_members(wanted.value, hashes.to_numpy())] = True
+        return pa.array(passed)
+
+    # Without the filter, the join would put the whole corpus on the shuffle disk to fetch a small part of it.
+    likely = texts.where(may_be_wanted(F.xxhash64("document")))
+    fetched = store(linkable.join(likely, "document").dropDuplicates(["document"]).drop("document"))
+    wanted.unpersist()
+    return fetched
 
 
 def _prefixes(sets: DataFrame, threshold: Fraction, store: Store) -> DataFrame:

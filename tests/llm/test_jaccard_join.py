@@ -1,5 +1,6 @@
 import random
 from fractions import Fraction
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from starwake import session
 from starwake.llm import jaccard_join
 from starwake.llm.batches import Words
+from starwake.llm.columns import document_key
 from starwake.llm.jaccard_join import drop_near_duplicates, similar_groups
 from starwake.llm.jaccard_tiles import overlap_bounds, overlaps, signatures
 from tests.llm.corpus import ascii_lower, documents, odd_documents, prose, unordered
@@ -118,6 +120,17 @@ def test_the_sieve_stores_tokens_once_and_takes_copies_for_one_set(spark, monkey
     assert stored.count("tokens") == 1
 
 
+def test_only_the_texts_of_linkable_sets_enter_the_join_that_fetches_them(spark):
+    near = [(None, prose(1, 200)), (1, prose(1, 201))]
+    docs = documents(spark, near + [(number, prose(number, 200)) for number in range(2, 40)])
+    texts = docs.select(document_key(docs).alias("document"), "text")
+    _, sets = jaccard_join._rows_and_sets(texts, 4, Fraction("0.85"), session.scratch_table)
+    with patch.object(type(texts), "join", autospec=True, side_effect=type(texts).join) as join:
+        fetched = jaccard_join._linkable_texts(sets, texts, session.scratch_table)
+    assert sorted(row.text for row in fetched.collect()) == sorted(text for _, text in near)
+    assert join.call_args.args[1].count() == len(near)
+
+
 def test_the_sieve_keeps_sets_whose_short_names_collide(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "_holder", lambda: F.length("digest"))
     assert linkable_ids(spark, [prose(1, 200), prose(1, 201)]) == [0, 1]
