@@ -19,6 +19,7 @@ from starwake.ml.classifiers import (
 from starwake.ml.examples import Examples
 from starwake.ml.forest import grow_forest
 from starwake.ml.scaling import UNSCALED, fit_standard
+from starwake.plans import experiments
 from starwake.rules import FEATURES
 from tests.support import roc_auc, rows_from_matrix
 from tests.test_models import learnable, scores_of
@@ -130,3 +131,11 @@ def test_boosting_learns_from_a_large_sample_that_is_one_cell(spark):
     rows = rows_from_matrix(spark, np.ones((30, len(FEATURES))), np.ones(30, int))
     model = train_boosted_weighted(Examples.of(rows, "viral", shard_rows=5), UNSCALED, trees=2)
     assert scores_of(model, rows).min() > 0.5
+
+
+def test_trying_a_forest_on_a_large_sample_scores_every_row_from_the_executors(spark, no_gathered_forest):
+    matrix, rare = learnable(50_000, 1)
+    scored = experiments.try_model(rows_from_matrix(spark, matrix, 1 - rare), "viral", "random_forest").toPandas()
+    assert sorted(scored.repo_id) == list(range(len(matrix))) and scored.viral_prob.between(0, 1).all()
+    unseen = scored[scored.split != "train"]
+    assert roc_auc(unseen.viral.to_numpy(), unseen.viral_prob.to_numpy()) > 0.9
