@@ -139,3 +139,13 @@ def test_trying_a_forest_on_a_large_sample_scores_every_row_from_the_executors(s
     assert sorted(scored.repo_id) == list(range(len(matrix))) and scored.viral_prob.between(0, 1).all()
     unseen = scored[scored.split != "train"]
     assert roc_auc(unseen.viral.to_numpy(), unseen.viral_prob.to_numpy()) > 0.9
+
+
+def test_a_leaderboard_boosts_a_large_sample_from_merged_rows_under_every_scaling(spark):
+    matrix = np.ones((140_000, len(FEATURES)))
+    matrix[:, 0] = np.arange(len(matrix)) % 20
+    rows = rows_from_matrix(spark, matrix, (matrix[:, 0] > 0).astype(int))
+    with patch.object(GBTClassifier, "fit", autospec=True, side_effect=GBTClassifier.fit) as fit:
+        board = experiments.leaderboard(rows, "viral", {"boosted": partial(train_boosted_weighted, trees=1)})
+    assert [call.args[1].count() for call in fit.call_args_list] == [20] * 3
+    assert [row.f1 for row in board.collect()] == [1.0] * 3
