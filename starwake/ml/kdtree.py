@@ -95,10 +95,18 @@ def nearest(points: np.ndarray, queries: np.ndarray, count: int, radii: np.ndarr
     found = np.zeros((len(queries), count), int)
 
     def compare(leaf: int, visitors: np.ndarray) -> None:
+        # Correlated features leave most of a leaf's region empty, so the box around its points turns many away.
+        residents = points[members[leaf]]
+        gaps = queries[visitors]
+        gaps = gaps - gaps.clip(residents.min(axis=0), residents.max(axis=0))
+        visitors = visitors[np.sqrt(np.einsum("ni,ni->n", gaps, gaps)) <= distances[visitors, -1]]
         for start in range(0, len(visitors), _QUERIES_PER_STEP):
             rows = visitors[start : start + _QUERIES_PER_STEP]
-            offsets = queries[rows, None, :] - points[members[leaf]]
-            lengths = np.hstack([distances[rows], np.sqrt(np.einsum("qpi,qpi->qp", offsets, offsets))])
+            offsets = queries[rows, None, :] - residents
+            lengths = np.sqrt(np.einsum("qpi,qpi->qp", offsets, offsets))
+            gaining = (lengths < distances[rows, -1:]).any(axis=1)
+            rows = rows[gaining]
+            lengths = np.hstack([distances[rows], lengths[gaining]])
             indices = np.hstack([found[rows], np.tile(members[leaf], (len(rows), 1))])
             best = np.argsort(lengths, axis=1, kind="stable")[:, :count]
             distances[rows] = np.take_along_axis(lengths, best, 1)

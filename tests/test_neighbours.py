@@ -1,5 +1,7 @@
 """The neighbour join against a comparison of all pairs, on tied, long-tailed features with one crowded point."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 
@@ -30,6 +32,18 @@ def test_the_tree_finds_the_nearest_points():
     assert distances == pytest.approx(np.take_along_axis(exact, indices, 1))
 
 
+def test_the_tree_measures_few_distances_among_correlated_features():
+    chance = np.random.default_rng(0)
+    matrix = chance.pareto(1.5, (8300, 1)) * chance.uniform(0.75, 1.25, (8300, len(FEATURES)))
+    points, queries = matrix[300:], matrix[:300]
+    queries[:, :5] = 0
+    with patch.object(np, "einsum", wraps=np.einsum) as einsum:
+        distances, _ = kdtree.nearest(points, queries, 5, np.full(300, np.inf))
+    measured = sum(call.args[1][..., 0].size for call in einsum.call_args_list if call.args[1].ndim == 3)
+    assert measured < len(points) * len(queries) / 3
+    assert distances == pytest.approx(np.sort(all_distances(queries, points))[:, :5])
+
+
 @pytest.mark.parametrize(
     ("slack", "block_rows", "broadcast_rows"),
     [(1.0, 100_000, 1000), (1.0, 40, 0), (1.5, 100, 1000)],
