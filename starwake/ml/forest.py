@@ -24,9 +24,8 @@ from starwake.ml.bins import fit_bins, with_cell
 from starwake.ml.branches import LEAF, MAX_DEPTH, NODE, Branch, best_splits, goes_right, grow, histogram, tried_features
 from starwake.ml.examples import Examples
 from starwake.ml.scaling import Scaler
-from starwake.operators.joins import look_up
+from starwake.operators.joins import look_up_counted
 from starwake.operators.sampling import balanced_class_weights
-from starwake.rules import ROW_KEY
 from starwake.session import checkpoint, shuffle_partitions
 
 # The most cells from which one task grows a branch. It affects memory and speed, never results.
@@ -183,13 +182,13 @@ class Forest:
                     yield _row(tree=tree, node=node, block=block, cells=cells[indices].tobytes())
 
         asking = with_cell(rows, self.scaler, self.binning)
-        blocks, _ = _in_blocks(asking.select("cell").distinct())
-        visits = blocks.mapInArrow(route, "tree long, node long, block long, cells binary")
+        blocks, _ = _in_blocks(asking.groupBy("cell").count())
+        visits = blocks.select("cell").mapInArrow(route, "tree long, node long, block long, cells binary")
         met = _by_branch(self.branches.unionByName(visits, allowMissingColumns=True))
         met = met.sortWithinPartitions("tree", "node", F.asc_nulls_first("block"))
         votes = met.mapInArrow(_vote, "block long, tree long, cells binary, shares binary")
         scores = checkpoint(votes.groupBy("block").applyInArrow(_mean_vote, "cell long, mean_vote double"))
-        return look_up(asking, scores, ["cell"], ROW_KEY).select(*rows.columns, F.col("mean_vote").alias(output))
+        return look_up_counted(asking, scores, "cell", blocks).select(*rows.columns, F.col("mean_vote").alias(output))
 
 
 def grow_forest(examples: Examples, scaler: Scaler, trees: int, branch_cells: int = BRANCH_CELLS) -> Forest:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwake.session import shuffle_partitions
+from starwake.session import checkpoint, shuffle_partitions
 
 # The most rows that are sent to every executor. Callers pass fixed-width rows of a few hundred bytes at most.
 BROADCAST_ROWS = 250_000
@@ -31,6 +31,19 @@ def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: Se
     return _join_by_key(rows, table, key, spread_by, "left")
 
 
+def look_up_counted(rows: DataFrame, table: DataFrame, key: str, counts: DataFrame) -> DataFrame:
+    """Like ``look_up``, given the stored ``count`` of ``rows`` for each key. Only rows of rare keys are shuffled."""
+    if table.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), key, "left")
+    # No more than BROADCAST_ROWS keys can be this common, and the others are too rare to crowd a partition.
+    (total,) = counts.agg(F.sum("count")).first()
+    common = counts.where(F.col("count") * BROADCAST_ROWS > total).select(key).join(table, key, "left")
+    common = F.broadcast(checkpoint(common.withColumnRenamed(key, "common_key")))
+    is_common = F.col(key).eqNullSafe(F.col("common_key"))
+    rare = rows.join(common, is_common, "left_anti").join(table, key, "left")
+    return rare.unionByName(rows.join(common, is_common).drop("common_key"))
+
+
 def matching_rows(rows: DataFrame, keys: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     """The ``rows`` that equal a row of ``keys`` in all of its columns; otherwise like ``look_up``."""
     return _join_by_key(rows, keys, keys.columns, spread_by, "left_semi")

@@ -1,5 +1,6 @@
 """Fits on samples of several shards, on rows that the tests generate."""
 
+from collections import Counter
 from functools import partial
 from unittest.mock import Mock, patch
 
@@ -19,6 +20,7 @@ from starwake.ml.classifiers import (
 from starwake.ml.examples import Examples
 from starwake.ml.forest import grow_forest
 from starwake.ml.scaling import UNSCALED, fit_standard
+from starwake.operators import joins
 from starwake.plans import experiments
 from starwake.rules import FEATURES
 from tests.support import roc_auc, rows_from_matrix
@@ -30,6 +32,23 @@ def no_gathered_forest(monkeypatch):
     monkeypatch.setattr(RandomForestClassifier, "fit", Mock(side_effect=AssertionError("all nodes in one process")))
 
 
+@pytest.fixture
+def fixed_plans(spark):
+    """Has Spark join small tables as it would large ones, and keep to the plan that it starts with."""
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for setting, value in settings.items():
+        spark.conf.set(setting, value)
+    yield
+    for setting in settings:
+        spark.conf.unset(setting)
+
+
+def rows_shuffled(plan):
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    own = written.get().value() if written.isDefined() else 0
+    return own + sum(rows_shuffled(children.apply(index)) for index in range(children.size()))
+
+
 def plain_shares(node, bins, draws, weights, asked):
     """One tree by the textbook's recursion: the leaf shares of the ``asked`` bins, and the share if it is one leaf."""
 
@@ -94,6 +113,26 @@ def test_a_forest_of_several_shards_learns_one_class_from_equal_rows(spark, no_g
     assert forest.score(rows.limit(0), "score").count() == 0
 
 
+def test_a_forest_scores_rows_of_common_cells_without_shuffling_them(spark, monkeypatch, fixed_plans):
+    forest = grow_forest(Examples.of(rows_from_matrix(spark, *learnable(1200, 1)), "viral"), UNSCALED, 4)
+    unseen = rows_from_matrix(spark, learnable(300, 2)[0].repeat([2000] * 3 + [1] * 297, axis=0))
+    expected = forest.score(unseen, "score").collect()
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 50)
+    scored = forest.score(unseen, "score")
+    assert sorted(scored.collect()) == sorted(expected)
+    assert 0 < rows_shuffled(scored._jdf.queryExecution().executedPlan()) <= 297 + 300
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 5, 100])
+def test_a_counted_look_up_keeps_repeated_rows_and_null_or_unknown_keys(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    rows = spark.createDataFrame([(key,) for key in [None, 1, 77] * 10 + [2, 2, 3, 88]], "id long")
+    table = spark.range(10).withColumn("double", F.col("id") * 2)
+    for asking in (rows, rows.limit(0)):
+        found = joins.look_up_counted(asking, table, "id", asking.groupBy("id").count())
+        assert Counter(found.collect()) == Counter(asking.join(table, "id", "left").collect())
+
+
 def test_an_mllib_fit_gets_every_row_but_not_a_task_per_shard(spark):
     matrix, labels = learnable(1200, 1)
     examples, estimator = Examples.of(rows_from_matrix(spark, matrix, labels), "viral", shard_rows=100), Mock()
